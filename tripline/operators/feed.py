@@ -151,9 +151,12 @@ def raw_transport_types(responses: DataFrame) -> DataFrame:
     )
 
 
-def accepted_entries(responses: DataFrame, source: str | None = None) -> DataFrame:
-    """Entries of accepted responses, with their response's fetch time, url and position."""
-    df = with_entries(responses).where(F.col("accepted"))
+def accepted_entries(responses: DataFrame, source: str | None = None, checked: bool = False) -> DataFrame:
+    """Entries of accepted responses, with their response's fetch time, url and position.
+
+    ``checked`` says ``responses`` already went through ``with_entries``.
+    """
+    df = (responses if checked else with_entries(responses)).where(F.col("accepted"))
     exploded = explode_entries(df, "url", "fetched_at", "snapshot_date")
     return exploded.select(
         "url", "fetched_at", "snapshot_date", "position", "pk_line_id", *line_fields(F.col("value")),

@@ -19,9 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-STAGING_DATABASE = "tripline_staging"
-
-
 def write_clustered(
     df: DataFrame,
     path: str,
@@ -29,6 +26,7 @@ def write_clustered(
     partition_col: str | None = None,
     partition_value: Column | None = None,
     mode: str = "errorifexists",
+    options: dict | None = None,
 ) -> None:
     """Write ``df`` to ``path``, partitioned by ``partition_col`` and sorted by the cluster keys.
 
@@ -39,6 +37,8 @@ def write_clustered(
         df = df.withColumn(partition_col, partition_value)
     keys = ([partition_col] if partition_col else []) + list(cluster_by)
     writer = df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
     if partition_col:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
@@ -61,27 +61,37 @@ def ensure_distinct_paths(source: str, destination: str) -> None:
         raise ValueError("a job never writes over the table it reads; choose a new location")
 
 
-def staging_database(spark: SparkSession, location: str) -> str:
-    """A database for staging tables whose files live under ``location``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {STAGING_DATABASE} LOCATION '{location}'")
-    return STAGING_DATABASE
-
-
-def stage_table(spark: SparkSession, df: DataFrame, location: str, name: str) -> DataFrame:
-    """Replace the managed staging table ``name`` with ``df`` and return it read back.
+def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Replace the staging folder ``path`` with ``df`` and return it read back.
 
     Reading back fixes values that are drawn per evaluation (row UUIDs), so the
-    checks and the merge see exactly the rows that were staged.
+    checks and the merge see exactly the rows that were staged.  An earlier
+    attempt's leftover staging is simply replaced.
     """
-    db = staging_database(spark, location)
-    table = f"{db}.{name}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return spark.table(table)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def drop_staging(spark: SparkSession, name: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {STAGING_DATABASE}.{name}")
+def drop_staging(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this run wrote."""
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
 
 
 def day_of(column: str) -> Column:
     return F.to_date(F.col(column))
+
+
+def publish(spark: SparkSession, table: str, path: str, partitioned: bool = True) -> None:
+    """Point the catalog table ``table`` at a committed folder.
+
+    The folder must already hold a complete write; readers that resolve the
+    table afterwards see the new version, and the previous folder stays intact.
+    """
+    if not is_committed(spark, path):
+        raise RuntimeError(f"refusing to publish an incomplete write at {path}")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
