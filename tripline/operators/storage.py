@@ -56,6 +56,11 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p.suffix("/_SUCCESS")))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def ensure_distinct_paths(source: str, destination: str) -> None:
     if source.rstrip("/") == destination.rstrip("/"):
         raise ValueError("a job never writes over the table it reads; choose a new location")
