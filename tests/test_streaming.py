@@ -13,15 +13,8 @@ from tripline.session import new_run_folder
 from tripline.sources.tables import read_table
 from tripline.streaming import jobs as S
 
-PUBLICATIONS_SQL = """
-SELECT CAST(created_at_date AT TIME ZONE 'UTC' AS DATE) AS day, departure_country, count(*) AS publications
-FROM trips WHERE deleted_at_date IS NULL GROUP BY ALL"""
-
-REVENUE_SQL = """
-WITH b AS (SELECT DISTINCT * FROM bookings), s AS (SELECT DISTINCT pk_step_id, price_per_seat FROM steps)
-SELECT b.fk_trip_id, count(*) AS bookings, CAST(coalesce(sum(b.number_of_seats), 0) AS BIGINT) AS seats,
-  CAST(coalesce(sum(s.price_per_seat * b.number_of_seats), 0) AS BIGINT) AS revenue
-FROM b LEFT JOIN s ON s.pk_step_id = b.fk_step_id GROUP BY b.fk_trip_id"""
+PUBLICATIONS_SQL = S.PUBLICATIONS_SQL
+REVENUE_SQL = S.TRIP_REVENUE_SQL
 
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])

@@ -60,6 +60,11 @@ def lines_load_row_count(spark: SparkSession, root: str) -> DataFrame:
     return FD.batch_row_counts(_feed(spark, root))
 
 
+def rejected_feed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Responses a load refuses, each with its reason: failed status, unparsable body, bad entry."""
+    return FD.rejected_responses(_feed(spark, root))
+
+
 # --- snapshots and the lines table --------------------------------------------------------
 
 
@@ -193,3 +198,20 @@ def lines_by_owner_type(spark: SparkSession, root: str) -> DataFrame:
 LINES_BY_OWNER_TYPE_SQL = """
 SELECT data_owner_code, transport_type, count(DISTINCT pk_line_id) AS n_lines
 FROM transit_lines GROUP BY ALL"""
+
+
+def fetch_feed_responses(spark: SparkSession, root: str, snapshot_date=None, fetch=None) -> DataFrame:
+    """Fetch again every page URL the feed holds, on executors, and land the responses.
+
+    Responses land in a new run folder for ``snapshot_date`` (today, UTC, by
+    default); a transport failure lands as a row with a NULL status and the
+    error text, so nothing is lost silently.
+    """
+    import datetime as dt
+
+    from tripline.sources.feed import http_get, land_responses
+
+    day = snapshot_date or dt.datetime.now(dt.timezone.utc).date()
+    endpoints = _feed(spark, root).select("url").distinct()
+    folder = new_run_folder(spark, "fetch_feed_responses")
+    return land_responses(spark, endpoints, folder, day, fetch or http_get)

@@ -61,6 +61,12 @@ def stream_country_day_publications_from(
     return latest_by_key(spark, f"{work}/sink", PUBLICATIONS_SCHEMA, ["day", "departure_country"])
 
 
+# The final state equals this batch count over the whole table.
+PUBLICATIONS_SQL = """
+SELECT CAST(created_at_date AT TIME ZONE 'UTC' AS DATE) AS day, departure_country, count(*) AS publications
+FROM trips WHERE deleted_at_date IS NULL GROUP BY ALL"""
+
+
 def stream_country_day_publications(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     folder = work or new_run_folder(spark, "stream_country_day_publications")
     return stream_country_day_publications_from(spark, table_path(root, "trips"), folder)
@@ -100,6 +106,14 @@ def stream_trip_revenue_from(
     return latest_by_key(spark, f"{work}/sink", REVENUE_SCHEMA, ["fk_trip_id"])
 
 
+# The final state equals this batch answer over the whole table.
+TRIP_REVENUE_SQL = """
+WITH b AS (SELECT DISTINCT * FROM bookings), s AS (SELECT DISTINCT pk_step_id, price_per_seat FROM steps)
+SELECT b.fk_trip_id, count(*) AS bookings, CAST(coalesce(sum(b.number_of_seats), 0) AS BIGINT) AS seats,
+  CAST(coalesce(sum(s.price_per_seat * b.number_of_seats), 0) AS BIGINT) AS revenue
+FROM b LEFT JOIN s ON s.pk_step_id = b.fk_step_id GROUP BY b.fk_trip_id"""
+
+
 def stream_trip_revenue(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     folder = work or new_run_folder(spark, "stream_trip_revenue")
     return stream_trip_revenue_from(spark, table_path(root, "bookings"), read_table(spark, root, "steps"), folder)
