@@ -88,18 +88,30 @@ def explode_feed_entries(responses: DataFrame) -> DataFrame:
     )
 
 
-def last_occurrences(entries: Column) -> Column:
-    """The entries whose key does not occur again later in the same body.
+def _by_key_then_position(left: Column, right: Column) -> Column:
+    return (
+        F.when(left["key"] < right["key"], -1)
+        .when(left["key"] > right["key"], 1)
+        .when(left["pos"] < right["pos"], -1)
+        .when(left["pos"] > right["pos"], 1)
+        .otherwise(0)
+    )
+
 
-    Sorting (key, pos) pairs puts the occurrences of one key next to each other,
-    so the last one is the element whose successor has another key.
+def keep_last_occurrences(df: DataFrame, column: str = "entries") -> DataFrame:
+    """Keeps, in ``column``, only the entries whose key does not occur again later in the body.
+
+    Sorting the entries by (key, position) puts the occurrences of one key next
+    to each other, so the last one is the element whose successor has another
+    key; pairing the sorted array with itself shifted by one finds them in one
+    pass.  No lambda refers to a column outside itself, so the body is parsed
+    once per row whatever Catalyst inlines.
     """
-    keyed = F.array_sort(F.transform(entries, lambda e: F.struct(e["key"].alias("key"), e["pos"].alias("pos"))))
-    last = F.filter(
-        keyed,
-        lambda e, i: (i == F.size(keyed) - 1) | (F.get(keyed, i + 1)["key"] != e["key"]),
-    )
-    return F.transform(last, lambda k: F.get(entries, k["pos"]))
+    ordered = F.array_sort(F.col(column), _by_key_then_position)
+    df = df.withColumn("_sorted", ordered)
+    nxt = F.slice("_sorted", 2, F.greatest(F.size("_sorted"), F.lit(1)))
+    last = F.zip_with("_sorted", nxt, lambda a, b: F.when(b.isNull() | (b["key"] != a["key"]), a))
+    return df.withColumn(column, F.filter(last, lambda e: e.isNotNull())).drop("_sorted")
 
 
 def source_column(source: str | None) -> Column:
@@ -124,7 +136,7 @@ def line_fields(value: Column) -> list[Column]:
 
 def project_line_fields(responses: DataFrame, source: str | None = None) -> DataFrame:
     """Typed batch rows from every object entry, the last occurrence of a key per body."""
-    df = with_entries(responses).withColumn("entries", last_occurrences(F.col("entries")))
+    df = keep_last_occurrences(with_entries(responses))
     exploded = explode_entries(df, "url", "fetched_at", "snapshot_date").where(
         json_kind(F.col("value")) == "object"
     )
@@ -141,7 +153,7 @@ def project_line_fields(responses: DataFrame, source: str | None = None) -> Data
 
 def raw_transport_types(responses: DataFrame) -> DataFrame:
     """Raw TransportType values of the entries ``project_line_fields`` reads, with counts."""
-    df = with_entries(responses).withColumn("entries", last_occurrences(F.col("entries")))
+    df = keep_last_occurrences(with_entries(responses))
     exploded = explode_entries(df).where(json_kind(F.col("value")) == "object")
     raw = string_field(F.col("value"), "TransportType")
     return (
