@@ -29,9 +29,13 @@ from tripline.operators.versions import (
 from tripline.specs import PREFERENCE_DOMAINS, USER_FLAG_COLUMNS
 
 
-def day_after_latest_publication(trips: DataFrame) -> Column:
-    """Default report date: the day after the newest ``created_at_date`` (a scalar subquery)."""
-    return trips.select(F.date_add(F.to_date(F.max("created_at_date")), 1)).scalar()
+def day_after_latest_publication(trips: DataFrame):
+    """Default report date: the day after the newest ``created_at_date``.
+
+    Resolved to a single value first, so the month bounds reach the Parquet
+    scan as literals and row groups outside the window are skipped.
+    """
+    return trips.agg(F.date_add(F.to_date(F.max("created_at_date")), 1)).first()[0]
 
 
 # --- publication counts (the model's sample queries) -------------------------------
