@@ -124,3 +124,26 @@ def test_write_line_snapshots_one_row_per_key(spark, odd):
         if R.accepted(status, body):
             keys.update((snapshot_date, k) for k, _ in R.parse_body(body))
     assert {(r[0], r[1]) for r in df.select("snapshot_date", "pk_line_id").collect()} == keys
+
+
+def test_load_reports_rows_it_wrote(spark, odd):
+    work = new_run_folder(spark, "test-load-count")
+    report = LD.run_lines_load(
+        spark, read_table(spark, odd, "feed_responses"), read_table(spark, odd, "transit_lines"),
+        "2022-12-27", dt.datetime(2022, 12, 28), work,
+    )
+    table = spark.read.parquet(report.table_path)
+    assert report.loaded_rows == table.where(F.col("load_timestamp") == F.lit(dt.datetime(2022, 12, 28))).count()
+
+
+def test_lines_table_created_with_comments(spark):
+    from tripline.operators.storage import ensure_lines_table
+
+    location = new_run_folder(spark, "test-ddl")
+    ensure_lines_table(spark, "lines_ddl_check", location, labels={"team": "transit"})
+    ensure_lines_table(spark, "lines_ddl_check", location)
+    cols = {c.name: c for c in spark.catalog.listColumns("lines_ddl_check")}
+    assert cols["pk_line_id"].description and cols["load_date"].isPartition
+    props = dict(spark.sql("SHOW TBLPROPERTIES lines_ddl_check").collect())
+    assert props.get("team") == "transit"
+    spark.sql("DROP TABLE lines_ddl_check")

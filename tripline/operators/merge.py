@@ -58,11 +58,15 @@ def settle_batch(rows: DataFrame, by: tuple[str, ...] = ("snapshot_date",)) -> t
     return accepted, bad_rows.unionByName(conflicts)
 
 
-def merge_upsert(target: DataFrame, batch: DataFrame, run_ts) -> DataFrame:
-    """The lines table after upserting ``batch`` (one row per key) by ``pk_line_id``."""
+def merge_upsert(target: DataFrame, batch: DataFrame, run_ts, marker: str | None = None) -> DataFrame:
+    """The lines table after upserting ``batch`` (one row per key) by ``pk_line_id``.
+
+    ``marker`` names a batch column to carry through, so the caller can count
+    the rows the batch wrote (updated or inserted) while the table is written.
+    """
     ts = timestamp_column(run_ts)
     t = target.select(*TRANSIT_LINES.columns).alias("t")
-    s = batch.select(*LINE_BATCH_COLUMNS).alias("s")
+    s = batch.select(*LINE_BATCH_COLUMNS, *([marker] if marker else [])).alias("s")
     joined = t.join(s, F.col("t.pk_line_id") == F.col("s.pk_line_id"), "full_outer")
     from_batch = F.col("s.pk_line_id").isNotNull()
     out = []
@@ -71,6 +75,8 @@ def merge_upsert(target: DataFrame, batch: DataFrame, run_ts) -> DataFrame:
             out.append(F.when(from_batch, ts).otherwise(F.col("t.load_timestamp")).alias(c))
         else:
             out.append(F.when(from_batch, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+    if marker:
+        out.append(F.coalesce(F.col(f"s.{marker}"), F.lit(False)).alias(marker))
     return joined.select(*out)
 
 

@@ -27,16 +27,26 @@ def write_clustered(
     partition_value: Column | None = None,
     mode: str = "errorifexists",
     options: dict | None = None,
+    observe: tuple | None = None,
+    drop: Sequence[str] = (),
 ) -> None:
     """Write ``df`` to ``path``, partitioned by ``partition_col`` and sorted by the cluster keys.
 
     ``partition_value`` computes the partition column (for example the day of a
-    timestamp); without it the column must already exist.
+    timestamp); without it the column must already exist.  ``observe`` is an
+    ``(Observation, metric columns)`` pair measured on the rows as they are
+    written; it sits after the range shuffle, so the sampling pass that picks
+    range bounds does not feed it.  ``drop`` names helper columns removed
+    before writing.
     """
     if partition_col is not None and partition_value is not None:
         df = df.withColumn(partition_col, partition_value)
     keys = ([partition_col] if partition_col else []) + list(cluster_by)
-    writer = df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode)
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    if observe is not None:
+        observation, metrics = observe
+        ordered = ordered.observe(observation, *metrics)
+    writer = ordered.drop(*drop).write.mode(mode)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     if partition_col:
@@ -100,3 +110,46 @@ def publish(spark: SparkSession, table: str, path: str, partitioned: bool = True
     spark.catalog.createTable(table, path=path, source="parquet")
     if partitioned:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
+# Descriptions of the lines table's columns, stored as column comments.
+LINE_COLUMN_COMMENTS = {
+    "uuid_line": "Random identifier given to the row by the load that wrote it.",
+    "pk_line_id": "Line key: owner code, planning number and direction.",
+    "line_name": "Name of the line.",
+    "transport_type": "One of BUS, TRAIN, METRO, BOAT or TRAM; NULL otherwise.",
+    "line_public_number": "Number shown to travellers, kept as text.",
+    "data_owner_code": "Code of the operator owning the data.",
+    "destination_name_50": "Destination name.",
+    "line_planning_number": "Planning number, kept as text.",
+    "line_direction": "Direction of the line.",
+    "load_timestamp": "Time of the last load that wrote the row.",
+    "source_system": "System the row was extracted from.",
+}
+
+
+def ensure_lines_table(
+    spark: SparkSession,
+    name: str,
+    location: str,
+    description: str = "Latest state of each transit line from the feed.",
+    labels: dict | None = None,
+) -> None:
+    """Create the lines table in the catalog if absent: typed columns with comments,
+    ``load_timestamp`` defaulting to the current time, partitioned by load day,
+    with a table comment and labels as table properties.  An existing table is left as it is.
+    """
+    from tripline.specs import TRANSIT_LINES
+
+    cols = []
+    for f in TRANSIT_LINES.schema.fields:
+        default = " DEFAULT current_timestamp()" if f.name == "load_timestamp" else ""
+        comment = LINE_COLUMN_COMMENTS[f.name].replace("'", "\\'")
+        cols.append(f"{f.name} {f.dataType.simpleString()}{default} COMMENT '{comment}'")
+    cols.append("load_date date COMMENT 'Day of load_timestamp; the partition column.'")
+    props = ", ".join(f"'{k}' = '{v}'" for k, v in (labels or {}).items())
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet "
+        f"PARTITIONED BY (load_date) LOCATION '{location}' COMMENT '{description}'"
+        + (f" TBLPROPERTIES ({props})" if props else "")
+    )

@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators import feed as FD
@@ -62,8 +62,10 @@ def _as_date(value) -> dt.date:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 
-def _write_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    write_clustered(df, path, ["line_public_number"], "load_date", day_of("load_timestamp"), mode=mode)
+def _write_lines(df: DataFrame, path: str, mode: str = "errorifexists", observe=None, drop=()) -> None:
+    write_clustered(
+        df, path, ["line_public_number"], "load_date", day_of("load_timestamp"), mode=mode, observe=observe, drop=drop
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -96,7 +98,11 @@ def write_line_snapshots(spark: SparkSession, root: str, output: str | None = No
         options={"partitionOverwriteMode": "dynamic"},
     )
     written = spark.read.parquet(out)
-    written.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows_written")).write.mode("overwrite").parquet(
+    dates = batches.select("snapshot_date").distinct()
+    counts = written.join(dates, "snapshot_date", "left_semi").groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("rows_written")
+    )
+    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(
         f"{out}_row_counts"
     )
     return written.select("snapshot_date", *LINE_BATCH_COLUMNS)
@@ -214,9 +220,11 @@ def run_lines_load(
     try:
         staged = stage_table(spark, batch, staging)
         nulls = check_required(staged)
-        loaded = staged.count()
-        merged = merge_upsert(target, staged, run_ts)
-        _write_lines(merged, out, mode="overwrite")
+        observed = Observation("lines_load")
+        merged = merge_upsert(target, staged.withColumn("_from_batch", F.lit(True)), run_ts, marker="_from_batch")
+        metrics = [F.count_if(F.col("_from_batch")).alias("loaded"), F.count(F.lit(1)).alias("rows")]
+        _write_lines(merged, out, mode="overwrite", observe=(observed, metrics), drop=["_from_batch"])
+        loaded = observed.get["loaded"]
     finally:
         drop_staging(spark, staging)
     quarantined = spark.read.parquet(f"{work}/quarantine").count()
