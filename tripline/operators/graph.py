@@ -66,10 +66,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     current = _checkpoint(edges.where(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_rounds):
         nxt = _checkpoint(_small_star(_large_star(current)))
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
-            current = nxt
-            break
+        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt))
         current = nxt
+        if changed.isEmpty():
+            break
     else:
         raise RuntimeError("connected components did not converge")
     both = _both_directions(current)
