@@ -17,14 +17,26 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tripline") -> SparkSession:
-    """A session with the settings every job here assumes: UTC, AQE, no UI."""
+    """A session with the settings every job here assumes: UTC, AQE, no UI.
+
+    ``shuffle_partitions`` is the starting point adaptive execution coalesces
+    from; on a cluster set it high (a few per core, or enough that the largest
+    shuffle is about 128 MB per partition) and let AQE merge small ones.
+    Streaming state lives in RocksDB, so per-key state (booking ids already
+    seen, per-line winners) can exceed executor memory.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 * 1024 * 1024))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         # Broadcast a join side only below 10 MB, judged on Parquet sizes scaled for
         # compression when planning and on measured shuffle sizes at run time.
         .config("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
