@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests import feed_reference as R
+from tests import plain_feed as R
 from tests.conftest import _norm, duckdb_rows, spark_rows
 from tripline.plans import lines as LN
 

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests import feed_reference as R
+from tests import plain_feed as R
 from tests.conftest import _norm, assert_matches_sql, duckdb_rows, spark_rows
 from tripline.operators.storage import is_committed
 from tripline.plans import loads as LD

@@ -69,7 +69,7 @@ def orphan_steps(steps: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def orphan_bookings(bookings: DataFrame, trips: DataFrame, steps: DataFrame, users: DataFrame) -> DataFrame:
-    """Bookings with an unresolved trip, step or passenger, one flag per reference.
+    """Bookings with an unresolved trip, step or passenger, one flag per foreign key.
 
     The missing parent keys are found first from the distinct referenced keys,
     then flagged back onto bookings, so the heavy side of each join is the set of
