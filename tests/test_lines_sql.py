@@ -9,6 +9,7 @@ from tripline.plans import lines as LN
 
 CASES = [
     (LN.gate_feed_status, LN.GATE_FEED_STATUS_SQL),
+    (LN.feed_fetch_timeliness, LN.FEED_FETCH_TIMELINESS_SQL),
     (LN.lines_required_violations, LN.LINES_REQUIRED_VIOLATIONS_SQL),
     (LN.latest_line_per_key, LN.LATEST_LINE_PER_KEY_SQL),
     (LN.duplicate_line_keys, LN.DUPLICATE_LINE_KEYS_SQL),

@@ -228,3 +228,24 @@ def batch_row_counts(responses: DataFrame) -> DataFrame:
     return dates.join(keys, "snapshot_date", "left").select(
         "snapshot_date", F.coalesce("result_length", F.lit(0)).cast("bigint").alias("result_length")
     )
+
+
+def fetch_timeliness(responses: DataFrame) -> DataFrame:
+    """Per snapshot date: responses, those fetched after the date ended, the worst lag, and retried pages.
+
+    A run that fetches after its date stores current data under an old date,
+    so late responses are worth watching before a backfill replays them.
+    """
+    day_end = F.date_add(F.col("snapshot_date"), 1).cast("timestamp")
+    lag_hours = (F.unix_micros(F.col("fetched_at")) - F.unix_micros(day_end)) / F.lit(3_600_000_000)
+    per_url = responses.groupBy("snapshot_date", "url").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(F.col("fetched_at") >= day_end).alias("late"),
+        F.max(lag_hours).alias("lag_hours"),
+    )
+    return per_url.groupBy("snapshot_date").agg(
+        F.sum("fetches").alias("responses"),
+        F.sum("late").alias("late_responses"),
+        F.greatest(F.max("lag_hours"), F.lit(0.0)).alias("max_lag_hours"),
+        F.count_if(F.col("fetches") > 1).alias("retried_urls"),
+    )

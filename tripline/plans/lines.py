@@ -65,6 +65,21 @@ def rejected_feed_responses(spark: SparkSession, root: str) -> DataFrame:
     return FD.rejected_responses(_feed(spark, root))
 
 
+def feed_fetch_timeliness(spark: SparkSession, root: str) -> DataFrame:
+    return FD.fetch_timeliness(_feed(spark, root))
+
+
+FEED_FETCH_TIMELINESS_SQL = """
+WITH r AS (SELECT *, CAST(snapshot_date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' AS day_end FROM feed_responses),
+per_url AS (
+  SELECT snapshot_date, url, count(*) AS fetches, count(*) FILTER (WHERE fetched_at >= day_end) AS late,
+    max(epoch_us(fetched_at) - epoch_us(day_end)) / 3600000000.0 AS lag_hours
+  FROM r GROUP BY snapshot_date, url)
+SELECT snapshot_date, CAST(sum(fetches) AS BIGINT) AS responses, CAST(sum(late) AS BIGINT) AS late_responses,
+  greatest(max(lag_hours), 0.0) AS max_lag_hours, count(*) FILTER (WHERE fetches > 1) AS retried_urls
+FROM per_url GROUP BY snapshot_date"""
+
+
 # --- snapshots and the lines table --------------------------------------------------------
 
 
