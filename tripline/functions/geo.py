@@ -15,38 +15,45 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
-_NUMERIC_PREFIXES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
-
-
-def _is_json_number(v: Column) -> Column:
-    kind = F.schema_of_variant(v)
-    out = F.lit(False)
-    for prefix in _NUMERIC_PREFIXES:
-        out = out | kind.startswith(prefix)
-    return F.coalesce(out, F.lit(False))
+# Schema of a coordinates array whose elements are all JSON numbers.
+_NUMERIC_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
 
 
 def geo_point(text: Column) -> Column:
-    """``struct<lat double, lon double>``, NULL unless ``text`` is a valid point."""
+    """``struct<lat double, lon double>``, NULL unless ``text`` is a valid point.
+
+    The text is parsed once; the coordinates array is accepted only when its
+    variant schema says every element is a JSON number (a numeric string or a
+    boolean makes it ``ARRAY<VARIANT>``), it has exactly two elements, and they
+    are a latitude and a longitude in range.
+    """
     v = F.try_parse_json(text)
-    kind = F.schema_of_variant(v)
-    coords = F.try_variant_get(v, "$.coordinates", "array<variant>")
-    first = F.get(coords, 0)
-    second = F.get(coords, 1)
-    lat = F.try_variant_get(first, "$", "double")
-    lon = F.try_variant_get(second, "$", "double")
+    coordinates_kind = F.schema_of_variant(F.variant_get(v, "$.coordinates", "variant"))
+    coords = F.try_variant_get(v, "$.coordinates", "array<double>")
+    lat = F.get(coords, 0)
+    lon = F.get(coords, 1)
     valid = (
-        kind.startswith("OBJECT")
-        & (F.try_variant_get(v, "$.type", "string") == F.lit("Point"))
+        (F.try_variant_get(v, "$.type", "string") == F.lit("Point"))
+        & coordinates_kind.rlike(_NUMERIC_ARRAY)
         & (F.size(coords) == 2)
-        & _is_json_number(first)
-        & _is_json_number(second)
         & lat.between(-90.0, 90.0)
         & lon.between(-180.0, 180.0)
     )
     return F.when(F.coalesce(valid, F.lit(False)), F.struct(lat.alias("lat"), lon.alias("lon")))
 
 
+def with_points(df, **texts: Column):
+    """Adds one parsed point column per keyword (``name=text column``), parsed once per row.
+
+    The points are produced through a one-element ``inline`` so that later
+    uses of ``name.lat`` / ``name.lon`` read the parsed value instead of each
+    repeating the JSON parse (Catalyst would otherwise inline the expression
+    into every use).
+    """
+    packed = F.struct(*[geo_point(text).alias(name) for name, text in texts.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance on a sphere of radius 6371 km; NULL if any input is NULL."""
     phi1, phi2 = F.radians(lat1), F.radians(lat2)

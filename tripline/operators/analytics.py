@@ -17,7 +17,7 @@ from tripline.functions.dates import (
     in_rolling_month,
     month_start,
 )
-from tripline.functions.geo import geo_point, haversine_km
+from tripline.functions.geo import geo_point, haversine_km, with_points
 from tripline.operators.bookings import step_totals, trip_booking_totals, unique_bookings
 from tripline.operators.versions import (
     latest_trip_version,
@@ -378,12 +378,11 @@ def departure_hour_profile(trips: DataFrame) -> DataFrame:
     )
 
 
-def trip_points(trips: DataFrame) -> DataFrame:
-    """One row per trip (newest version) with parsed departure and arrival points."""
+def _point_columns(df: DataFrame, *keep: str) -> DataFrame:
     dep = geo_point(F.col("departure_gps_coordinate"))
     arr = geo_point(F.col("arrival_gps_coordinate"))
-    return latest_trip_version(trips).select(
-        "pk_trip_id",
+    return df.select(
+        *keep,
         dep["lat"].alias("departure_lat"),
         dep["lon"].alias("departure_lon"),
         arr["lat"].alias("arrival_lat"),
@@ -391,35 +390,30 @@ def trip_points(trips: DataFrame) -> DataFrame:
     )
 
 
+def trip_points(trips: DataFrame) -> DataFrame:
+    """One row per trip (newest version) with parsed departure and arrival points."""
+    return _point_columns(latest_trip_version(trips), "pk_trip_id")
+
+
 def step_points(steps: DataFrame) -> DataFrame:
-    dep = geo_point(F.col("departure_gps_coordinate"))
-    arr = geo_point(F.col("arrival_gps_coordinate"))
-    return steps.dropDuplicates(["pk_step_id"]).select(
-        "pk_step_id",
-        "fk_trip_id",
-        dep["lat"].alias("departure_lat"),
-        dep["lon"].alias("departure_lon"),
-        arr["lat"].alias("arrival_lat"),
-        arr["lon"].alias("arrival_lon"),
-    )
+    return _point_columns(steps.dropDuplicates(["pk_step_id"]), "pk_step_id", "fk_trip_id")
 
 
-def _distance(df: DataFrame) -> Column:
+def _distance() -> Column:
     return haversine_km(F.col("departure_lat"), F.col("departure_lon"), F.col("arrival_lat"), F.col("arrival_lon"))
 
 
 def trip_distance_km(trips: DataFrame) -> DataFrame:
-    points = trip_points(trips)
-    return points.select("pk_trip_id", _distance(points).alias("distance_km"))
+    return trip_points(trips).select("pk_trip_id", _distance().alias("distance_km"))
 
 
 def price_per_km_by_country(trips: DataFrame) -> DataFrame:
-    dep = geo_point(F.col("departure_gps_coordinate"))
-    arr = geo_point(F.col("arrival_gps_coordinate"))
-    distance = haversine_km(dep["lat"], dep["lon"], arr["lat"], arr["lon"])
+    points = with_points(
+        live_trip_versions(trips), dep=F.col("departure_gps_coordinate"), arr=F.col("arrival_gps_coordinate")
+    )
+    distance = haversine_km(F.col("dep.lat"), F.col("dep.lon"), F.col("arr.lat"), F.col("arr.lon"))
     return (
-        live_trip_versions(trips)
-        .select("departure_country", "price_per_seat", distance.alias("distance_km"))
+        points.select("departure_country", "price_per_seat", distance.alias("distance_km"))
         .where(F.col("distance_km").isNotNull() & (F.col("distance_km") != 0))
         .groupBy("departure_country")
         .agg(

@@ -186,8 +186,9 @@ def invalid_geo_points(trips: DataFrame, steps: DataFrame) -> DataFrame:
                     F.col(column).alias("value"),
                 )
             )
-    values = reduce(DataFrame.unionByName, parts).distinct()
-    return values.where(geo_point(F.col("value")).isNull())
+    # Validate before de-duplicating: only the (few) invalid values reach the shuffle.
+    values = reduce(DataFrame.unionByName, parts)
+    return values.where(geo_point(F.col("value")).isNull()).distinct()
 
 
 INTEGRITY_RULES = (

@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.geo import geo_point, haversine_km
+from tripline.functions.geo import haversine_km, with_points
 from tripline.operators.analytics import departure_hour
 from tripline.operators.bookings import unique_bookings
 from tripline.operators.versions import latest_trip_version
@@ -27,9 +27,9 @@ def held_out(trip_id: Column) -> Column:
 
 
 def _distance(trips: DataFrame) -> DataFrame:
-    dep = geo_point(F.col("departure_gps_coordinate"))
-    arr = geo_point(F.col("arrival_gps_coordinate"))
-    return trips.withColumn("distance_km", haversine_km(dep["lat"], dep["lon"], arr["lat"], arr["lon"]))
+    points = with_points(trips, _dep=F.col("departure_gps_coordinate"), _arr=F.col("arrival_gps_coordinate"))
+    distance = haversine_km(F.col("_dep.lat"), F.col("_dep.lon"), F.col("_arr.lat"), F.col("_arr.lon"))
+    return points.withColumn("distance_km", distance).drop("_dep", "_arr")
 
 
 def publication_features(trips: DataFrame) -> DataFrame:
