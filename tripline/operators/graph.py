@@ -15,8 +15,7 @@ out-edges spread evenly over all nodes.
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -84,64 +83,36 @@ def rider_components(trips: DataFrame, bookings: DataFrame) -> DataFrame:
     return connected_components(pairs).select(F.col("node").alias("user_id"), F.col("component").alias("component_id"))
 
 
-WORK_DATABASE = "tripline_work"
-
-
-def _work_database(spark) -> str:
-    """A database for intermediate bucketed tables, stored under the shared checkpoint folder."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {WORK_DATABASE} LOCATION '{checkpoint_root(spark)}/tripline-work'")
-    return WORK_DATABASE
-
-
-def _bucketed(df: DataFrame, table: str, key: str, buckets: int, observe=None) -> DataFrame:
-    """Write ``df`` as a table bucketed and sorted by ``key`` and read it back.
-
-    Two tables bucketed the same way on their join keys join without a
-    shuffle, and the write cuts the lineage like a checkpoint.
-    """
-    if observe is not None:
-        df = df.observe(*observe)
-    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(table)
-    return df.sparkSession.table(table)
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 200) -> DataFrame:
     """``(node, rank)`` of the weighted directed graph ``(src, dst, weight)``; ranks sum to 1.
 
-    Links are written once bucketed by source and every iteration's ranks are
-    written bucketed by node with the same bucket count, so the join of links
-    with ranks moves neither side: each iteration shuffles only the
-    contributions grouped by destination, never the link table.  The L1 change
-    is observed while the new ranks are written, one job per iteration.  The
-    intermediate tables are dropped when the ranks have been written out.
+    The link table, the largest input, is hash-partitioned by source once and
+    kept (memory, spilling to disk); every iteration joins it with the current
+    ranks by moving only the ranks to the links' partitioning, so the links
+    are never shuffled again.  Ranks are checkpointed each iteration (lineage
+    stays one iteration long and survives a lost executor), and the L1 change
+    is observed during that checkpoint, one job per iteration.
     """
     spark = edges.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    db = _work_database(spark)
-    run = uuid.uuid4().hex[:12]
-    made: list[str] = []
-
-    def table(name: str) -> str:
-        full = f"{db}.pagerank_{run}_{name}"
-        made.append(full)
-        return full
-
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    links = _bucketed(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share")),
-        table("links"), "src", buckets,
+    links = (
+        edges.join(out_weight, "src")
+        .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
+        .repartition(parts, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = _bucketed(nodes, table("nodes"), "node", buckets)
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "node bigint, rank double")
-    sinks = _bucketed(nodes.join(links.select(F.col("src").alias("node")).distinct(), "node", "left_anti"),
-                      table("sinks"), "node", buckets)
-    ranks = _bucketed(nodes.withColumn("rank", F.lit(1.0 / n)), table("ranks_0"), "node", buckets)
-    base = (1.0 - damping) / n
     try:
-        for i in range(1, max_iterations + 1):
+        nodes = _checkpoint(
+            edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+        )
+        n = nodes.count()
+        if n == 0:
+            return spark.createDataFrame([], "node bigint, rank double")
+        sinks = _checkpoint(nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti"))
+        ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
+        base = (1.0 - damping) / n
+        for _ in range(max_iterations):
             dangling = ranks.join(sinks, "node", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
             received = (
                 links.join(ranks.withColumnRenamed("node", "src"), "src")
@@ -155,18 +126,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
                 .select("node", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("_change"))
             )
             change = Observation()
-            written = _bucketed(
-                new, table(f"ranks_{i}"), "node", buckets, observe=(change, F.sum("_change").alias("delta"))
-            )
-            ranks = written.select("node", "rank")
+            ranks = _checkpoint(new.observe(change, F.sum("_change").alias("delta"))).select("node", "rank")
             delta = change.get["delta"]
             if delta is not None and delta < tolerance:
                 break
-        result = _checkpoint(ranks)
+        return ranks
     finally:
-        for name in made:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return result
+        links.unpersist()
 
 
 def co_rider_pagerank(trips: DataFrame, bookings: DataFrame) -> DataFrame:
