@@ -53,7 +53,9 @@ def with_entries(responses: DataFrame) -> DataFrame:
     object carrying the required fields (``accepted``), and why not (``reject_reason``).
     """
     entries = F.when(passed_gate(F.col("status")), payload_entries(F.col("body")))
-    df = responses.withColumn("entries", entries)
+    # Produced through a one-element inline, so every later use reads the parsed
+    # entries instead of Catalyst inlining the JSON parse into each of them.
+    df = responses.select("*", F.inline(F.array(F.struct(entries.alias("entries")))))
     all_objects = F.forall("entries", lambda e: json_kind(e["value"]) == "object")
     all_required = F.forall("entries", lambda e: entry_has_required(e["value"]))
     reason = (
