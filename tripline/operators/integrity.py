@@ -208,25 +208,77 @@ INTEGRITY_RULES = (
 )
 
 
+def booking_facts(bookings: DataFrame, trips: DataFrame, steps: DataFrame, users: DataFrame) -> DataFrame:
+    """Each booking once, with what the integrity rules need to know about its references.
+
+    One pass over bookings: the step (its trip and price) and the existence of
+    the trip and the passenger are joined on, each parent side reduced to its
+    distinct keys first.
+    """
+    trip_keys = _keys(trips, "pk_trip_id", "fk_trip_id").withColumn("_trip", F.lit(True))
+    user_keys = _keys(users, "pk_user_id", "fk_passenger_id").withColumn("_passenger", F.lit(True))
+    return (
+        bookings.dropDuplicates(["pk_booking_id"])
+        .join(step_prices(steps), "fk_step_id", "left")
+        .join(trip_keys, "fk_trip_id", "left")
+        .join(user_keys, "fk_passenger_id", "left")
+        .select(
+            "pk_booking_id",
+            "fk_trip_id",
+            "fk_step_id",
+            "number_of_seats",
+            "total_price",
+            "step_trip_id",
+            F.col("_trip").isNull().alias("missing_trip"),
+            F.col("step_trip_id").isNull().alias("missing_step"),
+            F.col("_passenger").isNull().alias("missing_passenger"),
+            (F.col("step_price_per_seat") * F.col("number_of_seats")).alias("expected_total_price"),
+        )
+    )
+
+
 def integrity_report(users: DataFrame, trips: DataFrame, steps: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Violations per documented rule, all thirteen rules, zeros included."""
+    """Violations per documented rule, all thirteen rules, zeros included.
 
-    def count(rule: str, df: DataFrame, condition=None) -> DataFrame:
-        n = F.count(F.lit(1)) if condition is None else F.count_if(condition)
-        return df.agg(n.alias("violations")).select(F.lit(rule).alias("rule"), "violations")
+    The five booking rules come from one aggregate over ``booking_facts``, so
+    bookings, the largest table, are read and shuffled once for all of them.
+    """
+
+    def count(rule: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
+
+    facts = booking_facts(bookings, trips, steps, users)
+    has_step = ~F.col("missing_step")
+    booking_counts = facts.agg(
+        F.count_if(F.col("missing_trip")).alias("bookings_missing_trip"),
+        F.count_if(F.col("missing_step")).alias("bookings_missing_step"),
+        F.count_if(F.col("missing_passenger")).alias("bookings_missing_passenger"),
+        F.count_if(has_step & (F.col("step_trip_id") != F.col("fk_trip_id"))).alias("booking_step_trip_mismatch"),
+        F.count_if(has_step & ~F.col("total_price").eqNullSafe(F.col("expected_total_price"))).alias(
+            "booking_price_mismatches"
+        ),
+    )
+    booking_rules = ("bookings_missing_trip", "bookings_missing_step", "bookings_missing_passenger",
+                     "booking_step_trip_mismatch", "booking_price_mismatches")
+    stacked = booking_counts.select(
+        F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in booking_rules]))
+        .alias("r")
+    ).select("r.rule", "r.violations")
 
     dups = duplicate_primary_keys(users, trips, steps, bookings)
-    orphans = orphan_bookings(bookings, trips, steps, users)
-    parts = [count(f"duplicate_{t}", dups.where(F.col("table_name") == t)) for t in ("users", "trips", "steps", "bookings")]
-    parts += [
+    dup_counts = dups.groupBy(F.concat(F.lit("duplicate_"), F.col("table_name")).alias("rule")).agg(
+        F.count(F.lit(1)).alias("violations")
+    )
+    parts = [
+        dup_counts,
+        stacked,
         count("orphan_trips", orphan_trips(trips, users)),
         count("orphan_steps", orphan_steps(steps, trips)),
-        count("bookings_missing_trip", orphans, F.col("missing_trip")),
-        count("bookings_missing_step", orphans, F.col("missing_step")),
-        count("bookings_missing_passenger", orphans, F.col("missing_passenger")),
-        count("booking_step_trip_mismatch", booking_step_trip_mismatch(bookings, steps)),
         count("trips_without_steps", trips_without_steps(trips, steps)),
         count("overbooked_steps", overbooked_steps(bookings, trips)),
-        count("booking_price_mismatches", booking_price_mismatches(bookings, steps)),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    found = reduce(DataFrame.unionByName, parts)
+    rules = users.sparkSession.createDataFrame([(r,) for r in INTEGRITY_RULES], "rule string")
+    return rules.join(found, "rule", "left").select(
+        "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
+    )
