@@ -8,7 +8,7 @@ split reproducible and independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +20,7 @@ from tripline.functions.geo import haversine_km, with_points
 from tripline.operators.analytics import departure_hour
 from tripline.operators.bookings import unique_bookings
 from tripline.operators.versions import latest_trip_version
+from tripline.session import new_run_folder
 
 
 def held_out(trip_id: Column) -> Column:
@@ -61,6 +62,18 @@ def publication_features(trips: DataFrame) -> DataFrame:
 _CATEGORIES = ("c_departure_country", "c_arrival_country", "c_route")
 
 
+def fit_and_keep(pipeline: Pipeline, train: DataFrame, name: str) -> PipelineModel:
+    """Fit, save the fitted pipeline to a run folder and score with the saved copy.
+
+    The saved model is the artifact that scored the data; loading it back also
+    drops the in-memory training summary, which holds a session reference that
+    cannot travel to executors.
+    """
+    path = f"{new_run_folder(train.sparkSession, name)}/model"
+    pipeline.fit(train).write().save(path)
+    return PipelineModel.load(path)
+
+
 def _pipeline(numeric: list[str], estimator) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in _CATEGORIES]
     encoder = OneHotEncoder(
@@ -87,7 +100,9 @@ def predict_trip_deletion(trips: DataFrame) -> DataFrame:
         "label", F.col("deleted_at_date").isNotNull().cast("double")
     )
     train = data.where(~held_out(F.col("pk_trip_id")))
-    model = _pipeline(_DELETION_FEATURES, LogisticRegression(maxIter=100, regParam=0.01)).fit(train)
+    model = fit_and_keep(
+        _pipeline(_DELETION_FEATURES, LogisticRegression(maxIter=100, regParam=0.01)), train, "predict_trip_deletion"
+    )
     scored = model.transform(data)
     return scored.select("pk_trip_id", vector_to_array("probability")[1].alias("deletion_probability"))
 
@@ -109,7 +124,7 @@ def suggest_seat_price(trips: DataFrame) -> DataFrame:
         .withColumn("label", F.col("price_per_seat").cast("double"))
     )
     train = data.where(~held_out(F.col("pk_trip_id")))
-    model = _pipeline(_PRICE_FEATURES, LinearRegression(maxIter=100)).fit(train)
+    model = fit_and_keep(_pipeline(_PRICE_FEATURES, LinearRegression(maxIter=100)), train, "suggest_seat_price")
     return model.transform(data).select(
         "pk_trip_id", F.greatest(F.col("prediction"), F.lit(0.0)).alias("suggested_price")
     )
