@@ -147,3 +147,10 @@ def test_lines_table_created_with_comments(spark):
     props = dict(spark.sql("SHOW TBLPROPERTIES lines_ddl_check").collect())
     assert props.get("team") == "transit"
     spark.sql("DROP TABLE lines_ddl_check")
+
+
+def test_upsert_swaps_the_catalog_table_after_commit(spark, sf001):
+    result = LD.merge_lines_upsert(spark, sf001, table="lines_current")
+    current = spark.table("lines_current").select(*result.columns)
+    assert spark_rows(current) == spark_rows(result)
+    spark.sql("DROP TABLE lines_current")

@@ -31,6 +31,7 @@ from tripline.operators.storage import (
     drop_staging,
     ensure_distinct_paths,
     is_committed,
+    publish,
     stage_table,
     write_clustered,
 )
@@ -140,9 +141,19 @@ def staged_line_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_lines_upsert(
-    spark: SparkSession, root: str, snapshot_date=None, run_ts=None, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    snapshot_date=None,
+    run_ts=None,
+    output: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Upsert one date's settled snapshot rows into the lines table; written to a new folder."""
+    """Upsert one date's settled snapshot rows into the lines table; written to a new folder.
+
+    With ``table``, the catalog table of that name is pointed at the new folder
+    once the write has committed, so readers of the table switch only to a
+    complete version.
+    """
     snapshots = read_table(spark, root, "line_snapshots")
     day = _as_date(snapshot_date) if snapshot_date is not None else newest_date(snapshots)
     ts = run_ts if run_ts is not None else end_of_day(day)
@@ -154,11 +165,19 @@ def merge_lines_upsert(
     ensure_distinct_paths(target_path, out)
     merged = merge_upsert(read_table(spark, root, "transit_lines"), accepted, ts)
     _write_lines(merged, out)
+    if table:
+        publish(spark, table, out)
     return read_lines(spark, out)
 
 
 def load_lines_backfill(
-    spark: SparkSession, root: str, start=None, end=None, run_ts=None, output: str | None = None
+    spark: SparkSession,
+    root: str,
+    start=None,
+    end=None,
+    run_ts=None,
+    output: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Apply the dated snapshots from ``start`` to ``end`` (inclusive) oldest first, as one job.
 
@@ -183,6 +202,8 @@ def load_lines_backfill(
     ensure_distinct_paths(table_path(root, "transit_lines"), out)
     merged = merge_upsert(read_table(spark, root, "transit_lines"), newest, run_ts)
     _write_lines(merged, out)
+    if table:
+        publish(spark, table, out)
     return read_lines(spark, out)
 
 
