@@ -20,7 +20,7 @@ from tripline.functions.geo import haversine_km, with_points
 from tripline.operators.analytics import departure_hour
 from tripline.operators.bookings import unique_bookings
 from tripline.operators.versions import latest_trip_version
-from tripline.session import new_run_folder
+from tripline.session import checkpoint_root, new_run_folder
 
 
 def held_out(trip_id: Column) -> Column:
@@ -62,6 +62,13 @@ def publication_features(trips: DataFrame) -> DataFrame:
 _CATEGORIES = ("c_departure_country", "c_arrival_country", "c_route")
 
 
+def features_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise the feature table once: every stage fit and the scoring read it
+    instead of recomputing versions and parsed points from the raw tables."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fit_and_keep(pipeline: Pipeline, train: DataFrame, name: str) -> PipelineModel:
     """Fit, save the fitted pipeline to a run folder and score with the saved copy.
 
@@ -96,8 +103,10 @@ def predict_trip_deletion(trips: DataFrame) -> DataFrame:
     (raw, log and per kilometre), seats, the booking options, timing and the
     countries and route as one-hot categories.
     """
-    data = publication_features(latest_trip_version(trips)).withColumn(
-        "label", F.col("deleted_at_date").isNotNull().cast("double")
+    data = features_checkpoint(
+        publication_features(latest_trip_version(trips)).withColumn(
+            "label", F.col("deleted_at_date").isNotNull().cast("double")
+        )
     )
     train = data.where(~held_out(F.col("pk_trip_id")))
     model = fit_and_keep(
@@ -118,7 +127,7 @@ def suggest_seat_price(trips: DataFrame) -> DataFrame:
     A least-squares linear model of the price on route distance (and its
     square), seats, booking options, timing, countries and route.
     """
-    data = (
+    data = features_checkpoint(
         publication_features(latest_trip_version(trips))
         .where(F.col("distance_km").isNotNull())
         .withColumn("label", F.col("price_per_seat").cast("double"))
