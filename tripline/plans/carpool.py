@@ -13,7 +13,6 @@ data holds rather than the wall clock.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripline.operators import analytics as A
 from tripline.operators import versions as V
