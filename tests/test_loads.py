@@ -154,3 +154,38 @@ def test_upsert_swaps_the_catalog_table_after_commit(spark, sf001):
     current = spark.table("lines_current").select(*result.columns)
     assert spark_rows(current) == spark_rows(result)
     spark.sql("DROP TABLE lines_current")
+
+
+def test_rewriting_one_date_keeps_the_others(spark, odd):
+    out = f"{new_run_folder(spark, 'test-dated')}/line_snapshots"
+    feed = read_table(spark, odd, "feed_responses")
+    LD.write_snapshot_batches(feed, out)
+    before = spark.read.parquet(out).cache()
+    day = dt.date(2022, 12, 21)
+    LD.write_snapshot_batches(feed.where(F.col("snapshot_date") == F.lit(day)), out)
+    after = spark.read.parquet(out)
+    other = F.col("snapshot_date") != F.lit(day)
+    assert spark_rows(after.where(other)) == spark_rows(before.where(other))
+    same_keys = after.where(~other).select("pk_line_id").distinct().count()
+    assert same_keys == before.where(~other).select("pk_line_id").distinct().count()
+    assert after.where(~other).count() == same_keys
+    counts = {r["snapshot_date"]: r["rows_written"] for r in spark.read.parquet(f"{out}_row_counts").collect()}
+    assert counts[day] == same_keys and len(counts) == before.select("snapshot_date").distinct().count()
+
+
+def test_failed_load_drops_its_staging(spark, odd):
+    from tripline.operators.storage import is_directory
+
+    work = new_run_folder(spark, "test-failed-load")
+    # A target missing required columns makes the merge fail after staging.
+    broken_target = read_table(spark, odd, "transit_lines").drop("source_system")
+    try:
+        LD.run_lines_load(
+            spark, read_table(spark, odd, "feed_responses"), broken_target, "2022-12-27", dt.datetime(2022, 12, 28), work
+        )
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the load should have failed")
+    assert not is_directory(spark, f"{work}/staging/lines_20221227")
+    assert not is_committed(spark, f"{work}/transit_lines")

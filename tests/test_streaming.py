@@ -94,3 +94,25 @@ def test_lines_feed_stream_matches_python(spark, request, dataset):
     df = S.stream_lines_feed(spark, root)
     got = Counter(tuple(_norm(x) for x in r[1:]) for r in df.collect())
     assert got == expected
+
+
+def test_lines_feed_stream_resumes_without_reapplying(spark, odd):
+    work = new_run_folder(spark, "test-lines-restart")
+    source = f"{work}/source"
+    feed = read_table(spark, odd, "feed_responses")
+    early = feed.where(F.col("snapshot_date") <= F.lit("2022-12-23"))
+    late = feed.where(F.col("snapshot_date") > F.lit("2022-12-23"))
+    early.coalesce(1).write.parquet(source)
+    initial = read_table(spark, odd, "transit_lines")
+    S.stream_lines_feed_from(spark, source, initial, work, files_per_batch=1)
+    late.coalesce(1).write.mode("append").parquet(source)
+    resumed = S.stream_lines_feed_from(spark, source, initial, work, files_per_batch=1)
+    whole = S.stream_lines_feed_from(spark, f"{work}/source", initial, new_run_folder(spark, "test-lines-whole"))
+
+    def no_uuid(df):
+        return spark_rows(df.drop("uuid_line"))
+
+    assert no_uuid(resumed) == no_uuid(whole)
+    quarantined = spark.read.parquet(f"{work}/quarantine").count()
+    _, rows = duckdb_rows(odd, "SELECT status, body FROM feed_responses")
+    assert quarantined == sum(n for (status, body), n in rows.items() if not R.accepted(status, body))

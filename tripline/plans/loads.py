@@ -86,27 +86,36 @@ def check_required(batch: DataFrame) -> dict:
 # --- dated batches -------------------------------------------------------------------------
 
 
-def write_line_snapshots(spark: SparkSession, root: str, output: str | None = None, source: str | None = None) -> DataFrame:
-    """Transform each date's responses into its dated batch, one Parquet folder per date.
+def write_snapshot_batches(responses: DataFrame, out: str, source: str | None = None) -> None:
+    """Write the dated batches of ``responses`` under ``out``, one folder per snapshot date.
 
-    Only the dates present in the feed are replaced (dynamic partition
-    overwrite).  Rows written per date are recorded beside the batches.
+    Dates present in ``responses`` are replaced; other dates already under
+    ``out`` are left as they are (dynamic partition overwrite).  Rows written
+    per date are recorded in ``{out}_row_counts`` the same way.
     """
-    out = output or f"{new_run_folder(spark, 'write_line_snapshots')}/line_snapshots"
-    batches = FD.snapshot_batches(read_table(spark, root, "feed_responses"), source)
+    spark = responses.sparkSession
+    batches = FD.snapshot_batches(responses, source)
     write_clustered(
         batches, out, ["pk_line_id"], "snapshot_date", mode="overwrite",
         options={"partitionOverwriteMode": "dynamic"},
     )
-    written = spark.read.parquet(out)
-    dates = batches.select("snapshot_date").distinct()
-    counts = written.join(dates, "snapshot_date", "left_semi").groupBy("snapshot_date").agg(
-        F.count(F.lit(1)).alias("rows_written")
+    dates = responses.select("snapshot_date").distinct()
+    counts = (
+        spark.read.parquet(out)
+        .join(dates, "snapshot_date", "left_semi")
+        .groupBy("snapshot_date")
+        .agg(F.count(F.lit(1)).alias("rows_written"))
     )
     counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(
         f"{out}_row_counts"
     )
-    return written.select("snapshot_date", *LINE_BATCH_COLUMNS)
+
+
+def write_line_snapshots(spark: SparkSession, root: str, output: str | None = None, source: str | None = None) -> DataFrame:
+    """Transform each date's responses into its dated batch, one Parquet folder per date, and read them back."""
+    out = output or f"{new_run_folder(spark, 'write_line_snapshots')}/line_snapshots"
+    write_snapshot_batches(read_table(spark, root, "feed_responses"), out, source)
+    return spark.read.parquet(out).select("snapshot_date", *LINE_BATCH_COLUMNS)
 
 
 def stage_line_snapshot(spark: SparkSession, root: str, snapshot_date=None, run_ts=None, work: str | None = None):
