@@ -26,10 +26,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="tripline-tests")
+    scratch = tempfile.mkdtemp(prefix="tripline-tests-")
+    session = build_session(
+        "local[4]",
+        shuffle_partitions=8,
+        app_name="tripline-tests",
+        extra_conf={"spark.sql.warehouse.dir": f"{scratch}/warehouse", "spark.checkpoint.dir": f"{scratch}/checkpoints"},
+    )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripline-test-ckpt-"))
     yield session
     session.stop()
 

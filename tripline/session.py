@@ -16,16 +16,22 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tripline") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "tripline",
+    extra_conf: dict | None = None,
+) -> SparkSession:
     """A session with the settings every job here assumes: UTC, AQE, no UI.
 
     ``shuffle_partitions`` is the starting point adaptive execution coalesces
     from; on a cluster set it high (a few per core, or enough that the largest
     shuffle is about 128 MB per partition) and let AQE merge small ones.
     Streaming state lives in RocksDB, so per-key state (booking ids already
-    seen, per-line winners) can exceed executor memory.
+    seen, per-line winners) can exceed executor memory.  ``extra_conf`` adds
+    or overrides settings (for example the warehouse or checkpoint folder).
     """
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -45,8 +51,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
     )
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
