@@ -61,15 +61,33 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _fingerprint_metrics() -> list:
+    return [
+        F.count(F.lit(1)).alias("edges"),
+        F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("hash_sum"),
+    ]
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` for every node on ``edges``; component is the smallest id in it."""
+    """``(node, component)`` for every node on ``edges``; component is the smallest id in it.
+
+    A round's edge set is fingerprinted (edge count and the sum of a 64-bit
+    hash of each edge) while it is checkpointed; only when two consecutive
+    fingerprints agree are the sets compared exactly, so most rounds run a
+    single job.
+    """
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    current = _checkpoint(edges.where(F.col("src") != F.col("dst")).distinct())
+    seen = Observation()
+    current = _checkpoint(edges.where(F.col("src") != F.col("dst")).distinct().observe(seen, *_fingerprint_metrics()))
+    fingerprint = seen.get
     for _ in range(max_rounds):
-        nxt = _checkpoint(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt))
+        seen = Observation()
+        nxt = _checkpoint(_small_star(_large_star(current)).observe(seen, *_fingerprint_metrics()))
+        same = seen.get == fingerprint
+        fingerprint = seen.get
+        settled = same and nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).isEmpty()
         current = nxt
-        if changed.isEmpty():
+        if settled:
             break
     else:
         raise RuntimeError("connected components did not converge")
