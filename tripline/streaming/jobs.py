@@ -74,12 +74,12 @@ def stream_country_day_publications(spark: SparkSession, root: str, work: str |
 
 # --- running revenue per trip ----------------------------------------------------------------
 
-REVENUE_SCHEMA = T.StructType(
+STEP_STATE_SCHEMA = T.StructType(
     [
         T.StructField("fk_trip_id", T.LongType()),
+        T.StructField("fk_step_id", T.LongType()),
         T.StructField("bookings", T.LongType()),
         T.StructField("seats", T.LongType()),
-        T.StructField("revenue", T.LongType()),
     ]
 )
 
@@ -89,21 +89,30 @@ def stream_trip_revenue_from(
 ) -> DataFrame:
     """Running bookings, seats and revenue per trip; each booking id counts once across the stream.
 
-    Bookings are deduplicated by id in the state store, priced against the
-    static steps table (each step once), and summed per trip.
+    Bookings are deduplicated by id in the state store and summed per
+    (trip, step).  Prices come from the static steps table only when the state
+    is read: revenue is linear in seats, so one join of the (trip, step) state
+    with the steps gives the same totals as pricing every booking, and no
+    micro-batch has to scan the steps table.
     """
+    bookings = _stream(spark, bookings_path, BOOKINGS.schema, files_per_batch).dropDuplicates(["pk_booking_id"])
+    per_step = bookings.groupBy("fk_trip_id", "fk_step_id").agg(
+        F.count(F.lit(1)).alias("bookings"), F.sum("number_of_seats").alias("seats")
+    )
+    run_available(per_step, f"{work}/sink", f"{work}/checkpoint")
+    state = latest_by_key(spark, f"{work}/sink", STEP_STATE_SCHEMA, ["fk_trip_id", "fk_step_id"])
     prices = steps.dropDuplicates(["pk_step_id"]).select(
         F.col("pk_step_id").alias("fk_step_id"), F.col("price_per_seat").alias("step_price")
     )
-    bookings = _stream(spark, bookings_path, BOOKINGS.schema, files_per_batch).dropDuplicates(["pk_booking_id"])
-    priced = bookings.join(prices, "fk_step_id", "left")
-    totals = priced.groupBy("fk_trip_id").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.coalesce(F.sum("number_of_seats"), F.lit(0)).cast("bigint").alias("seats"),
-        F.coalesce(F.sum(F.col("step_price") * F.col("number_of_seats")), F.lit(0)).cast("bigint").alias("revenue"),
+    return (
+        state.join(prices, "fk_step_id", "left")
+        .groupBy("fk_trip_id")
+        .agg(
+            F.sum("bookings").cast("bigint").alias("bookings"),
+            F.coalesce(F.sum("seats"), F.lit(0)).cast("bigint").alias("seats"),
+            F.coalesce(F.sum(F.col("step_price") * F.col("seats")), F.lit(0)).cast("bigint").alias("revenue"),
+        )
     )
-    run_available(totals, f"{work}/sink", f"{work}/checkpoint")
-    return latest_by_key(spark, f"{work}/sink", REVENUE_SCHEMA, ["fk_trip_id"])
 
 
 # The final state equals this batch answer over the whole table.
