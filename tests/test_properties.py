@@ -75,3 +75,30 @@ def test_last_occurrences_match_plain_reading(spark, pairs_list, escape):
         for k, (pos, _) in R.last_occurrences(R.parse_body(t)).items():
             expected[(f"u{i}", k, pos)] += 1
     assert got == expected
+
+
+coordinate = st.one_of(
+    st.integers(-200, 200),
+    st.floats(-200, 200, allow_nan=False),
+    st.sampled_from(["1", "", True, None]),
+)
+point_doc = st.fixed_dictionaries(
+    {"type": st.sampled_from(["Point", "point", "LineString", 5])},
+    optional={"coordinates": st.lists(coordinate, max_size=3), "extra": st.integers()},
+)
+
+
+@SETTINGS
+@given(docs=st.lists(st.tuples(point_doc, st.booleans()), min_size=1, max_size=12))
+def test_geo_points_match_plain_reading(spark, docs):
+    from tests.test_integrity import python_point
+    from tripline.functions.geo import geo_point
+
+    texts = [json.dumps(d, indent=2 if spaced else None) for d, spaced in docs]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", geo_point(F.col("t")).alias("p")).collect()
+    for t, p in got:
+        expected = python_point(t)
+        if expected is None:
+            assert p is None, t
+        else:
+            assert p is not None and abs(p["lat"] - expected[0]) < 1e-9 and abs(p["lon"] - expected[1]) < 1e-9, t

@@ -131,17 +131,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
         ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
         base = (1.0 - damping) / n
         for _ in range(max_iterations):
-            dangling = ranks.join(sinks, "node", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
+            # Rank held by nodes without out-links, spread evenly: one value, as a scalar subquery.
+            dangling = ranks.join(sinks, "node", "left_semi").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
             received = (
                 links.join(ranks.withColumnRenamed("node", "src"), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("share")).alias("received"))
             )
-            new_rank = F.lit(base) + F.lit(damping) * (F.coalesce("received", F.lit(0.0)) + F.col("d") / F.lit(n))
-            new = (
-                ranks.join(received, "node", "left")
-                .crossJoin(F.broadcast(dangling))
-                .select("node", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("_change"))
+            new_rank = F.lit(base) + F.lit(damping) * (F.coalesce("received", F.lit(0.0)) + dangling / F.lit(n))
+            new = ranks.join(received, "node", "left").select(
+                "node", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("_change")
             )
             change = Observation()
             ranks = _checkpoint(new.observe(change, F.sum("_change").alias("delta"))).select("node", "rank")
