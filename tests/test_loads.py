@@ -150,9 +150,13 @@ def test_lines_table_created_with_comments(spark):
 
 
 def test_upsert_swaps_the_catalog_table_after_commit(spark, sf001):
-    result = LD.merge_lines_upsert(spark, sf001, table="lines_current")
-    current = spark.table("lines_current").select(*result.columns)
-    assert spark_rows(current) == spark_rows(result)
+    first = LD.merge_lines_upsert(spark, sf001, table="lines_current")
+    assert spark_rows(spark.table("lines_current").select(*first.columns)) == spark_rows(first)
+    later = dt.datetime(2023, 1, 5)
+    second = LD.merge_lines_upsert(spark, sf001, run_ts=later, table="lines_current")
+    current = spark.table("lines_current").select(*second.columns)
+    assert spark_rows(current) == spark_rows(second)
+    assert current.where(F.col("load_timestamp") == F.lit(later)).count() > 0
     spark.sql("DROP TABLE lines_current")
 
 

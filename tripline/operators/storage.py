@@ -103,10 +103,16 @@ def publish(spark: SparkSession, table: str, path: str, partitioned: bool = True
 
     The folder must already hold a complete write; readers that resolve the
     table afterwards see the new version, and the previous folder stays intact.
+    An existing entry must be an external table: replacing its catalog entry
+    removes metadata only, never files (a managed table is refused, since
+    dropping it would delete its data).
     """
     if not is_committed(spark, path):
         raise RuntimeError(f"refusing to publish an incomplete write at {path}")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table; refusing to replace it")
+        spark.sql(f"DROP TABLE {table}")
     spark.catalog.createTable(table, path=path, source="parquet")
     if partitioned:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
