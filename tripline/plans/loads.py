@@ -262,9 +262,18 @@ def run_lines_load(
 
 
 def load_lines_snapshot(
-    spark: SparkSession, root: str, snapshot_date=None, run_ts=None, source: str | None = None, work: str | None = None
+    spark: SparkSession,
+    root: str,
+    snapshot_date=None,
+    run_ts=None,
+    source: str | None = None,
+    work: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Load one snapshot date's feed responses into the lines table and return the new table."""
+    """Load one snapshot date's feed responses into the lines table and return the new table.
+
+    With ``table``, that catalog table is pointed at the new version once it has committed.
+    """
     feed = read_table(spark, root, "feed_responses")
     day = _as_date(snapshot_date) if snapshot_date is not None else newest_date(feed)
     ts = run_ts if run_ts is not None else end_of_day(day)
@@ -273,11 +282,19 @@ def load_lines_snapshot(
         spark, feed, read_table(spark, root, "transit_lines"), day, ts, folder, source,
         target_location=table_path(root, "transit_lines"),
     )
+    if table:
+        publish(spark, table, report.table_path)
     return read_lines(spark, report.table_path)
 
 
 def resume_lines_load(
-    spark: SparkSession, root: str, work: str, snapshot_date=None, run_ts=None, source: str | None = None
+    spark: SparkSession,
+    root: str,
+    work: str,
+    snapshot_date=None,
+    run_ts=None,
+    source: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Finish a load of one date that stopped part way, using the run folder it left.
 
@@ -285,7 +302,7 @@ def resume_lines_load(
     staging table is replaced; partial output without a commit marker is
     rewritten; a committed result is returned as it is.
     """
-    return load_lines_snapshot(spark, root, snapshot_date, run_ts, source, work=work)
+    return load_lines_snapshot(spark, root, snapshot_date, run_ts, source, work=work, table=table)
 
 
 # --- SQL statements of the deterministic loads (newest date, run at the end of that day) ----------
