@@ -61,3 +61,28 @@ def test_top_country_ties_and_case(spark):
                        ("Belgium", at, None), ("France", at, None), ("Zambia", at, dt.datetime(2024, 3, 21))])
     top = [tuple(r) for r in A.top_country_rolling_month(df, dt.date(2024, 3, 31), k=3).collect()]
     assert top == [("Belgium", 2), ("France", 2), ("France ", 1)]
+
+
+def test_apply_defaults_fills_nulls_and_adds_absent_columns(spark):
+    from pyspark.sql import functions as F
+
+    from tripline.operators.versions import apply_defaults
+
+    df = spark.createDataFrame([(1, None), (2, 5)], "id int, level bigint")
+    out = apply_defaults(df, {"level": 2, "load_timestamp": F.lit(dt.datetime(2023, 1, 1))})
+    assert [tuple(r) for r in out.orderBy("id").collect()] == [
+        (1, 2, dt.datetime(2023, 1, 1)),
+        (2, 5, dt.datetime(2023, 1, 1)),
+    ]
+
+
+def test_geo_point_axis_order(spark):
+    from pyspark.sql import functions as F
+
+    from tripline.functions.geo import geo_point
+
+    # A made-up point in standard GeoJSON order: longitude first.
+    df = spark.createDataFrame([('{"type":"Point","coordinates":[151.2,-33.9]}',)], "t string")
+    lat_first, lon_first = df.select(geo_point(F.col("t")), geo_point(F.col("t"), lat_first=False)).first()
+    assert lat_first is None
+    assert (lon_first["lat"], lon_first["lon"]) == (-33.9, 151.2)

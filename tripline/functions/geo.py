@@ -19,9 +19,12 @@ EARTH_RADIUS_KM = 6371.0
 _NUMERIC_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
 
 
-def geo_point(text: Column) -> Column:
+def geo_point(text: Column, lat_first: bool = True) -> Column:
     """``struct<lat double, lon double>``, NULL unless ``text`` is a valid point.
 
+    ``lat_first`` follows the model's own sample (latitude, longitude); pass
+    ``False`` for standard GeoJSON order (longitude, latitude).
+
     The text is parsed once; the coordinates array is accepted only when its
     variant schema says every element is a JSON number (a numeric string or a
     boolean makes it ``ARRAY<VARIANT>``), it has exactly two elements, and they
@@ -30,8 +33,8 @@ def geo_point(text: Column) -> Column:
     v = F.try_parse_json(text)
     coordinates_kind = F.schema_of_variant(F.variant_get(v, "$.coordinates", "variant"))
     coords = F.try_variant_get(v, "$.coordinates", "array<double>")
-    lat = F.get(coords, 0)
-    lon = F.get(coords, 1)
+    lat = F.get(coords, 0 if lat_first else 1)
+    lon = F.get(coords, 1 if lat_first else 0)
     valid = (
         (F.try_variant_get(v, "$.type", "string") == F.lit("Point"))
         & coordinates_kind.rlike(_NUMERIC_ARRAY)

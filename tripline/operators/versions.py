@@ -41,19 +41,47 @@ def latest_per_key(
     )
 
 
+def apply_defaults(df: DataFrame, defaults: dict) -> DataFrame:
+    """Fill omitted values: ``defaults`` maps a column to a value or a column expression.
+
+    A column present in ``df`` keeps its values and only its NULLs are filled;
+    a column absent from ``df`` is added with the default.
+    """
+    out = []
+    for c in df.columns:
+        if c in defaults:
+            value = defaults[c]
+            out.append(F.coalesce(F.col(c), value if isinstance(value, Column) else F.lit(value)).alias(c))
+        else:
+            out.append(F.col(c))
+    for c, value in defaults.items():
+        if c not in df.columns:
+            out.append((value if isinstance(value, Column) else F.lit(value)).alias(c))
+    return df.select(*out)
+
+
+def user_defaults() -> dict:
+    """Documented user defaults: unconfirmed flags, preference level 2, last update at creation."""
+    return {
+        **{c: False for c in USER_FLAG_COLUMNS},
+        **{c: F.lit(2).cast("bigint") for c, _, _ in PREFERENCE_DOMAINS},
+        "last_updated_at_date": F.col("created_at_date"),
+    }
+
+
+def trip_defaults() -> dict:
+    """Documented trip default: last update at creation."""
+    return {"last_updated_at_date": F.col("created_at_date")}
+
+
 def apply_user_defaults(users: DataFrame) -> DataFrame:
     """FALSE for missing confirmation flags, 2 for missing preferences, last update = creation."""
-    fills = {c: F.coalesce(F.col(c), F.lit(False)) for c in USER_FLAG_COLUMNS}
-    fills.update({c: F.coalesce(F.col(c), F.lit(2).cast("bigint")) for c, _, _ in PREFERENCE_DOMAINS})
-    fills["last_updated_at_date"] = F.coalesce(F.col("last_updated_at_date"), F.col("created_at_date"))
-    return users.select(*[fills.get(c, F.col(c)).alias(c) for c in users.columns])
+    return apply_defaults(users, user_defaults())
 
 
 def apply_trip_defaults(trips: DataFrame) -> DataFrame:
     """A missing last update time equals the creation time."""
-    return trips.withColumn(
-        "last_updated_at_date", F.coalesce(F.col("last_updated_at_date"), F.col("created_at_date"))
-    )
+    return apply_defaults(trips, trip_defaults())
 
 
 def latest_user_version(users: DataFrame) -> DataFrame:
