@@ -32,3 +32,21 @@ def test_fetch_feed_responses_uses_every_page_url(spark, sf0001):
     urls = {r["url"] for r in df.collect()}
     feed = spark.read.parquet(f"{sf0001}/feed_responses.parquet").select("url").distinct().collect()
     assert urls == {r["url"] for r in feed}
+
+
+def test_archived_bodies_read_whole_and_flatten(spark, tmp_path):
+    from tripline.operators.feed import project_line_fields
+    from tripline.sources.feed import read_body_files
+
+    # Made-up archived pages, one JSON object per file, spread over several lines.
+    pages = {
+        "page0.json": '{\n  "A_1_1": {"DataOwnerCode": "A", "LinePlanningNumber": "1", "LineDirection": 1,\n'
+        '            "LinePublicNumber": "007"}\n}',
+        "page1.json": '{"B_2_2": {"DataOwnerCode": "B", "LinePlanningNumber": "2", "LineDirection": "2"}}',
+    }
+    for name, text in pages.items():
+        (tmp_path / name).write_text(text)
+    responses = read_body_files(spark, str(tmp_path), dt.date(2022, 12, 20))
+    assert responses.count() == 2
+    rows = {r["pk_line_id"]: r for r in project_line_fields(responses, "archive").collect()}
+    assert rows["A_1_1"]["line_public_number"] == "007" and rows["B_2_2"]["line_direction"] == 2

@@ -70,3 +70,19 @@ def land_responses(
     responses.drop("snapshot_date").write.mode("overwrite").parquet(path)
     landed = spark.read.parquet(path)
     return landed.select("url", "status", "body", "fetched_at", F.lit(snapshot_date).alias("snapshot_date"), "error")
+
+
+def read_body_files(spark: SparkSession, path: str, snapshot_date: dt.date) -> DataFrame:
+    """Responses archived as files, one body per file, as rows of the response table.
+
+    Each file is read whole (never split into lines); its path stands for the
+    URL and its modification time for the fetch time.  Archived bodies are
+    successful responses, so the status is 200.
+    """
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("url"),
+        F.lit(200).alias("status"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(snapshot_date).alias("snapshot_date"),
+    )
