@@ -89,3 +89,22 @@ def test_feed_quality_and_row_counts(spark, request, dataset):
     assert spark_rows(LN.feed_quality_by_date(spark, root)) == expected
     expected_counts = Counter({(d, len(keys[d])): 1 for d in q})
     assert spark_rows(LN.lines_load_row_count(spark, root)) == expected_counts
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_rejected_responses_with_reasons(spark, request, dataset):
+    root = request.getfixturevalue(dataset)
+    expected = Counter()
+    for url, status, body, fetched_at, snapshot_date in responses(root):
+        if status != 200:
+            reason = f"status {status}"
+        elif R.parse_body(body) is None:
+            reason = "body is not a JSON object"
+        elif not all(isinstance(v, R.Obj) for _, v in R.parse_body(body)):
+            reason = "entry is not an object"
+        elif not R.accepted(status, body):
+            reason = "entry lacks a required field"
+        else:
+            continue
+        expected[(url, status, body, _norm(fetched_at), snapshot_date, reason)] += 1
+    assert spark_rows(LN.rejected_feed_responses(spark, root)) == expected
