@@ -378,9 +378,9 @@ def departure_hour_profile(trips: DataFrame) -> DataFrame:
     )
 
 
-def _point_columns(df: DataFrame, *keep: str) -> DataFrame:
-    dep = geo_point(F.col("departure_gps_coordinate"))
-    arr = geo_point(F.col("arrival_gps_coordinate"))
+def _point_columns(df: DataFrame, *keep: str, lat_first: bool = True) -> DataFrame:
+    dep = geo_point(F.col("departure_gps_coordinate"), lat_first)
+    arr = geo_point(F.col("arrival_gps_coordinate"), lat_first)
     return df.select(
         *keep,
         dep["lat"].alias("departure_lat"),
@@ -390,21 +390,21 @@ def _point_columns(df: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def trip_points(trips: DataFrame) -> DataFrame:
+def trip_points(trips: DataFrame, lat_first: bool = True) -> DataFrame:
     """One row per trip (newest version) with parsed departure and arrival points."""
-    return _point_columns(latest_trip_version(trips), "pk_trip_id")
+    return _point_columns(latest_trip_version(trips), "pk_trip_id", lat_first=lat_first)
 
 
-def step_points(steps: DataFrame) -> DataFrame:
-    return _point_columns(steps.dropDuplicates(["pk_step_id"]), "pk_step_id", "fk_trip_id")
+def step_points(steps: DataFrame, lat_first: bool = True) -> DataFrame:
+    return _point_columns(steps.dropDuplicates(["pk_step_id"]), "pk_step_id", "fk_trip_id", lat_first=lat_first)
 
 
 def _distance() -> Column:
     return haversine_km(F.col("departure_lat"), F.col("departure_lon"), F.col("arrival_lat"), F.col("arrival_lon"))
 
 
-def trip_distance_km(trips: DataFrame) -> DataFrame:
-    return trip_points(trips).select("pk_trip_id", _distance().alias("distance_km"))
+def trip_distance_km(trips: DataFrame, lat_first: bool = True) -> DataFrame:
+    return trip_points(trips, lat_first).select("pk_trip_id", _distance().alias("distance_km"))
 
 
 def price_per_km_by_country(trips: DataFrame) -> DataFrame:

@@ -516,16 +516,16 @@ h AS (
 SELECT departure_hour, count(*) AS num_trips FROM h GROUP BY departure_hour"""
 
 
-def parse_trip_coordinates(spark: SparkSession, root: str) -> DataFrame:
-    return A.trip_points(_trips(spark, root))
+def parse_trip_coordinates(spark: SparkSession, root: str, lat_first: bool = True) -> DataFrame:
+    return A.trip_points(_trips(spark, root), lat_first)
 
 
-def parse_step_coordinates(spark: SparkSession, root: str) -> DataFrame:
-    return A.step_points(_steps(spark, root))
+def parse_step_coordinates(spark: SparkSession, root: str, lat_first: bool = True) -> DataFrame:
+    return A.step_points(_steps(spark, root), lat_first)
 
 
-def trip_distance_km(spark: SparkSession, root: str) -> DataFrame:
-    return A.trip_distance_km(_trips(spark, root))
+def trip_distance_km(spark: SparkSession, root: str, lat_first: bool = True) -> DataFrame:
+    return A.trip_distance_km(_trips(spark, root), lat_first)
 
 
 def price_per_km_by_country(spark: SparkSession, root: str) -> DataFrame:
