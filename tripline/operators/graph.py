@@ -2,9 +2,14 @@
 
 Both algorithms run as rounds of joins and grouped aggregates over edge and
 node tables, never gathering a community or a neighbourhood in one place.
-Each round's result is checkpointed to the shared checkpoint folder, which
-cuts the lineage (so plans stay small) and lets a round survive a lost
-executor without recomputing earlier rounds.
+Each round's result is written to the shared run folder, which cuts the
+lineage (so plans stay small) and lets a round survive a lost executor
+without recomputing earlier rounds; a round's folder is removed once the next
+one stands.
+
+A node with a large share of the edges would put them all in one task of a
+join on the node.  Such joins therefore also match on a salt taken from the
+neighbour, against one copy of the node's value per salt.
 
 Connected components use the alternating large-star / small-star rounds of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014),
@@ -20,7 +25,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripline.operators.bookings import unique_bookings
-from tripline.session import checkpoint_root
+from tripline.operators.storage import drop_staging
+from tripline.session import new_run_folder
+
+#: Tasks that share the edges of one node.
+SALTS = 8
 
 
 def rider_pairs(trips: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -36,63 +45,73 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
+def _salted(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(SALTS)).cast("int"))
+
+
+def _per_salt(values: DataFrame) -> DataFrame:
+    return values.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_directions(edges)
     least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
     return (
-        both.join(least, "src")
-        .where(F.col("dst") > F.col("src"))
+        _salted(both.where(F.col("dst") > F.col("src")))
+        .join(_per_salt(least), ["src", "salt"])
         .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
         .distinct()
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    both = _both_directions(edges)
-    smaller = both.where(F.col("dst") < F.col("src"))
-    least = smaller.groupBy("src").agg(F.min("dst").alias("m"))
-    to_center = smaller.join(least, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    """``edges`` lead from a node to smaller ones, as the large star leaves them."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("m"))
+    to_center = (
+        _salted(edges).join(_per_salt(least), ["src", "salt"]).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    )
     self_to_center = least.select("src", F.col("m").alias("dst"))
     return to_center.unionByName(self_to_center).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+class _Rounds:
+    """Writes each round's table with its measures, and removes the round before it."""
 
+    def __init__(self, spark, job: str):
+        self.spark, self.folder, self.paths = spark, new_run_folder(spark, job), []
 
-def _fingerprint_metrics() -> list:
-    return [
-        F.count(F.lit(1)).alias("edges"),
-        F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("hash_sum"),
-    ]
+    def next(self, df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+        seen, path = Observation(), f"{self.folder}/round-{len(self.paths)}"
+        df.observe(seen, *metrics).write.parquet(path)
+        if self.paths:
+            drop_staging(self.spark, self.paths[-1])
+        self.paths.append(path)
+        return self.spark.read.schema(df.schema).parquet(path), seen.get
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` for every node on ``edges``; component is the smallest id in it.
 
-    A round's edge set is fingerprinted (edge count and the sum of a 64-bit
-    hash of each edge) while it is checkpointed; only when two consecutive
-    fingerprints agree are the sets compared exactly, so most rounds run a
-    single job.
+    A round's edge set is fingerprinted while it is written (edge count and two
+    sums of 64-bit edge hashes); the rounds end when a fingerprint repeats.
     """
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    seen = Observation()
-    current = _checkpoint(edges.where(F.col("src") != F.col("dst")).distinct().observe(seen, *_fingerprint_metrics()))
-    fingerprint = seen.get
+    metrics = [
+        F.count(F.lit(1)).alias("edges"),
+        F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("forward"),
+        F.sum(F.xxhash64("dst", "src").cast("decimal(38,0)")).alias("backward"),
+    ]
+    rounds = _Rounds(edges.sparkSession, "components")
+    current, before = rounds.next(edges.where(F.col("src") != F.col("dst")).distinct(), *metrics)
     for _ in range(max_rounds):
-        seen = Observation()
-        nxt = _checkpoint(_small_star(_large_star(current)).observe(seen, *_fingerprint_metrics()))
-        same = seen.get == fingerprint
-        fingerprint = seen.get
-        settled = same and nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).isEmpty()
-        current = nxt
-        if settled:
+        current, now = rounds.next(_small_star(_large_star(current)), *metrics)
+        if now == before:
             break
+        before = now
     else:
         raise RuntimeError("connected components did not converge")
-    both = _both_directions(current)
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.col("src")).alias("component"))
+    # Settled edges lead from each node straight to the smallest of its component.
+    labels = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
@@ -101,53 +120,53 @@ def rider_components(trips: DataFrame, bookings: DataFrame) -> DataFrame:
     return connected_components(pairs).select(F.col("node").alias("user_id"), F.col("component").alias("component_id"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 200) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 1000) -> DataFrame:
     """``(node, rank)`` of the weighted directed graph ``(src, dst, weight)``; ranks sum to 1.
 
-    The link table, the largest input, is hash-partitioned by source once and
-    kept (memory, spilling to disk); every iteration joins it with the current
-    ranks by moving only the ranks to the links' partitioning, so the links
-    are never shuffled again.  Ranks are checkpointed each iteration (lineage
-    stays one iteration long and survives a lost executor), and the L1 change
-    is observed during that checkpoint, one job per iteration.
+    The link table, the largest input, is partitioned by source and salt once
+    and kept (memory, spilling to disk); every iteration moves only the current
+    ranks to it.  Ranks are written each iteration, and the L1 change is
+    observed during that write, one job per iteration.  Ranks that still change
+    by ``tolerance`` or more after ``max_iterations`` raise an error.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     links = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
-        .repartition(parts, "src")
+        _salted(edges)
+        .join(_per_salt(out_weight), ["src", "salt"])
+        .select("src", "salt", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
+        .repartition(parts, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        nodes = _checkpoint(
-            edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-        )
-        n = nodes.count()
+        ends = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+        is_sink = F.col("out_weight").isNull().alias("sink")
+        nodes = ends.join(out_weight.withColumnRenamed("src", "node"), "node", "left").select("node", is_sink)
+        nodes, seen = _Rounds(spark, "pagerank-nodes").next(nodes, F.count(F.lit(1)).alias("n"))
+        n = seen["n"]
         if n == 0:
             return spark.createDataFrame([], "node bigint, rank double")
-        sinks = _checkpoint(nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti"))
-        ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
+        rounds = _Rounds(spark, "pagerank")
+        ranks = nodes.withColumn("rank", F.lit(1.0 / n))
         base = (1.0 - damping) / n
         for _ in range(max_iterations):
             # Rank held by nodes without out-links, spread evenly: one value, as a scalar subquery.
-            dangling = ranks.join(sinks, "node", "left_semi").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+            dangling = ranks.where("sink").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
             received = (
-                links.join(ranks.withColumnRenamed("node", "src"), "src")
+                links.join(_per_salt(ranks.select(F.col("node").alias("src"), "rank")), ["src", "salt"])
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("share")).alias("received"))
             )
             new_rank = F.lit(base) + F.lit(damping) * (F.coalesce("received", F.lit(0.0)) + dangling / F.lit(n))
             new = ranks.join(received, "node", "left").select(
-                "node", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("_change")
+                "node", "sink", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("_change")
             )
-            change = Observation()
-            ranks = _checkpoint(new.observe(change, F.sum("_change").alias("delta"))).select("node", "rank")
-            delta = change.get["delta"]
-            if delta is not None and delta < tolerance:
-                break
-        return ranks
+            ranks, seen = rounds.next(new, F.sum("_change").alias("delta"))
+            ranks = ranks.drop("_change")
+            if seen["delta"] < tolerance:
+                return ranks.select("node", "rank")
+        raise RuntimeError(f"ranks still changed by {seen['delta']} after {max_iterations} iterations")
     finally:
         links.unpersist()
 

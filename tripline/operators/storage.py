@@ -19,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.session import new_run_folder
+
+
 def write_clustered(
     df: DataFrame,
     path: str,
@@ -87,6 +90,17 @@ def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new run folder on shared storage, and read back.
+
+    An expensive step is then computed a single time, its lineage ends there,
+    and its rows outlive the executor that made them.
+    """
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def drop_staging(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this run wrote."""
     fs, p = _fs_path(spark, path)
