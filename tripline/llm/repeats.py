@@ -121,7 +121,8 @@ def _deal_stretches(texts: DataFrame, length: int, groups: int) -> DataFrame:
             }
             parts, first = _earliest(parts)
             group = np.where(first, (parts["anchor"] >> np.uint64(20)).astype(np.int64) % groups, -1 - parts["doc"] % groups)
-            order = np.argsort(group, kind="stable")
+            # In the order of the texts, ids and positions compress to little.
+            order = np.lexsort((parts["start"], parts["doc"], group))
             group = group[order]
             cuts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))[: len(group)]
             spans = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(group)]))
