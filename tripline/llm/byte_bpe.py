@@ -145,7 +145,8 @@ class ByteBpe:
         joined = "".join(texts)
         ends = np.cumsum([len(t) for t in texts])
         points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        starts = piece_starts(points, np.unique(np.concatenate(([0], ends[:-1])))[: len(points)] if len(points) else ends[:0])
+        first = np.unique(np.concatenate(([0], ends[:-1])).astype(np.int64)[: len(texts)])
+        starts = piece_starts(points, first[first < len(points)])  # empty texts at the end start nothing
         bounds = [*starts.tolist(), len(joined)]
         ids, lengths = self.piece_ids([joined[a:b] for a, b in zip(bounds, bounds[1:])])
         upto = np.concatenate(([0], np.cumsum(lengths)))
