@@ -20,9 +20,23 @@ _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_KINDS = _INTEGER_KINDS + ("DECIMAL", "DOUBLE", "FLOAT")
 
 
+#: Stands after the body in an array; found in second place only if the body is one whole JSON value.
+_AFTER_BODY = "end of the response body"
+
+
 def parse_payload(body: Column) -> Column:
-    """The body as a map of entries; NULL unless it is a JSON object."""
-    return F.from_json(body, PAYLOAD_SCHEMA)
+    """The body as a map of entries; NULL unless it is exactly one JSON object.
+
+    A JSON reader stops after the first value and would let other text follow.
+    Read as the first element of an array, the body must end where its object ends.
+    """
+    framed = F.from_json(
+        F.concat(F.lit("["), body, F.lit(f',{{"{_AFTER_BODY}":0}}]')),
+        f"array<{PAYLOAD_SCHEMA}>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    whole = (F.size(framed) == 2) & F.array_contains(F.map_keys(F.get(framed, 1)), F.lit(_AFTER_BODY))
+    return F.when(whole, F.get(framed, 0))
 
 
 def payload_entries(body: Column) -> Column:
@@ -69,7 +83,7 @@ def integer_field(entry: Column, name: str) -> Column:
     as_text = F.variant_get(entry, f"$.{name}", "string")
     return F.when(
         _kind_startswith(kind, _INTEGER_KINDS), F.try_variant_get(entry, f"$.{name}", "bigint")
-    ).when((kind == "STRING") & as_text.rlike("^[0-9]+$"), as_text.try_cast("bigint"))
+    ).when((kind == "STRING") & as_text.rlike(r"\A[0-9]+\z"), as_text.try_cast("bigint"))
 
 
 def clean_transport_type(raw: Column) -> Column:

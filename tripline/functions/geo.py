@@ -18,6 +18,8 @@ EARTH_RADIUS_KM = 6371.0
 # Schema of a coordinates array whose elements are all JSON numbers.
 _NUMERIC_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))>$"
 
+_AFTER_POINT = "end of the point"
+
 
 def geo_point(text: Column, lat_first: bool = True) -> Column:
     """``struct<lat double, lon double>``, NULL unless ``text`` is a valid point.
@@ -30,13 +32,16 @@ def geo_point(text: Column, lat_first: bool = True) -> Column:
     boolean makes it ``ARRAY<VARIANT>``), it has exactly two elements, and they
     are a latitude and a longitude in range.
     """
-    v = F.try_parse_json(text)
+    # As the first element of an array, the text must end where its object ends.
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_AFTER_POINT}"]')))
+    v = F.variant_get(framed, "$[0]", "variant")
     coordinates_kind = F.schema_of_variant(F.variant_get(v, "$.coordinates", "variant"))
     coords = F.try_variant_get(v, "$.coordinates", "array<double>")
     lat = F.get(coords, 0 if lat_first else 1)
     lon = F.get(coords, 1 if lat_first else 0)
     valid = (
-        (F.try_variant_get(v, "$.type", "string") == F.lit("Point"))
+        (F.try_variant_get(framed, "$[1]", "string") == F.lit(_AFTER_POINT))
+        & (F.try_variant_get(v, "$.type", "string") == F.lit("Point"))
         & coordinates_kind.rlike(_NUMERIC_ARRAY)
         & (F.size(coords) == 2)
         & lat.between(-90.0, 90.0)

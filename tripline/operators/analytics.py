@@ -357,7 +357,7 @@ def cross_border_share(trips: DataFrame) -> DataFrame:
 
 def departure_hour(time_text: Column) -> Column:
     """Hour of an ``H:mm``/``HH:mm`` time with optional ``:ss``; NULL unless every part is in range."""
-    pattern = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+    pattern = r"\A([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
     hour = F.regexp_extract(time_text, pattern, 1)
     minute = F.regexp_extract(time_text, pattern, 2)
     second = F.regexp_extract(time_text, pattern, 4)

@@ -51,7 +51,11 @@ def with_entries(responses: DataFrame) -> DataFrame:
 
     Also adds the per-body facts later steps need: whether every entry is an
     object carrying the required fields (``accepted``), and why not (``reject_reason``).
+
+    An entry may repeat a field, as JSON allows; the session setting for that is
+    turned on here, since it is read when the query runs.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     entries = F.when(passed_gate(F.col("status")), payload_entries(F.col("body")))
     # Produced through a one-element inline, so every later use reads the parsed
     # entries instead of Catalyst inlining the JSON parse into each of them.
@@ -59,7 +63,7 @@ def with_entries(responses: DataFrame) -> DataFrame:
     all_objects = F.forall("entries", lambda e: json_kind(e["value"]) == "object")
     all_required = F.forall("entries", lambda e: entry_has_required(e["value"]))
     reason = (
-        F.when(~passed_gate(F.col("status")), F.concat(F.lit("status "), F.col("status").cast("string")))
+        F.when(~passed_gate(F.col("status")), F.concat(F.lit("status "), F.coalesce(F.col("status").cast("string"), F.lit("missing"))))
         .when(F.col("entries").isNull(), F.lit("body is not a JSON object"))
         .when(~all_objects, F.lit("entry is not an object"))
         .when(~all_required, F.lit("entry lacks a required field"))

@@ -23,18 +23,23 @@ from tripline.specs import BOOKINGS, STEPS, TRIPS, USERS
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values held by two or more rows, with row and distinct-row counts.
 
-    Rows are first counted per distinct row, then per key, so exact repeats of a
-    very frequent key are reduced map-side before any shuffle on the key.
+    Keys are counted first, which reads the key column alone; whole rows are
+    compared only for the keys that occur twice or more.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        per_row.groupBy(F.col(key).alias("key_value"))
-        .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-        .where(F.col("n_rows") >= 2)
-        .select(F.lit(table_name).alias("table_name"), "key_value", "n_rows", "n_versions")
+    repeated = repeated_keys(df, key)
+    own = F.col(key).eqNullSafe(F.col("_key"))
+    rows = df.join(repeated.select(F.col("key_value").alias("_key")), own, "left_semi").distinct()
+    versions = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("n_versions"))
+    return repeated.join(versions, F.col("key_value").eqNullSafe(F.col("_key"))).select(
+        F.lit(table_name).alias("table_name"), "key_value", "n_rows", "n_versions"
     )
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """``key_value, n_rows`` of keys held by two or more rows."""
+    return df.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows >= 2")
+
+
 def duplicate_primary_keys(users: DataFrame, trips: DataFrame, steps: DataFrame, bookings: DataFrame) -> DataFrame:
     parts = [
         duplicate_keys(users, "pk_user_id", "users"),
@@ -265,12 +270,11 @@ def integrity_report(users: DataFrame, trips: DataFrame, steps: DataFrame, booki
         .alias("r")
     ).select("r.rule", "r.violations")
 
-    dups = duplicate_primary_keys(users, trips, steps, bookings)
-    dup_counts = dups.groupBy(F.concat(F.lit("duplicate_"), F.col("table_name")).alias("rule")).agg(
-        F.count(F.lit(1)).alias("violations")
-    )
     parts = [
-        dup_counts,
+        count("duplicate_users", repeated_keys(users, "pk_user_id")),
+        count("duplicate_trips", repeated_keys(trips, "pk_trip_id")),
+        count("duplicate_steps", repeated_keys(steps, "pk_step_id")),
+        count("duplicate_bookings", repeated_keys(bookings, "pk_booking_id")),
         stacked,
         count("orphan_trips", orphan_trips(trips, users)),
         count("orphan_steps", orphan_steps(steps, trips)),

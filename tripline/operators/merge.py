@@ -18,13 +18,15 @@ from tripline.specs import LINE_BATCH_COLUMNS, TRANSIT_LINES
 
 
 def timestamp_column(value) -> Column:
-    """A timestamp column from a ``datetime``, ISO text, or a column."""
+    """A timestamp column from a ``datetime``, ISO text, or a column; without a zone the time is UTC."""
     if isinstance(value, Column):
         return value.cast("timestamp")
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
     return F.lit(value).cast("timestamp")
 
 

@@ -152,20 +152,30 @@ def monthly_bookings_by_country(trips: DataFrame, bookings: DataFrame) -> DataFr
     )
 
 
-def booking_demand_forecast(trips: DataFrame, bookings: DataFrame, history_months: int = 12) -> DataFrame:
+def booking_demand_forecast(trips: DataFrame, bookings: DataFrame) -> DataFrame:
     """Next month's bookings per departure country from a linear trend over complete months.
 
     The current month is the month of the newest publication; the forecast is
     for the month after it.  Departure months from the current one on are still
-    filling up, so the trend is fitted on the ``history_months`` complete months
-    before it (least squares per country, with ``regr_slope`` and
-    ``regr_intercept``), then evaluated two months past the last complete one,
-    never below zero.  A country seen in a single month gets that month's count.
+    filling up, so the trend is fitted on all complete months from a country's
+    first bookings on, a month without any counting as zero (least squares per
+    country, with ``regr_slope`` and ``regr_intercept``), then evaluated two
+    months past the last complete one, never below zero.  A country observed
+    for a single month gets that month's count.
     """
     current = trips.select(F.trunc(F.max("created_at_date").cast("date"), "MM")).scalar()
     last_complete = F.add_months(current, -1)
-    monthly = monthly_bookings_by_country(trips, bookings).where(
-        (F.col("month") <= last_complete) & (F.col("month") > F.add_months(last_complete, -history_months))
+    seen = monthly_bookings_by_country(trips, bookings).where(F.col("month") <= last_complete)
+    since_first = F.explode(F.expr("sequence(first_month, last_month, interval 1 month)")).alias("month")
+    months = (
+        seen.groupBy("departure_country")
+        .agg(F.min("month").alias("first_month"))
+        .withColumn("last_month", last_complete)
+        .select(F.col("departure_country").alias("_country"), since_first)
+    )
+    same = F.col("_country").eqNullSafe(F.col("departure_country")) & (months["month"] == seen["month"])
+    monthly = months.join(seen, same, "left").select(
+        F.col("_country").alias("departure_country"), months["month"], F.coalesce("bookings", F.lit(0)).alias("bookings")
     )
     index = F.months_between(F.col("month"), last_complete).cast("double")
     fitted = monthly.groupBy("departure_country").agg(

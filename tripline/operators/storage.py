@@ -32,6 +32,7 @@ def write_clustered(
     options: dict | None = None,
     observe: tuple | None = None,
     drop: Sequence[str] = (),
+    spread_by: Sequence[str] = (),
 ) -> None:
     """Write ``df`` to ``path``, partitioned by ``partition_col`` and sorted by the cluster keys.
 
@@ -40,12 +41,13 @@ def write_clustered(
     ``(Observation, metric columns)`` pair measured on the rows as they are
     written; it sits after the range shuffle, so the sampling pass that picks
     range bounds does not feed it.  ``drop`` names helper columns removed
-    before writing.
+    before writing.  ``spread_by`` (usually the primary key) comes last in the
+    ranges, so that rows with the same cluster keys still spread over tasks.
     """
     if partition_col is not None and partition_value is not None:
         df = df.withColumn(partition_col, partition_value)
     keys = ([partition_col] if partition_col else []) + list(cluster_by)
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered = df.repartitionByRange(*keys, *spread_by).sortWithinPartitions(*keys)
     if observe is not None:
         observation, metrics = observe
         ordered = ordered.observe(observation, *metrics)

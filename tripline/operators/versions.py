@@ -24,12 +24,22 @@ def latest_per_key(
     keys: Sequence[str],
     order: Sequence[Column],
     drop_null_keys: bool = False,
+    prunable: bool = False,
 ) -> DataFrame:
-    """One row per key: the greatest by ``order`` (NULL sorts lowest), then by the row."""
+    """One row per key: the greatest by ``order`` (NULL sorts lowest), then by the row.
+
+    With ``prunable``, each column is picked by an aggregate of its own and a
+    tie keeps either row.  Columns that a query doesn't use are then neither
+    read nor shuffled, which suits reports on a few columns of a wide table.
+    """
     if drop_null_keys:
         for k in keys:
             df = df.where(F.col(k).isNotNull())
     columns = df.columns
+    if prunable:
+        ranking = F.struct(*[o.alias(f"_order_{i}") for i, o in enumerate(order)])
+        picked = [F.max_by(F.col(c), ranking).alias(c) for c in columns if c not in keys]
+        return df.groupBy(*keys).agg(*picked).select(*columns)
     ranked = F.struct(
         *[o.alias(f"_order_{i}") for i, o in enumerate(order)],
         F.struct(*[F.col(c) for c in columns]).alias("_row"),
@@ -86,13 +96,13 @@ def apply_trip_defaults(trips: DataFrame) -> DataFrame:
 
 def latest_user_version(users: DataFrame) -> DataFrame:
     """Newest version of every user, after defaults; deleted users are kept."""
-    return latest_per_key(apply_user_defaults(users), ["pk_user_id"], [F.col("last_updated_at_date")])
+    return latest_per_key(apply_user_defaults(users), ["pk_user_id"], [F.col("last_updated_at_date")], prunable=True)
 
 
 def latest_trip_version(trips: DataFrame) -> DataFrame:
     """Newest version of every trip as stored: latest update (else creation), then highest price."""
     effective = F.coalesce(F.col("last_updated_at_date"), F.col("created_at_date"))
-    return latest_per_key(trips, ["pk_trip_id"], [effective, F.col("price_per_seat")])
+    return latest_per_key(trips, ["pk_trip_id"], [effective, F.col("price_per_seat")], prunable=True)
 
 
 def live(df: DataFrame) -> DataFrame:
@@ -108,7 +118,3 @@ def live_users(users: DataFrame) -> DataFrame:
     """Current users: newest version per user, dropped when that version is deleted."""
     return live(latest_user_version(users))
 
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows once."""
-    return df.distinct()

@@ -37,7 +37,7 @@ from tripline.operators.storage import (
 )
 from tripline.session import new_run_folder
 from tripline.sources.tables import read_table, table_path
-from tripline.specs import LINE_BATCH_COLUMNS, TRANSIT_LINES
+from tripline.specs import LINE_BATCH_COLUMNS, LINE_SNAPSHOTS, TRANSIT_LINES
 
 
 @dataclass
@@ -70,7 +70,7 @@ def _write_lines(df: DataFrame, path: str, mode: str = "errorifexists", observe=
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*TRANSIT_LINES.columns)
+    return spark.read.schema(TRANSIT_LINES.schema).parquet(path).select(*TRANSIT_LINES.columns)
 
 
 def check_required(batch: DataFrame) -> dict:
@@ -89,33 +89,42 @@ def check_required(batch: DataFrame) -> dict:
 def write_snapshot_batches(responses: DataFrame, out: str, source: str | None = None) -> None:
     """Write the dated batches of ``responses`` under ``out``, one folder per snapshot date.
 
-    Dates present in ``responses`` are replaced; other dates already under
-    ``out`` are left as they are (dynamic partition overwrite).  Rows written
-    per date are recorded in ``{out}_row_counts`` the same way.
+    Dates present in ``responses`` are replaced, by nothing where every response
+    was refused; other dates already under ``out`` are left as they are (dynamic
+    partition overwrite).  Rows written per date are recorded in
+    ``{out}_row_counts`` the same way.
     """
     spark = responses.sparkSession
     batches = FD.snapshot_batches(responses, source)
+    seen = Observation("snapshot_batches")
     write_clustered(
         batches, out, ["pk_line_id"], "snapshot_date", mode="overwrite",
         options={"partitionOverwriteMode": "dynamic"},
+        observe=(seen, [F.collect_set("snapshot_date").alias("dates")]),
     )
-    dates = responses.select("snapshot_date").distinct()
-    counts = (
-        spark.read.parquet(out)
-        .join(dates, "snapshot_date", "left_semi")
-        .groupBy("snapshot_date")
-        .agg(F.count(F.lit(1)).alias("rows_written"))
-    )
+    dates = responses.where("snapshot_date is not null").select("snapshot_date").distinct()
+    written = set(seen.get["dates"] or [])
+    for (day,) in dates.collect():  # one row per snapshot date
+        if day not in written:
+            empty = spark.createDataFrame([], LINE_SNAPSHOTS.schema).drop("snapshot_date")
+            empty.write.mode("overwrite").parquet(f"{out}/snapshot_date={day.isoformat()}")
+    rows = read_snapshot_batches(spark, out).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows_written"))
+    counts = dates.join(rows, "snapshot_date", "left").select("snapshot_date", F.coalesce("rows_written", F.lit(0)).alias("rows_written"))
     counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(
         f"{out}_row_counts"
     )
 
 
+def read_snapshot_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Dated batches under their declared schema, which also holds when every batch is empty."""
+    return spark.read.schema(LINE_SNAPSHOTS.schema).parquet(path).select("snapshot_date", *LINE_BATCH_COLUMNS)
+
+
 def write_line_snapshots(spark: SparkSession, root: str, output: str | None = None, source: str | None = None) -> DataFrame:
     """Transform each date's responses into its dated batch, one Parquet folder per date, and read them back."""
     out = output or f"{new_run_folder(spark, 'write_line_snapshots')}/line_snapshots"
     write_snapshot_batches(read_table(spark, root, "feed_responses"), out, source)
-    return spark.read.parquet(out).select("snapshot_date", *LINE_BATCH_COLUMNS)
+    return read_snapshot_batches(spark, out)
 
 
 def stage_line_snapshot(spark: SparkSession, root: str, snapshot_date=None, run_ts=None, work: str | None = None):

@@ -38,7 +38,7 @@ def write_users_table(spark: SparkSession, root: str, output: str | None = None)
     path = _output(spark, root, "users", output)
     users = latest_user_version(read_table(spark, root, "users"))
     require_non_null(users, USERS.required, "users")
-    write_clustered(users, path, USER_FLAG_COLUMNS, "created_day", day_of("created_at_date"))
+    write_clustered(users, path, USER_FLAG_COLUMNS, "created_day", day_of("created_at_date"), spread_by=["pk_user_id"])
     return spark.read.schema(USERS.schema).parquet(path).select(*USERS.columns)
 
 
@@ -46,19 +46,19 @@ def write_trips_table(spark: SparkSession, root: str, output: str | None = None)
     path = _output(spark, root, "trips", output)
     trips = apply_trip_defaults(read_table(spark, root, "trips"))
     newest = latest_per_key(trips, ["pk_trip_id"], [F.col("last_updated_at_date"), F.col("price_per_seat")])
-    write_clustered(newest, path, ["departure_country"], "departure_date")
+    write_clustered(newest, path, ["departure_country"], "departure_date", spread_by=["pk_trip_id"])
     return spark.read.schema(TRIPS.schema).parquet(path).select(*TRIPS.columns)
 
 
 def write_steps_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     path = _output(spark, root, "steps", output)
-    write_clustered(unique_steps(read_table(spark, root, "steps")), path, ["fk_trip_id"])
+    write_clustered(unique_steps(read_table(spark, root, "steps")), path, ["fk_trip_id"], spread_by=["pk_step_id"])
     return spark.read.schema(STEPS.schema).parquet(path)
 
 
 def write_bookings_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     path = _output(spark, root, "bookings", output)
-    write_clustered(unique_bookings(read_table(spark, root, "bookings")), path, ["fk_trip_id"])
+    write_clustered(unique_bookings(read_table(spark, root, "bookings")), path, ["fk_trip_id"], spread_by=["pk_booking_id"])
     return spark.read.schema(BOOKINGS.schema).parquet(path)
 
 

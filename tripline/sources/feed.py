@@ -27,12 +27,12 @@ LANDED_SCHEMA = "url string, status int, body string, fetched_at timestamp, erro
 
 
 def http_get(url: str, timeout: float = 10.0) -> tuple[int, str]:
-    """GET ``url``; an HTTP error status is a response like any other."""
+    """GET ``url``; an HTTP error status is a response like any other, a body that is not UTF-8 a failed fetch."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
-            return response.status, response.read().decode("utf-8", errors="replace")
+            return response.status, response.read().decode("utf-8")
     except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
+        return err.code, err.read().decode("utf-8")
 
 
 def _fetch_partition(fetch: Fetch) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -54,18 +54,24 @@ def _fetch_partition(fetch: Fetch) -> Callable[[Iterator[pd.DataFrame]], Iterato
     return run
 
 
-def fetch_responses(endpoints: DataFrame, fetch: Fetch = http_get, tasks: int | None = None) -> DataFrame:
-    """One response row per endpoint URL, fetched on executors (lazy; land it before reuse)."""
+def fetch_responses(
+    endpoints: DataFrame, fetch: Fetch = http_get, tasks: int | None = None, base_url: str = ""
+) -> DataFrame:
+    """One response row per endpoint, fetched on executors (lazy; land it before reuse).
+
+    ``url`` of ``endpoints`` is put after ``base_url``, so either whole URLs or endpoints of one feed will do.
+    """
     spark = endpoints.sparkSession
     n = tasks or spark.sparkContext.defaultParallelism
-    return endpoints.select("url").repartition(n).mapInPandas(_fetch_partition(fetch), LANDED_SCHEMA)
+    urls = endpoints.select(F.concat(F.lit(base_url), F.col("url")).alias("url"))
+    return urls.repartition(n).mapInPandas(_fetch_partition(fetch), LANDED_SCHEMA)
 
 
 def land_responses(
-    spark: SparkSession, endpoints: DataFrame, folder: str, snapshot_date: dt.date, fetch: Fetch = http_get
+    spark: SparkSession, endpoints: DataFrame, folder: str, snapshot_date: dt.date, fetch: Fetch = http_get, base_url: str = ""
 ) -> DataFrame:
     """Fetch every endpoint once and land the responses under ``folder`` for ``snapshot_date``."""
-    responses = fetch_responses(endpoints, fetch).withColumn("snapshot_date", F.lit(snapshot_date))
+    responses = fetch_responses(endpoints, fetch, base_url=base_url).withColumn("snapshot_date", F.lit(snapshot_date))
     path = f"{folder}/snapshot_date={snapshot_date.isoformat()}"
     responses.drop("snapshot_date").write.mode("overwrite").parquet(path)
     landed = spark.read.parquet(path)

@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.operators.storage import is_directory
+
 
 def batch_writer(sink: str, prepare: Callable[[DataFrame, int], DataFrame] | None = None):
     """A ``foreachBatch`` function writing each batch to its own folder, idempotently."""
@@ -41,10 +43,9 @@ def run_available(stream: DataFrame, sink: str, checkpoint: str, output_mode: st
 
 def latest_by_key(spark: SparkSession, sink: str, schema, keys: Sequence[str]) -> DataFrame:
     """Per key, the row written by the newest batch (empty when nothing was written yet)."""
-    try:
-        written = spark.read.parquet(sink)
-    except Exception:
+    if not is_directory(spark, sink):
         return spark.createDataFrame([], schema)
+    written = spark.read.parquet(sink)
     values = [c for c in schema.fieldNames() if c not in keys]
     best = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_b")
     return written.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in values]).select(
