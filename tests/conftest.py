@@ -17,7 +17,7 @@ time.tzset()
 
 from tripline.session import build_session
 
-TABLES = ("feed_responses", "line_snapshots", "transit_lines", "users", "trips", "steps", "bookings")
+TABLES = ("feed_responses", "line_snapshots", "transit_lines", "users", "trips", "steps", "bookings", "step_positions")
 
 
 def data_root() -> str:

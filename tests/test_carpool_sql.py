@@ -38,6 +38,8 @@ CASES = [
     (C.top_drivers_by_revenue, C.TOP_DRIVERS_BY_REVENUE_SQL),
     (C.passenger_activity, C.PASSENGER_ACTIVITY_SQL),
     (C.monthly_active_users, C.MONTHLY_ACTIVE_USERS_SQL),
+    (C.driver_retention_cohorts, C.DRIVER_RETENTION_COHORTS_SQL),
+    (C.booking_step_reuse, C.BOOKING_STEP_REUSE_SQL),
     (C.top_routes, C.TOP_ROUTES_SQL),
     (C.cross_border_share, C.CROSS_BORDER_SHARE_SQL),
     (C.departure_hour_profile, C.DEPARTURE_HOUR_PROFILE_SQL),

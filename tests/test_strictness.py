@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import math
 import os
 import time
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import spark_rows
 from tripline.functions.geo import geo_point
 from tripline.operators import feed as FD
 from tripline.operators.graph import connected_components, pagerank
@@ -138,11 +140,9 @@ def test_forecast_follows_a_hand_computed_trend(spark, sf0001):
     assert row["forecast_bookings"] == pytest.approx(26 / 3) and row["mean_bookings"] == pytest.approx(8 / 3)
 
 
-def test_prices_per_km_and_coordinates_by_hand(spark, sf0001):
+def test_trip_coordinates_equal_the_json(spark, sf0001):
     trips = {r["pk_trip_id"]: r for r in carpool.parse_trip_coordinates(spark, sf0001).collect()}
     raw = spark.read.parquet(f"{sf0001}/trips.parquet").where("departure_gps_coordinate like '{%Point%[%,%]%'").collect()
-    import json
-
     versions = {}
     for r in raw:
         versions.setdefault(r["pk_trip_id"], set()).add(tuple(json.loads(r["departure_gps_coordinate"])["coordinates"]))
@@ -151,4 +151,32 @@ def test_prices_per_km_and_coordinates_by_hand(spark, sf0001):
     lat, lon = (next(c for c in columns if c.startswith("dep") and part in c) for part in ("lat", "lon"))
     checked = [(trips[k][lat], trips[k][lon]) == v for k, v in single.items() if trips[k][lat] is not None]
     assert len(checked) > 50 and all(checked)
-    assert spark_rows(carpool.price_per_km_by_country(spark, sf0001))
+
+
+def test_price_per_km_from_parsed_points(spark, sf0001):
+    live = {r["pk_trip_id"]: r for r in carpool.latest_trip_version(spark, sf0001).where("deleted_at_date is null").collect()}
+    prices = defaultdict(list)
+    for r in carpool.parse_trip_coordinates(spark, sf0001).collect():
+        a, b, c, d = (r[name] for name in ("departure_lat", "departure_lon", "arrival_lat", "arrival_lon"))
+        if r["pk_trip_id"] not in live or None in (a, b, c, d):
+            continue
+        a, b, c, d = map(math.radians, (a, b, c, d))
+        angle = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+        if km := 2 * 6371 * math.asin(math.sqrt(angle)):
+            trip = live[r["pk_trip_id"]]
+            prices[trip["departure_country"]].append(trip["price_per_seat"] / km)
+    got = {r["departure_country"]: (r["trips"], r["avg_price_per_km"]) for r in carpool.price_per_km_by_country(spark, sf0001).collect()}
+    assert got == {country: (len(p), pytest.approx(sum(p) / len(p))) for country, p in prices.items()}
+
+
+def test_step_coordinates_equal_the_json(spark, sf0001):
+    raw = {r["pk_step_id"]: r for r in spark.read.parquet(f"{sf0001}/steps.parquet").collect()}
+    rows = carpool.parse_step_coordinates(spark, sf0001).collect()
+    assert len(rows) == len(raw)
+    for r in rows:
+        for end in ("departure", "arrival"):
+            try:
+                point = json.loads(raw[r["pk_step_id"]][f"{end}_gps_coordinate"])["coordinates"] or [None, None]
+            except (TypeError, ValueError):
+                point = [None, None]
+            assert [r[f"{end}_lat"], r[f"{end}_lon"]] == point

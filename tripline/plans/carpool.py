@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.operators import analytics as A
+from tripline.operators import retention as R
 from tripline.operators import versions as V
 from tripline.sources.tables import read_table
 
@@ -471,6 +472,46 @@ SELECT d.month, d.active_drivers, CAST(coalesce(r.active_passengers, 0) AS BIGIN
 FROM d LEFT JOIN r ON r.month = d.month"""
 
 
+# --- returning drivers and resold seats --------------------------------------------------
+
+
+def driver_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return R.driver_retention_cohorts(_trips(spark, root))
+
+
+DRIVER_RETENTION_COHORTS_SQL = f"""
+WITH {LATEST_TRIPS_SQL},
+active AS (SELECT DISTINCT fk_driver_id, date_trunc('month', created_at_date)::date AS m FROM latest_trips),
+firsts AS (SELECT fk_driver_id, min(m) AS cohort_month FROM active GROUP BY 1),
+cohorts AS (SELECT cohort_month, count(*) AS drivers FROM firsts GROUP BY 1),
+every AS (SELECT *, unnest(range(date_diff('month', cohort_month, (SELECT max(m) FROM active)) + 1)) AS months_since FROM cohorts)
+SELECT e.cohort_month, e.months_since, e.drivers, count(a.fk_driver_id) AS active_drivers,
+  count(a.fk_driver_id) / e.drivers AS retention
+FROM every e LEFT JOIN (active a JOIN firsts f ON f.fk_driver_id = a.fk_driver_id)
+  ON f.cohort_month = e.cohort_month AND date_diff('month', f.cohort_month, a.m) = e.months_since
+GROUP BY e.cohort_month, e.months_since, e.drivers"""
+
+
+def booking_step_reuse(spark: SparkSession, root: str) -> DataFrame:
+    tables = (read_table(spark, root, name) for name in ("trips", "steps", "step_positions", "bookings"))
+    return R.booking_step_reuse(*tables)
+
+
+BOOKING_STEP_REUSE_SQL = f"""
+WITH {LATEST_TRIPS_SQL},
+booked AS (SELECT fk_step_id, fk_trip_id, sum(number_of_seats) AS n FROM (SELECT DISTINCT * FROM bookings) GROUP BY ALL),
+places AS (SELECT fk_step_id, min(position) AS position FROM step_positions GROUP BY 1),
+along AS (
+  SELECT s.fk_trip_id, s.pk_step_id, row_number() OVER w AS step_number, t.number_of_seats, coalesce(b.n, 0) AS seats_booked,
+    coalesce(sum(coalesce(b.n, 0)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS seats_sold_before
+  FROM (SELECT DISTINCT pk_step_id, fk_trip_id FROM steps) s JOIN latest_trips t ON t.pk_trip_id = s.fk_trip_id
+  LEFT JOIN places p ON p.fk_step_id = s.pk_step_id
+  LEFT JOIN booked b ON b.fk_step_id = s.pk_step_id AND b.fk_trip_id = s.fk_trip_id
+  WINDOW w AS (PARTITION BY s.fk_trip_id ORDER BY p.position NULLS LAST, s.pk_step_id))
+SELECT *, greatest(least(seats_booked, number_of_seats) - greatest(number_of_seats - seats_sold_before, 0), 0) AS seats_resold
+FROM along"""
+
+
 # --- routes and places -------------------------------------------------------------------
 
 

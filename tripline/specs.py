@@ -222,6 +222,13 @@ BOOKINGS = TableSpec(
     cluster_by=("fk_trip_id",),
 )
 
+STEP_POSITIONS = TableSpec(
+    name="step_positions",
+    schema=_schema("fk_step_id bigint, position bigint"),
+    key=("fk_step_id",),
+    required=("fk_step_id",),
+)
+
 SPECS = {
     spec.name: spec
     for spec in (
@@ -232,6 +239,7 @@ SPECS = {
         TRIPS,
         STEPS,
         BOOKINGS,
+        STEP_POSITIONS,
     )
 }
 
