@@ -1,6 +1,6 @@
 """Web captures in WARC archives, and their index in global order.
 
-Archives are text files in the WARC format, written and read through Spark's
+Archives are compressed text files in the WARC format, written and read through Spark's
 own sources: every record ends with the two line breaks that the writer puts
 between rows.  A payload seen before is stored as a revisit that names the
 first capture.  Reading an archive gives one run of index entries, sorted by
@@ -11,6 +11,7 @@ each range with a loser tree, which yields every page's captures in sequence.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 from itertools import islice
@@ -25,6 +26,7 @@ from tripline.operators.storage import stored
 from tripline.session import new_run_folder
 
 RECORD_END = "\r\n\r\n"
+#: Payload of an archive, about; each is read whole by one task.
 ARCHIVE_BYTES = 16 << 20
 INDEX_FIELDS = (
     "url_key string, captured string, page_id bigint, url string, payload_bytes bigint, payload_digest string, "
@@ -74,7 +76,7 @@ def write_archives(pages: DataFrame, path: str, captured: Column, least_revisit_
     html = F.coalesce(F.col("html"), F.lit(""))
     digested = pages.select("page_id", "url", html.alias("html"), F.coalesce(captured, F.lit("")).alias("captured"), F.octet_length(html).cast("bigint").alias("payload_bytes"), F.sha1(html.cast("binary")).alias("sha1"))
     digests = stored(digested.select("page_id", "sha1", "payload_bytes"), "payload-digests")
-    total = digests.agg(F.sum("payload_bytes")).first()[0] or 0
+    mean = digests.agg(F.avg("payload_bytes")).first()[0] or 0
     repeated = digests.where(F.col("payload_bytes") >= least_revisit_bytes).groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     revisits = (
         digests.select("page_id", "sha1").distinct()
@@ -92,8 +94,9 @@ def write_archives(pages: DataFrame, path: str, captured: Column, least_revisit_
             yield pa.RecordBatch.from_arrays([pa.array(map(_record, rows), pa.string())], ["record"])
 
     written = digested.join(revisits, same, "left").drop("own_id", "own_sha1")
-    files = max(1, -(-total // ARCHIVE_BYTES))
-    written.repartition(files).mapInArrow(records, "record string").write.option("lineSep", RECORD_END).text(path)
+    # The writer starts a new file after so many records; dealing the pages out anew would move them all again.
+    options = {"lineSep": RECORD_END, "compression": "gzip", "maxRecordsPerFile": max(1, int(ARCHIVE_BYTES // max(mean, 1)))}
+    written.mapInArrow(records, "record string").write.options(**options).text(path)
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes, int]]:
@@ -127,7 +130,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for archive, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 entries = []
-                for fields, payload, at in parse_archive(content.as_py()):
+                for fields, payload, at in parse_archive(gzip.decompress(content.as_py())):
                     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
                     stands = fields["WARC-Type"] == "response"
                     if stands and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
