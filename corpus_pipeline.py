@@ -34,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 100 bytes that stand earlier; part of a character left at a cut goes too."""
     left = repeats.remove_repeats(docs)
-    # Bytes of a cut character stand alone: continuation bytes after a gap, or a lead byte before one.
+    readable = F.udf(lambda content: bytes(content).decode("utf-8", "ignore"), "string", useArrow=True)
     text = F.when(F.size("removed") > 0, readable("kept")).otherwise(F.col("text"))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
@@ -44,11 +44,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(stored(packing.token_pieces(docs, vocabulary(WORD_VOCABULARY)), "token-pieces"))
 
 
-@F.udf("string", useArrow=True)
-def readable(content: bytes) -> str:
-    return bytes(content).decode("utf-8", "ignore")
-
-
 STAGES = [
     ("quality rules", keep_good_documents),
     ("toxicity", drop_toxic_documents),
