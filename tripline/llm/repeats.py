@@ -29,8 +29,10 @@ from tripline.operators.storage import stored
 
 GRAM = 32
 LAST_ID = np.iinfo(np.int64).max
-#: Bytes of a text worked on at once; anchor positions must fit in 24 bits.
-REACH = 1 << 23
+#: Bytes in which anchors are looked for at once; positions in them must fit in 24 bits.
+REACH = 1 << 20
+#: Bytes of texts whose stretches are packed together: the more, the better they compress.
+PACKED_BYTES = 4 << 20
 #: Bytes of stretches that meet in one task.
 GROUP_BYTES = 16 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -108,7 +110,7 @@ def _deal_stretches(texts: DataFrame, length: int, groups: int) -> DataFrame:
     """Packed stretches per group of anchors. Repeats found within one batch go to groups below 0, already settled."""
 
     def deal(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=PACKED_BYTES):
             data, offsets = utf8(batch.column("text"))
             start, windows, anchor = stretches(data, offsets, length)
             held, stops = data.tobytes(), (start + windows + length - 1).tolist()
@@ -248,10 +250,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, text: str = "text", id_co
             asked = batch.column("_found")
             row = np.repeat(np.arange(len(asked)), asked.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             start, windows = (part.to_numpy() for part in asked.flatten().flatten())
-            change = np.zeros(len(data) + 1, np.int64)
+            change = np.zeros(len(data) + 1, np.int32)
             np.add.at(change, offsets[row] + start, 1)
             np.add.at(change, offsets[row] + start + windows + length - 1, -1)
-            gone = np.cumsum(change)[:-1] > 0
+            gone = np.cumsum(change, dtype=np.int32)[:-1] > 0
             kept, removed = [], []
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 kept.append(data[a:b][~gone[a:b]].tobytes())

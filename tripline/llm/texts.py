@@ -2,7 +2,7 @@
 
 Operators of this package read texts as Arrow batches inside ``mapInArrow``.
 A batch may hold thousands of long texts, so every operator walks it in slices
-of a few megabytes: peak memory then depends on the longest single text and
+of about a megabyte: peak memory then depends on the longest single text and
 not on the batch size Spark happens to pick.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE_BYTES = np.array([32, 9, 10, 11, 12, 13], np.uint8)
 

@@ -36,7 +36,7 @@ def _count_words(labelled: DataFrame) -> DataFrame:
     """``word, toxic, other``: labelled documents of each kind that hold the word."""
 
     def count(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=4 << 20):  # many texts share one tally
             tally: dict[str, list[int]] = {}
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 for word in {w.strip(EDGES) for w in set(words(text))}:
