@@ -24,7 +24,14 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
+#: Session setting for how much of a table travels to a Python worker at once, and what suits long texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table under ``root``. Unless the session has its own bound, texts then go to Python a few megabytes at a time."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -32,7 +32,7 @@ LAST_ID = np.iinfo(np.int64).max
 #: Bytes in which anchors are looked for at once; positions in them must fit in 24 bits.
 REACH = 1 << 20
 #: Bytes of texts whose stretches are packed together: the more, the better they compress.
-PACKED_BYTES = 4 << 20
+PACKED_BYTES = 8 << 20
 #: Bytes of stretches that meet in one task.
 GROUP_BYTES = 16 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
