@@ -126,6 +126,16 @@ def test_write_line_snapshots_one_row_per_key(spark, odd):
     assert {(r[0], r[1]) for r in df.select("snapshot_date", "pk_line_id").collect()} == keys
 
 
+def test_first_load_makes_the_table(spark, odd):
+    root = new_run_folder(spark, "test-first-load")
+    read_table(spark, odd, "feed_responses").write.parquet(f"{root}/feed_responses.parquet")
+    run_ts = dt.datetime(2022, 12, 28)
+    first = LD.load_lines_snapshot(spark, root, "2022-12-27", run_ts)
+    full = LD.load_lines_snapshot(spark, odd, "2022-12-27", run_ts)
+    loaded = {r[0] for r in full.where(F.col("load_timestamp") == F.lit(run_ts)).select("pk_line_id").collect()}
+    assert loaded and sorted(r[0] for r in first.select("pk_line_id").collect()) == sorted(loaded)
+
+
 def test_load_reports_rows_it_wrote(spark, odd):
     work = new_run_folder(spark, "test-load-count")
     report = LD.run_lines_load(

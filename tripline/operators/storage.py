@@ -71,6 +71,11 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p.suffix("/_SUCCESS")))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

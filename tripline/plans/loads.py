@@ -31,6 +31,7 @@ from tripline.operators.storage import (
     drop_staging,
     ensure_distinct_paths,
     is_committed,
+    path_exists,
     publish,
     stage_table,
     write_clustered,
@@ -73,6 +74,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRANSIT_LINES.schema).parquet(path).select(*TRANSIT_LINES.columns)
 
 
+def current_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines table under ``root``; without rows before the first load has made it."""
+    if not path_exists(spark, table_path(root, "transit_lines")):
+        return spark.createDataFrame([], TRANSIT_LINES.schema)
+    return read_table(spark, root, "transit_lines")
+
+
 def check_required(batch: DataFrame) -> dict:
     """NULL counts of the required columns, computed in one pass; raises if any is non-zero."""
     row = batch.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in TRANSIT_LINES.required]).first()
@@ -181,7 +189,7 @@ def merge_lines_upsert(
     target_path = table_path(root, "transit_lines")
     out = f"{folder}/transit_lines"
     ensure_distinct_paths(target_path, out)
-    merged = merge_upsert(read_table(spark, root, "transit_lines"), accepted, ts)
+    merged = merge_upsert(current_lines(spark, root), accepted, ts)
     _write_lines(merged, out)
     if table:
         publish(spark, table, out)
@@ -218,7 +226,7 @@ def load_lines_backfill(
     newest = newest_accepted_per_key(accepted)
     out = f"{folder}/transit_lines"
     ensure_distinct_paths(table_path(root, "transit_lines"), out)
-    merged = merge_upsert(read_table(spark, root, "transit_lines"), newest, run_ts)
+    merged = merge_upsert(current_lines(spark, root), newest, run_ts)
     _write_lines(merged, out)
     if table:
         publish(spark, table, out)
@@ -288,7 +296,7 @@ def load_lines_snapshot(
     ts = run_ts if run_ts is not None else end_of_day(day)
     folder = work or new_run_folder(spark, "load_lines_snapshot")
     report = run_lines_load(
-        spark, feed, read_table(spark, root, "transit_lines"), day, ts, folder, source,
+        spark, feed, current_lines(spark, root), day, ts, folder, source,
         target_location=table_path(root, "transit_lines"),
     )
     if table:
