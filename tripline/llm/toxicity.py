@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.llm.texts import text_slices
+from tripline.operators.storage import stored
 
 PREFIXES = (4, 5, 6, 7)
 EDGES = " .,;:!?#$%&*|<>()[]{}\"'+-=/\\_~^@`"
@@ -62,7 +63,7 @@ def log_odds(labelled: DataFrame, prior: float = 0.05, least_z: float = 3.0, mos
     of them, spread as the words are overall.  ``most_tokens`` bounds the model: the tokens
     with the strongest evidence stay.
     """
-    counted = _count_words(labelled).where("word != ''")
+    counted = stored(_count_words(labelled).where("word != ''"), "word-counts")
     stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in PREFIXES]
     tokens = (
         counted.select(F.explode(F.array_compact(F.array("word", *stems))).alias("token"), "toxic", "other")
@@ -176,7 +177,8 @@ def learn_toxicity(labelled: DataFrame, sample_rows: int = 20_000, decision: flo
     odds = log_odds(labelled)
     rows = labelled.count()
     share = min(1.0, sample_rows / max(rows, 1))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * share))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(1_000_000))  # apart from the draw of the labelled ones
+    sample = labelled.where(drawn < int(1e6 * share))
 
     def measure(batches):
         scores = WordScores(odds)
@@ -252,7 +254,14 @@ def drop_toxic(docs: DataFrame, model: Toxicity, threshold: float = 0.3) -> Data
     return docs.mapInArrow(keep, docs.schema)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, toxic`` of the documents that ``labels`` covers; toxic if any label of the document says so."""
-    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 200_000) -> DataFrame:
+    """``doc_id, text, toxic`` of the documents that ``labels`` covers; toxic if any label of the document says so.
+
+    The model learns from at most about ``most`` labelled documents, drawn by a
+    hash of the id.  Their labels go to every task, so no text is shuffled.
+    """
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    rows = known.count()
+    if rows > most:
+        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * most / rows))
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # bounded by most
