@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import plain_feed as R
 from tests.conftest import _norm, assert_matches_sql, duckdb_rows, spark_rows
-from tripline.operators.storage import is_committed
+from tripline.operators.storage import ensure_lines_table, is_committed
 from tripline.plans import loads as LD
 from tripline.session import new_run_folder
 from tripline.sources.tables import read_table
@@ -144,11 +144,13 @@ def test_load_reports_rows_it_wrote(spark, odd):
     )
     table = spark.read.parquet(report.table_path)
     assert report.loaded_rows == table.where(F.col("load_timestamp") == F.lit(dt.datetime(2022, 12, 28))).count()
+    again = [spark, read_table(spark, odd, "feed_responses"), read_table(spark, odd, "transit_lines")]
+    assert LD.run_lines_load(*again, "2022-12-27", dt.datetime(2022, 12, 28), work) == report
+    with pytest.raises(ValueError, match="belongs to the load of 2022-12-27"):
+        LD.run_lines_load(*again, "2022-12-26", dt.datetime(2022, 12, 27), work)
 
 
 def test_lines_table_created_with_comments(spark):
-    from tripline.operators.storage import ensure_lines_table
-
     location = new_run_folder(spark, "test-ddl")
     ensure_lines_table(spark, "lines_ddl_check", location, labels={"team": "transit"})
     ensure_lines_table(spark, "lines_ddl_check", location)
@@ -160,6 +162,7 @@ def test_lines_table_created_with_comments(spark):
 
 
 def test_upsert_swaps_the_catalog_table_after_commit(spark, sf001):
+    ensure_lines_table(spark, "lines_current", new_run_folder(spark, "test-swap"), "Made for a test.", {"team": "transit"})
     first = LD.merge_lines_upsert(spark, sf001, table="lines_current")
     assert spark_rows(spark.table("lines_current").select(*first.columns)) == spark_rows(first)
     later = dt.datetime(2023, 1, 5)
@@ -167,6 +170,8 @@ def test_upsert_swaps_the_catalog_table_after_commit(spark, sf001):
     current = spark.table("lines_current").select(*second.columns)
     assert spark_rows(current) == spark_rows(second)
     assert current.where(F.col("load_timestamp") == F.lit(later)).count() > 0
+    assert spark.catalog.getTable("lines_current").description == "Made for a test."
+    assert dict(spark.sql("SHOW TBLPROPERTIES lines_current").collect())["team"] == "transit"
     spark.sql("DROP TABLE lines_current")
 
 

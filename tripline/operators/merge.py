@@ -1,9 +1,9 @@
 """Cleaning a batch of line rows and upserting it into the lines table by key.
 
-The upsert is one full outer join on the line key: a matched target row takes
-every batch column (NULLs overwrite values) and the run's timestamp, a batch key
-missing from the target is inserted, and every other target row passes through
-unchanged.  Nothing is deleted and no recency test applies, so the last load
+The upsert joins the target to the batch by line key: a matched target row takes
+every batch column (NULLs overwrite values) and the run's timestamp, and every
+other target row passes through unchanged.  Batch keys that the target lacks are
+added.  A small batch can then be broadcast, and the table is not shuffled.  Nothing is deleted and no recency test applies, so the last load
 wins.  A key held by several target rows is replaced on each of them.
 """
 
@@ -63,13 +63,17 @@ def settle_batch(rows: DataFrame, by: tuple[str, ...] = ("snapshot_date",)) -> t
 def merge_upsert(target: DataFrame, batch: DataFrame, run_ts, marker: str | None = None) -> DataFrame:
     """The lines table after upserting ``batch`` (one row per key) by ``pk_line_id``.
 
+    The batch is read more than once, so it must give the same rows each time.
     ``marker`` names a batch column to carry through, so the caller can count
     the rows the batch wrote (updated or inserted) while the table is written.
     """
     ts = timestamp_column(run_ts)
+    rows = batch.select(*LINE_BATCH_COLUMNS, *([marker] if marker else []))
+    known = target.select("pk_line_id").join(rows.select("pk_line_id"), "pk_line_id", "left_semi").distinct()
+    added = rows.join(known, "pk_line_id", "left_anti").withColumn("load_timestamp", ts)
     t = target.select(*TRANSIT_LINES.columns).alias("t")
-    s = batch.select(*LINE_BATCH_COLUMNS, *([marker] if marker else [])).alias("s")
-    joined = t.join(s, F.col("t.pk_line_id") == F.col("s.pk_line_id"), "full_outer")
+    s = rows.alias("s")
+    joined = t.join(s, F.col("t.pk_line_id") == F.col("s.pk_line_id"), "left")
     from_batch = F.col("s.pk_line_id").isNotNull()
     out = []
     for c in TRANSIT_LINES.columns:
@@ -79,7 +83,7 @@ def merge_upsert(target: DataFrame, batch: DataFrame, run_ts, marker: str | None
             out.append(F.when(from_batch, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
     if marker:
         out.append(F.coalesce(F.col(f"s.{marker}"), F.lit(False)).alias(marker))
-    return joined.select(*out)
+    return joined.select(*out).unionByName(added)
 
 
 def newest_accepted_per_key(accepted: DataFrame) -> DataFrame:

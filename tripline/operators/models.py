@@ -62,11 +62,11 @@ def publication_features(trips: DataFrame) -> DataFrame:
 _CATEGORIES = ("c_departure_country", "c_arrival_country", "c_route")
 
 
-def features_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise the feature table once: every stage fit and the scoring read it
+def features_checkpoint(df: DataFrame, numeric: list[str]) -> DataFrame:
+    """Materialise the id, label and features once: every stage fit and the scoring read them
     instead of recomputing versions and parsed points from the raw tables."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return df.select("pk_trip_id", "label", *numeric, *_CATEGORIES).checkpoint(eager=True)
 
 
 def fit_and_keep(pipeline: Pipeline, train: DataFrame, name: str) -> PipelineModel:
@@ -106,7 +106,8 @@ def predict_trip_deletion(trips: DataFrame) -> DataFrame:
     data = features_checkpoint(
         publication_features(latest_trip_version(trips)).withColumn(
             "label", F.col("deleted_at_date").isNotNull().cast("double")
-        )
+        ),
+        _DELETION_FEATURES,
     )
     train = data.where(~held_out(F.col("pk_trip_id")))
     model = fit_and_keep(
@@ -130,7 +131,8 @@ def suggest_seat_price(trips: DataFrame) -> DataFrame:
     data = features_checkpoint(
         publication_features(latest_trip_version(trips))
         .where(F.col("distance_km").isNotNull())
-        .withColumn("label", F.col("price_per_seat").cast("double"))
+        .withColumn("label", F.col("price_per_seat").cast("double")),
+        _PRICE_FEATURES,
     )
     train = data.where(~held_out(F.col("pk_trip_id")))
     model = fit_and_keep(_pipeline(_PRICE_FEATURES, LinearRegression(maxIter=100)), train, "suggest_seat_price")

@@ -119,8 +119,8 @@ def day_of(column: str) -> Column:
     return F.to_date(F.col(column))
 
 
-def publish(spark: SparkSession, table: str, path: str, partitioned: bool = True) -> None:
-    """Point the catalog table ``table`` at a committed folder.
+def publish(spark: SparkSession, table: str, path: str) -> None:
+    """Point the catalog entry ``table`` of the lines table at a committed folder; its description and labels stay.
 
     The folder must already hold a complete write; readers that resolve the
     table afterwards see the new version, and the previous folder stays intact.
@@ -130,13 +130,17 @@ def publish(spark: SparkSession, table: str, path: str, partitioned: bool = True
     """
     if not is_committed(spark, path):
         raise RuntimeError(f"refusing to publish an incomplete write at {path}")
+    kept = {}
     if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        entry = spark.catalog.getTable(table)
+        if entry.tableType != "EXTERNAL":
             raise ValueError(f"{table} is not an external table; refusing to replace it")
+        kept["labels"] = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+        if entry.description:
+            kept["description"] = entry.description
         spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=path, source="parquet")
-    if partitioned:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    ensure_lines_table(spark, table, path, **kept)
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 # Descriptions of the lines table's columns, stored as column comments.
@@ -165,6 +169,7 @@ def ensure_lines_table(
     """Create the lines table in the catalog if absent: typed columns with comments,
     ``load_timestamp`` defaulting to the current time, partitioned by load day,
     with a table comment and labels as table properties.  An existing table is left as it is.
+    Spark keeps no NOT NULL for Parquet tables, so loads check required columns before they write.
     """
     from tripline.specs import TRANSIT_LINES
 

@@ -166,6 +166,20 @@ def staged_line_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # --- upserts ---------------------------------------------------------------------------------
 
 
+def _upsert_staged(spark: SparkSession, root: str, batch: DataFrame, run_ts, folder: str) -> str:
+    """Stage ``batch``, check it and write the lines table it gives; the staging table goes, also on failure."""
+    out = f"{folder}/transit_lines"
+    ensure_distinct_paths(table_path(root, "transit_lines"), out)
+    staging = new_run_folder(spark, "staged_lines")
+    try:
+        staged = stage_table(spark, batch, staging)
+        check_required(staged)
+        _write_lines(merge_upsert(current_lines(spark, root), staged, run_ts), out)
+    finally:
+        drop_staging(spark, staging)
+    return out
+
+
 def merge_lines_upsert(
     spark: SparkSession,
     root: str,
@@ -186,11 +200,7 @@ def merge_lines_upsert(
     folder = output or new_run_folder(spark, "merge_lines_upsert")
     accepted, quarantined = settle_batch(snapshots.where(F.col("snapshot_date") == F.lit(day)))
     quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    target_path = table_path(root, "transit_lines")
-    out = f"{folder}/transit_lines"
-    ensure_distinct_paths(target_path, out)
-    merged = merge_upsert(current_lines(spark, root), accepted, ts)
-    _write_lines(merged, out)
+    out = _upsert_staged(spark, root, accepted, ts, folder)
     if table:
         publish(spark, table, out)
     return read_lines(spark, out)
@@ -223,11 +233,7 @@ def load_lines_backfill(
     folder = output or new_run_folder(spark, "load_lines_backfill")
     accepted, quarantined = settle_batch(snapshots)
     quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    newest = newest_accepted_per_key(accepted)
-    out = f"{folder}/transit_lines"
-    ensure_distinct_paths(table_path(root, "transit_lines"), out)
-    merged = merge_upsert(current_lines(spark, root), newest, run_ts)
-    _write_lines(merged, out)
+    out = _upsert_staged(spark, root, newest_accepted_per_key(accepted), run_ts, folder)
     if table:
         publish(spark, table, out)
     return read_lines(spark, out)
@@ -236,6 +242,16 @@ def load_lines_backfill(
 # --- the whole load of one date -----------------------------------------------------------------
 
 
+def _claim_run_folder(spark: SparkSession, work: str, day: dt.date, run_ts) -> None:
+    """Tie ``work`` to one date and run timestamp, so that a restart never returns another load's table."""
+    path = f"{work}/run"
+    own = spark.range(1).select(F.lit(day).alias("snapshot_date"), timestamp_column(run_ts).alias("run_ts"))
+    if not is_committed(spark, path):
+        own.write.mode("overwrite").parquet(path)
+    elif (held := spark.read.schema(own.schema).parquet(path).first()) != own.first():
+        raise ValueError(f"{work} belongs to the load of {held['snapshot_date']} at {held['run_ts']}")
+
+
 def run_lines_load(
     spark: SparkSession,
     feed: DataFrame,
@@ -250,14 +266,18 @@ def run_lines_load(
 
     ``work`` is the run folder; running again with the same folder finishes an
     interrupted attempt: a committed result is kept as it is, otherwise the
-    staging table and any partial output are replaced.
+    staging table and any partial output are replaced.  A folder that belongs
+    to another date or run timestamp is refused.
     """
     day = _as_date(snapshot_date)
     out = f"{work}/transit_lines"
     if target_location is not None:
         ensure_distinct_paths(target_location, out)
+    _claim_run_folder(spark, work, day, run_ts)
     if is_committed(spark, out):
-        return LoadReport(table_path=out)
+        loaded = read_lines(spark, out).where(F.col("load_timestamp") == timestamp_column(run_ts)).count()
+        quarantined = spark.read.parquet(f"{work}/quarantine").count()
+        return LoadReport(out, loaded, quarantined, dict.fromkeys(TRANSIT_LINES.required, 0))
     checked = FD.with_entries(feed.where(F.col("snapshot_date") == F.lit(day)))
     rejected = checked.where(~F.col("accepted")).select(*FD.RESPONSE_COLUMNS, "reject_reason")
     rejected.write.mode("overwrite").parquet(f"{work}/quarantine")
