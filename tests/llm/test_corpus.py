@@ -256,6 +256,35 @@ def test_repeats_go_and_the_first_stays(docs, texts, no_docs, monkeypatch):
     assert repeats.remove_repeats(no_docs).count() == 0
 
 
+def test_edges_of_a_common_passage_spread_over_tasks(spark, monkeypatch):
+    rng = random.Random(12)  # made up: one passage in 600 texts that differ around it, some of them only a little
+    rows = [(i, f"{sentence(rng, 30)} {i % 7} {PASSAGE} {i % 5} {sentence(rng, 30)}") for i in range(600)]
+    rows += [rows[5], (7, rows[8][1])]  # a repeated row, and another text under a known id
+    monkeypatch.setattr(repeats, "BUSY_BYTES", 10_000, raising=False)
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 8 * 10_000)
+    sort_open = repeats._sort_open
+
+    def bounded(table, length):
+        size = sum(len(c) for c in table.column("content").to_pylist() if c)
+        assert size < 40_000, f"{size} bytes in one task"
+        return sort_open(table, length)
+
+    monkeypatch.setattr(repeats, "_sort_open", bounded)
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)).collect()
+    places: dict[bytes, tuple[int, int]] = {}
+    for i, text in rows:
+        for s in range(len(text) - 99):
+            window = text[s : s + 100].encode()
+            places[window] = min(places.get(window, (i, s)), (i, s))
+    assert len(found) == len(rows)
+    for r in found:
+        held = r["text"].encode()
+        gone = np.zeros(len(held), bool)
+        for s in range(len(held) - 99):
+            gone[s : s + 100] |= places[held[s : s + 100]] != (r["doc_id"], s)
+        assert r["kept"] == np.frombuffer(held, np.uint8)[~gone].tobytes()
+
+
 def test_segments_match_trying_all():
     rng = random.Random(8)
 

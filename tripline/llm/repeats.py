@@ -10,7 +10,9 @@ neighbouring windows mostly share one.  All windows with one anchor form a
 stretch, a few per hundred bytes.  Stretches meet by anchor: of those with
 equal bytes all but the first are repeats, and those without company are done.
 What remains, where passages begin, end or differ a little, is settled by
-sorting the suffixes that start there.
+sorting the suffixes that start there.  Around a passage that many documents
+share, each has stretches of its own under the same anchors, too many for one
+task; their windows are dealt out one by one, by their own bytes.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +38,8 @@ REACH = 1 << 20
 PACKED_BYTES = 8 << 20
 #: Bytes of stretches that meet in one task.
 GROUP_BYTES = 16 << 20
+#: Bytes of open stretches with one anchor that are still sorted together.
+BUSY_BYTES = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,7 +88,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
 
 #: Parts of a stretch, kept as one array each.
 PARTS = {"anchor": np.uint64, "bytes_hash": np.uint64, "doc": np.int64, "version": np.int64, "start": np.int64, "windows": np.uint8}
-_SETTLED = "doc bigint, version bigint, start bigint, windows int, anchor bigint, open boolean"
+_SETTLED = "doc bigint, version bigint, start bigint, windows int, anchor bigint, open boolean, busy boolean"
 
 
 def _earliest(parts: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -97,11 +102,11 @@ def _earliest(parts: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.n
     return parts, (parts["doc"] == parts["doc"][head]) & (parts["start"] == parts["start"][head])
 
 
-def _settled(parts: dict[str, np.ndarray], is_open: np.ndarray) -> pa.Table:
+def _settled(parts: dict[str, np.ndarray], is_open: np.ndarray, is_busy: np.ndarray) -> pa.Table:
     return pa.table(
         {
             "doc": parts["doc"], "version": parts["version"], "start": parts["start"], "windows": parts["windows"].astype(np.int32),
-            "anchor": parts["anchor"].view(np.int64), "open": is_open,
+            "anchor": parts["anchor"].view(np.int64), "open": is_open, "busy": is_busy,
         }
     )
 
@@ -137,82 +142,132 @@ def _deal_stretches(texts: DataFrame, length: int, groups: int) -> DataFrame:
     return texts.mapInArrow(deal, "anchor_group int, " + ", ".join(f"{name} binary" for name in PARTS))
 
 
-def _meet(table: pa.Table) -> pa.Table:
+def _meet(table: pa.Table, length: int, busy_bytes: int) -> pa.Table:
     parts = {name: np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in PARTS.items()}
     if table.column("anchor_group")[0].as_py() < 0:
-        return _settled(parts, np.zeros(len(parts["doc"]), bool))
+        none = np.zeros(len(parts["doc"]), bool)
+        return _settled(parts, none, none)
     parts, first = _earliest(parts)
     # A first stretch needs a closer look if another one with its anchor differs from it.
     anchor, content = parts["anchor"], parts["bytes_hash"]
     begin = np.searchsorted(anchor, anchor, "left")
     end = np.searchsorted(anchor, anchor, "right") - 1
     mixed = content[begin] != content[end]
+    open_bytes = np.concatenate(([0], np.cumsum(np.where(first & mixed, parts["windows"].astype(np.int64) + length - 1, 0))))
+    busy = open_bytes[end + 1] - open_bytes[begin] > busy_bytes
     wanted = ~first | mixed
-    return _settled({name: values[wanted] for name, values in parts.items()}, first[wanted])
+    return _settled({name: values[wanted] for name, values in parts.items()}, first[wanted], busy[wanted])
+
+
+def _compared(stretches: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of ``stretches``: (row of its stretch, position in it, whether no equal window stands before it).
+
+    The suffixes that start in the stretches are sorted for this.
+    """
+    content = stretches.column("content").to_pylist()
+    sizes = np.array([len(c) for c in content], np.int64)
+    windows = sizes - length + 1
+    owner = np.repeat(np.arange(len(sizes)), windows)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    starts = (np.cumsum(sizes) - sizes)[owner] + within
+    order, same = sort_suffixes(np.frombuffer(b"".join(content), np.uint8), starts, length)
+    doc, place = stretches.column("doc").to_numpy()[owner], stretches.column("start").to_numpy()[owner] + within
+    by = np.lexsort((place[order], doc[order], same))
+    order, same = order[by], same[by]
+    head = np.flatnonzero(np.concatenate(([True], same[1:] != same[:-1])))
+    head = order[np.repeat(head, np.diff(np.append(head, len(same))))]
+    first = np.zeros(len(owner), bool)
+    first[order] = (doc[order] == doc[head]) & (place[order] == place[head])
+    return owner, within, first
+
+
+def _runs(stretches: pa.Table, owner: np.ndarray, within: np.ndarray) -> dict[str, np.ndarray]:
+    """Neighbouring windows of a stretch put together: ``doc, version, start, windows``."""
+    opens = np.concatenate(([True], (np.diff(within) != 1) | (np.diff(owner) != 0)))[: len(owner)]
+    first = np.flatnonzero(opens)
+    run = owner[first]
+    return {
+        "doc": stretches.column("doc").to_numpy()[run], "version": stretches.column("version").to_numpy()[run],
+        "start": stretches.column("start").to_numpy()[run] + within[first],
+        "windows": np.diff(np.append(first, len(owner))).astype(np.int32),
+    }
+
+
+#: ``meet`` is equal for stretches to be compared. Known repeats have no content.
+_OPENED = pa.schema(
+    [("doc", pa.int64()), ("version", pa.int64()), ("start", pa.int64()), ("windows", pa.int32()), ("meet", pa.int64()), ("content", pa.binary())]
+)
+
+
+def _single_windows(stretches: pa.Table, length: int) -> list[pa.Table]:
+    """The windows of ``stretches`` one by one, to meet by their bytes; those with an equal before them here are known repeats."""
+    owner, within, first = _compared(stretches, length)
+    known = _runs(stretches, owner[~first], within[~first])
+    known |= {"meet": known["doc"], "content": pa.nulls(len(known["doc"]), pa.binary())}
+    owner, within = owner[first], within[first]
+    held = stretches.column("content").to_pylist()
+    content = [held[i][a : a + length] for i, a in zip(owner.tolist(), within.tolist())]
+    single = {
+        "doc": stretches.column("doc").to_numpy()[owner], "version": stretches.column("version").to_numpy()[owner],
+        "start": stretches.column("start").to_numpy()[owner] + within, "windows": np.ones(len(owner), np.int32),
+        "meet": np.fromiter(map(xxhash.xxh3_64_intdigest, content), np.uint64, len(content)).view(np.int64), "content": content,
+    }
+    return [pa.table(rows, _OPENED) for rows in (known, single)]
 
 
 def _open_texts(texts: DataFrame, settled: DataFrame, length: int) -> DataFrame:
-    """The bytes of every open stretch."""
+    """The bytes of every open stretch, or of its single windows if its anchor is busy."""
     asked = (
         settled.where("open")
         .groupBy("doc", "version")
-        .agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("asked"))  # as many as one text has
+        .agg(F.collect_list(F.struct("start", "windows", "anchor", "busy")).alias("asked"))  # as many as one text has
     )
 
     def cut(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=PACKED_BYTES):  # equal windows of many texts then travel once
             data, offsets = utf8(batch.column("text"))
             asked = batch.column("asked")
             row = np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy())
-            start, windows, anchor = (part.to_numpy() for part in asked.flatten().flatten())
-            held, begin = data.tobytes(), (offsets[row] + start).tolist()
-            content = [held[a : a + n] for a, n in zip(begin, (windows + length - 1).tolist())]
+            start, windows, anchor, busy = asked.flatten().flatten()
+            held, begin = data.tobytes(), (offsets[row] + start.to_numpy()).tolist()
+            content = [held[a : a + n] for a, n in zip(begin, (windows.to_numpy() + length - 1).tolist())]
             take = pa.array(row)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").take(take), batch.column("version").take(take), pa.array(start), pa.array(anchor), pa.array(content, pa.binary())],
-                ["doc", "version", "start", "anchor", "content"],
+            opened = pa.table(
+                [batch.column("doc").take(take), batch.column("version").take(take), start, windows, anchor, pa.array(content, pa.binary())],
+                schema=_OPENED,
             )
+            yield from opened.filter(pc.invert(busy)).to_batches()
+            if pc.any(busy).as_py():
+                for table in _single_windows(opened.filter(busy), length):
+                    yield from table.to_batches()
 
     joined = texts.join(asked.hint("shuffle_hash"), ["doc", "version"]).select("doc", "version", "text", "asked")
-    return joined.mapInArrow(cut, "doc bigint, version bigint, start bigint, anchor bigint, content binary")
+    return joined.mapInArrow(cut, "doc bigint, version bigint, start bigint, windows int, meet bigint, content binary")
 
 
 def _sort_open(table: pa.Table, length: int) -> pa.Table:
-    """Repeated windows among stretches, by sorting the suffixes that start in them."""
-    content = table.column("content").to_pylist()
-    sizes = np.array([len(c) for c in content], np.int64)
-    windows = sizes - length + 1
-    owner = np.repeat(np.arange(len(sizes)), windows)
-    within = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-    starts = (np.cumsum(sizes) - sizes)[owner] + within
-    order, same = sort_suffixes(np.frombuffer(b"".join(content), np.uint8), starts, length)
-    doc, version = table.column("doc").to_numpy(), table.column("version").to_numpy()
-    place = table.column("start").to_numpy()[owner] + within
-    by = np.lexsort((place[order], doc[owner[order]], same))
-    order, same = order[by], same[by]
-    head = np.flatnonzero(np.concatenate(([True], same[1:] != same[:-1])))
-    head = np.repeat(head, np.diff(np.append(head, len(same))))
-    later = (doc[owner[order]] != doc[owner[order[head]]]) | (place[order] != place[order[head]])
-    repeated = np.sort(order[later])
-    opens = np.concatenate(([True], (np.diff(repeated) != 1) | (np.diff(owner[repeated]) != 0)))[: len(repeated)]
-    first = np.flatnonzero(opens)
-    run = repeated[first]
-    return pa.table(
-        {
-            "doc": doc[owner[run]], "version": version[owner[run]], "start": place[run],
-            "windows": np.diff(np.append(first, len(repeated))).astype(np.int32),
-        }
-    )
+    """Repeated windows among stretches, and those known before."""
+    is_known = pc.is_null(table.column("content"))
+    stretches = table.filter(pc.invert(is_known))
+    owner, within, first = _compared(stretches, length)
+    known = table.filter(is_known).select(["doc", "version", "start", "windows"])
+    return pa.concat_tables([known, pa.table(_runs(stretches, owner[~first], within[~first]), known.schema)])
 
 
 def repeated_windows(texts: DataFrame, length: int = 100) -> DataFrame:
     """``doc, version, start, windows``: runs of windows of ``length`` bytes that stand earlier in ``texts`` (``doc, version, text``)."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, -(-total // GROUP_BYTES))  # stretches take about as many bytes as their texts
-    settled = stored(_deal_stretches(texts, length, groups).groupBy("anchor_group").applyInArrow(_meet, _SETTLED), "stretches")
-    left = settled.where("open").agg(F.sum(F.col("windows") + length)).first()[0] or 0
+    busy_bytes = BUSY_BYTES
+
+    def meet(table: pa.Table) -> pa.Table:
+        return _meet(table, length, busy_bytes)
+
+    settled = stored(_deal_stretches(texts, length, groups).groupBy("anchor_group").applyInArrow(meet, _SETTLED), "stretches")
+    size = F.when(F.col("busy"), F.col("windows") * length).otherwise(F.col("windows") + length)
+    left = settled.where("open").agg(F.sum(size)).first()[0] or 0
     parts = max(1, -(-left // (GROUP_BYTES // 8)))
-    part = F.pmod(F.xxhash64("anchor"), F.lit(parts)).cast("int")
+    part = F.pmod(F.xxhash64("meet"), F.lit(parts)).cast("int")
     opened = _open_texts(texts, settled, length).withColumn("part", part)
     sorted_out = opened.groupBy("part").applyInArrow(
         lambda table: _sort_open(table, length), "doc bigint, version bigint, start bigint, windows int"
