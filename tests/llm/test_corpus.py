@@ -322,6 +322,15 @@ def test_toxic_passages_are_learned(spark):
     assert toxicity.score_toxicity(table, untaught).count() == 600
 
 
+def test_words_of_every_labelled_document_count(spark):
+    # Made up: many short texts, each with a label; one word stands in ten of them.
+    docs = spark.range(250_000).selectExpr("id as doc_id", "if(id % 25000 = 7, 'blimfool', 'word') as text")
+    labels = docs.selectExpr("doc_id", "int(text = 'blimfool') as toxic")
+    labelled = toxicity.labelled_texts(docs, labels.union(labels.where("doc_id < 10")))
+    assert {tuple(r) for r in labelled.groupBy("text", "toxic").count().collect()} == {("blimfool", 1, 10), ("word", 0, 249_990)}
+    assert toxicity.log_odds(labelled)["blimfool"] > 0
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     import corpus_pipeline
 

@@ -177,7 +177,7 @@ def learn_toxicity(labelled: DataFrame, sample_rows: int = 20_000, decision: flo
     odds = log_odds(labelled)
     rows = labelled.count()
     share = min(1.0, sample_rows / max(rows, 1))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(1_000_000))  # apart from the draw of the labelled ones
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(1_000_000))
     sample = labelled.where(drawn < int(1e6 * share))
 
     def measure(batches):
@@ -254,14 +254,8 @@ def drop_toxic(docs: DataFrame, model: Toxicity, threshold: float = 0.3) -> Data
     return docs.mapInArrow(keep, docs.schema)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 200_000) -> DataFrame:
-    """``doc_id, text, toxic`` of the documents that ``labels`` covers; toxic if any label of the document says so.
-
-    The model learns from at most about ``most`` labelled documents, drawn by a
-    hash of the id.  Their labels go to every task, so no text is shuffled.
-    """
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, text, toxic`` of all documents that ``labels`` covers; toxic if any label of the document says so."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = known.count()
-    if rows > most:
-        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * most / rows))
-    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # bounded by most
+    # Labels grow with the documents, too many to send to every task; hashing them spares sorting the texts.
+    return docs.select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id")
