@@ -8,7 +8,8 @@ are taken in stretches.  In every window of ``length`` bytes the short sequence
 with the lowest hash is its anchor; equal windows have the same anchor, and
 neighbouring windows mostly share one.  All windows with one anchor form a
 stretch, a few per hundred bytes.  Stretches meet by anchor: of those with
-equal bytes all but the first are repeats, and those without company are done.
+equal bytes, told by a 64-bit hash, all but the first are repeats, and those
+without company are done.
 What remains, where passages begin, end or differ a little, is settled by
 sorting the suffixes that start there.  Around a passage that many documents
 share, each has stretches of its own under the same anchors, too many for one
