@@ -69,6 +69,14 @@ def test_near_copies_match_all_pairs(docs, texts, no_docs):
     assert kept == set(group.values()) | {None}
 
 
+def test_texts_under_one_id_are_judged_apart(spark):
+    rng = random.Random(21)  # made up: id 5 stands for two texts, one of them a copy of text 1
+    a, b, c, d = (sentence(rng, 80) for _ in range(4))
+    rows = [(1, a), (5, a), (5, b), (9, b), (5, b), (None, a), (None, c), (None, c), (7, d), (None, d)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (5, b), (5, b), (None, c), (7, d)])
+
+
 def test_shared_variants_split_by_bits_find_the_same_groups(monkeypatch):
     rng = np.random.default_rng(2)
     base = rng.integers(0, 1 << 63, 30, np.uint64)

@@ -31,6 +31,8 @@ from tripline.operators.storage import stored
 
 #: Variants a task writes out and sorts at once.
 VARIANTS_AT_ONCE = 1 << 21
+#: Stands for a missing id, so that such rows come after all others.
+LAST_ID = (1 << 63) - 1
 
 
 def fingerprint(text: bytes, shingle: int = 4, seed: int = 42) -> int:
@@ -196,11 +198,32 @@ def near_duplicates(
 
 
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", shingle: int = 4, bits: int = 4) -> DataFrame:
-    """``docs`` without near copies: of each component the document with the smallest id stays.
+    """``docs`` without near copies: of each group the document with the smallest id stays.
 
-    Rows without an id, and rows that repeat the id of the kept document, stay.
+    A document is an id with its text, so different texts under one id are
+    judged apart, and rows that repeat the kept document, id included, stay.
+    Rows without an id come after all others; of equal ones a single row stays.
     """
-    groups = near_duplicates(docs, id_column, text, shingle, bits)
-    other = clear_name("copy_of", docs.columns)
-    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(other)).distinct()
-    return docs.join(copies, docs[id_column] == copies[other], "left_anti")
+    doc, version = clear_name("doc", docs.columns), clear_name("version", docs.columns)
+    held = F.coalesce(F.col(text), F.lit(""))
+    keyed = docs.withColumns({doc: F.coalesce(F.col(id_column).cast("bigint"), F.lit(LAST_ID)), version: F.xxhash64(held)})
+    plain = keyed.select(F.col(doc).alias("doc"), F.col(version).alias("version"), F.col(text).alias("text"))
+    marked = stored(fingerprints(plain, "fingerprint", "text", shingle).select("doc", "version", "fingerprint"), "simhash")
+    # Fingerprints themselves are linked: an id may stand for several of them.
+    values = marked.groupBy("fingerprint").agg(F.min(F.struct("doc", "version")).alias("first")).withColumn("node", F.col("fingerprint"))
+    values = stored(values, "simhash-values")
+    components = connected_components(stored(near_links(values, bits), "simhash-links"))
+    kept = (
+        values.join(components, "node", "left")
+        .groupBy(F.coalesce("component", "node").alias("component"))
+        .agg(F.min("first").alias("first"))
+        .select("first.doc", "first.version")
+    )
+    copies = stored(marked.join(kept, ["doc", "version"], "left_anti").distinct(), "simhash-copies")
+    copies = copies.select(F.col("doc").alias(f"{doc}_of"), F.col("version").alias(f"{version}_of"))
+
+    def left(rows: DataFrame) -> DataFrame:
+        return rows.join(copies, (rows[doc] == copies[f"{doc}_of"]) & (rows[version] == copies[f"{version}_of"]), "left_anti")
+
+    unnamed = left(keyed.where(F.col(id_column).isNull())).dropDuplicates([version])
+    return left(keyed.where(F.col(id_column).isNotNull())).unionByName(unnamed).drop(doc, version)
