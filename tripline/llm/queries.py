@@ -15,13 +15,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm import byte_bpe, embeddings, language, packing, quality, repeats, sharding, simhash, toxicity, warc
+from tripline.llm import (
+    alignment,
+    byte_bpe,
+    embeddings,
+    language,
+    licenses,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+)
 from tripline.llm.texts import text_slices
 from tripline.operators.storage import stored
 from tripline.session import new_run_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: The two vocabularies that are compared; the first one's JSON form holds the same ids.
+ALIGNED_VOCABULARIES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 
 #: Session setting for how much of a table travels to a Python worker at once, and what suits long texts.
@@ -132,3 +147,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.learn_toxicity(toxicity.labelled_texts(docs.where(~held_out), table(spark, root, "labels")))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages")
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    ranks, model = (vocabulary(name, tokenizers) for name in ALIGNED_VOCABULARIES)
+    return alignment.align_tokens(table(spark, root, "documents"), ranks, model)
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named or granted in every document."""
+    return licenses.scan_licenses(table(spark, root, "documents"))
