@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripline.llm import (
     alignment,
     byte_bpe,
+    conversations,
     embeddings,
     language,
     licenses,
@@ -158,3 +159,10 @@ def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = Non
 def license_statements(spark: SparkSession, root: str) -> DataFrame:
     """Licences named or granted in every document."""
     return licenses.scan_licenses(table(spark, root, "documents"))
+
+
+def conversation_repairs(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ``ids``, also of those that ``turns`` has nothing of."""
+    found = conversations.summarise_repairs(conversations.repair_conversations(turns))
+    nothing = {name: 0 for name in found.columns[1:7]} | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return ids.select("conv_id").distinct().join(found, "conv_id", "left").fillna(nothing)
