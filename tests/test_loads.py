@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests import plain_feed as R
 from tests.conftest import _norm, assert_matches_sql, duckdb_rows, spark_rows
-from tripline.operators.storage import ensure_lines_table, is_committed
+from tripline.operators.storage import LINE_TABLE_LABELS, ensure_lines_table, is_committed, publish
 from tripline.plans import loads as LD
 from tripline.session import new_run_folder
 from tripline.sources.tables import read_table
+from tripline.specs import TRANSIT_LINES
 
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
@@ -23,8 +24,9 @@ from tripline.sources.tables import read_table
         (LD.merge_lines_upsert, LD.MERGE_LINES_UPSERT_SQL),
         (LD.load_lines_backfill, LD.LOAD_LINES_BACKFILL_SQL),
         (LD.staged_line_snapshot, LD.STAGE_LINE_SNAPSHOT_SQL),
+        (LD.line_load_audit, LD.LINE_LOAD_AUDIT_SQL),
     ],
-    ids=["merge_lines_upsert", "load_lines_backfill", "stage_line_snapshot"],
+    ids=["merge_lines_upsert", "load_lines_backfill", "stage_line_snapshot", "line_load_audit"],
 )
 def test_load_matches_sql(spark, request, dataset, job, sql):
     root = request.getfixturevalue(dataset)
@@ -155,7 +157,7 @@ def test_lines_table_created_with_comments(spark):
     ensure_lines_table(spark, "lines_ddl_check", location, labels={"team": "transit"})
     ensure_lines_table(spark, "lines_ddl_check", location)
     cols = {c.name: c for c in spark.catalog.listColumns("lines_ddl_check")}
-    assert cols["pk_line_id"].description and cols["load_date"].isPartition
+    assert all(cols[c].description for c in cols)
     props = dict(spark.sql("SHOW TBLPROPERTIES lines_ddl_check").collect())
     assert props.get("team") == "transit"
     spark.sql("DROP TABLE lines_ddl_check")
@@ -208,3 +210,59 @@ def test_failed_load_drops_its_staging(spark, odd):
         raise AssertionError("the load should have failed")
     assert not is_directory(spark, f"{work}/staging/lines_20221227")
     assert not is_committed(spark, f"{work}/transit_lines")
+
+
+def test_switching_versions_keeps_the_table_readable(spark, sf001):
+    label, text = {"team": "drivers' desk"}, "The operators' lines \\ all of them"
+    ensure_lines_table(spark, "lines_switched", new_run_folder(spark, "test-switch"), text, label)
+    first = LD.merge_lines_upsert(spark, sf001, table="lines_switched")
+    with pytest.raises(RuntimeError, match="incomplete"):
+        publish(spark, "lines_switched", new_run_folder(spark, "test-switch"))
+    assert spark.table("lines_switched").count() == first.count()
+    assert spark.catalog.getTable("lines_switched").description == text
+    assert dict(spark.sql("SHOW TBLPROPERTIES lines_switched").collect())["team"] == label["team"]
+    day = spark.table("lines_switched").where(F.col("load_date") == F.lit(dt.date(2022, 12, 28)))
+    assert "PartitionFilters: [isnotnull(load_date" in day._jdf.queryExecution().executedPlan().toString()
+    spark.sql("DROP TABLE lines_switched")
+
+
+def test_build_lines_table(spark, odd):
+    run_ts = dt.datetime(2023, 1, 1)
+    built = LD.build_lines_table(spark, odd, run_ts, "feed", table="lines_built")
+    best = {}
+    _, feed = duckdb_rows(odd, "SELECT url, status, body, fetched_at, snapshot_date FROM feed_responses")
+    for (url, status, body, fetched_at, day), _n in feed.items():
+        if R.accepted(status, body):
+            for position, (key, value) in enumerate(R.parse_body(body)):
+                best[key] = max(best.get(key, ((),)), ((day, fetched_at, url, position), R.text(value, "LineName")), key=lambda e: e[0])
+    rows = built.collect()
+    assert {r["pk_line_id"]: r["line_name"] for r in rows} == {key: name for key, (_, name) in best.items()}
+    assert len({r["uuid_line"] for r in rows}) == len(rows) and {(r["load_timestamp"], r["source_system"]) for r in rows} == {(run_ts, "feed")}
+    LD.merge_lines_upsert(spark, odd, table="lines_built")
+    again = LD.build_lines_table(spark, odd, dt.datetime(2024, 1, 1), "feed", table="lines_built")
+    assert again.where("source_system = 'feed' and load_timestamp >= '2024-01-01'").count() == 0
+    properties = dict(spark.sql("SHOW TBLPROPERTIES lines_built").collect())
+    assert properties.items() >= LINE_TABLE_LABELS.items()
+    assert all(column["comment"] for column in spark.sql("DESCRIBE TABLE lines_built").collect())
+    spark.sql("DROP TABLE lines_built")
+
+
+def test_loads_of_nothing_change_nothing(spark, odd):
+    root = new_run_folder(spark, "test-empty")
+    lines = read_table(spark, odd, "transit_lines")
+    lines.write.parquet(f"{root}/transit_lines.parquet")
+    for name in ("line_snapshots", "feed_responses"):
+        read_table(spark, odd, name).limit(0).write.parquet(f"{root}/{name}.parquet")
+    for load in (LD.merge_lines_upsert, LD.load_lines_backfill, LD.load_lines_snapshot):
+        assert spark_rows(load(spark, root)) == spark_rows(lines), load.__name__
+    for load in (LD.staged_line_snapshot, LD.build_lines_table, LD.line_load_audit):
+        assert load(spark, root).count() == 0, load.__name__
+
+
+def test_a_load_records_what_it_did(spark, odd):
+    first = LD.line_load_audit(spark, odd).orderBy("snapshot_date").first()
+    work = new_run_folder(spark, "test-audit")
+    LD.merge_lines_upsert(spark, odd, first["snapshot_date"], output=work)
+    recorded = LD.read_load_audit(spark, work).first()
+    assert {c: recorded[c] for c in first.asDict()} == first.asDict()
+    assert recorded["required_nulls"].keys() == set(TRANSIT_LINES.required)

@@ -33,15 +33,21 @@ def geo_point(text: Column, lat_first: bool = True) -> Column:
     are a latitude and a longitude in range.
     """
     # As the first element of an array, the text must end where its object ends.
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_AFTER_POINT}"]')))
-    v = F.variant_get(framed, "$[0]", "variant")
-    coordinates_kind = F.schema_of_variant(F.variant_get(v, "$.coordinates", "variant"))
-    coords = F.try_variant_get(v, "$.coordinates", "array<double>")
+    # Only coordinates are read as a variant, so a repeated member (the last one counts) is no fault in any session.
+    framed = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',{{"{_AFTER_POINT}":true}}]')),
+        f"array<struct<type: string, coordinates: variant, `{_AFTER_POINT}`: boolean>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    v = F.get(framed, 0)
+    coordinates_kind = F.schema_of_variant(v["coordinates"])
+    coords = F.try_variant_get(v["coordinates"], "$", "array<double>")
     lat = F.get(coords, 0 if lat_first else 1)
     lon = F.get(coords, 1 if lat_first else 0)
     valid = (
-        (F.try_variant_get(framed, "$[1]", "string") == F.lit(_AFTER_POINT))
-        & (F.try_variant_get(v, "$.type", "string") == F.lit("Point"))
+        (F.size(framed) == 2)
+        & F.get(framed, 1)[_AFTER_POINT]
+        & (v["type"] == F.lit("Point"))
         & coordinates_kind.rlike(_NUMERIC_ARRAY)
         & (F.size(coords) == 2)
         & lat.between(-90.0, 90.0)

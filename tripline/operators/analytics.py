@@ -355,19 +355,18 @@ def cross_border_share(trips: DataFrame) -> DataFrame:
     )
 
 
-def departure_hour(time_text: Column) -> Column:
-    """Hour of an ``H:mm``/``HH:mm`` time with optional ``:ss``; NULL unless every part is in range."""
+def departure_second(time_text: Column) -> Column:
+    """Seconds since midnight of an ``H:mm``/``HH:mm`` time with optional ``:ss``; NULL unless every part is in range."""
     pattern = r"\A([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
-    hour = F.regexp_extract(time_text, pattern, 1)
-    minute = F.regexp_extract(time_text, pattern, 2)
-    second = F.regexp_extract(time_text, pattern, 4)
-    ok = (
-        time_text.rlike(pattern)
-        & hour.try_cast("int").between(0, 23)
-        & minute.try_cast("int").between(0, 59)
-        & ((second == "") | second.try_cast("int").between(0, 59))
-    )
-    return F.when(F.coalesce(ok, F.lit(False)), hour.try_cast("int"))
+    hour, minute, second = (F.regexp_extract(time_text, pattern, group).try_cast("int") for group in (1, 2, 4))
+    second = F.when(F.regexp_extract(time_text, pattern, 4) == "", 0).otherwise(second)
+    ok = time_text.rlike(pattern) & hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
+    return F.when(F.coalesce(ok, F.lit(False)), hour * 3600 + minute * 60 + second)
+
+
+def departure_hour(time_text: Column) -> Column:
+    """Hour of a departure time; NULL where ``departure_second`` is."""
+    return F.floor(departure_second(time_text) / 3600).cast("int")
 
 
 def departure_hour_profile(trips: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ single huge body cannot be split, but a feed of many pages spreads freely.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.feed import (
@@ -23,6 +23,7 @@ from tripline.functions.feed import (
     payload_entries,
     string_field,
 )
+from tripline.operators.storage import stored
 from tripline.operators.versions import latest_per_key
 from tripline.specs import FEED_FIELD_COLUMNS, LINE_BATCH_COLUMNS
 
@@ -34,12 +35,6 @@ def passed_gate(status: Column) -> Column:
     return F.coalesce(status == 200, F.lit(False))
 
 
-def gate_status(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(responses to process, failed responses)."""
-    passed = passed_gate(F.col("status"))
-    return responses.where(passed), responses.where(~passed)
-
-
 def gate_counts(responses: DataFrame) -> DataFrame:
     """Responses per (snapshot_date, status), with whether that status passes."""
     counts = responses.groupBy("snapshot_date", "status").agg(F.count(F.lit(1)).alias("responses"))
@@ -255,3 +250,44 @@ def fetch_timeliness(responses: DataFrame) -> DataFrame:
         F.greatest(F.max("lag_hours"), F.lit(0.0)).alias("max_lag_hours"),
         F.count_if(F.col("fetches") > 1).alias("retried_urls"),
     )
+
+
+def missing_pages(responses: DataFrame) -> DataFrame:
+    """Pages without an accepted response on a date, of every url and every date that ``responses`` holds.
+
+    Per page: how often it was tried that day and the last status, the date of
+    its last accepted response, and how many of the lines that it held then no
+    other page of the day brings.  The urls can be fetched again as they are.
+    """
+    keys = F.when(F.col("accepted"), F.array_distinct(F.transform("entries", lambda e: e["key"])))
+    read = stored(
+        with_entries(responses).select("snapshot_date", "url", "status", "fetched_at", F.md5(F.col("body").cast("binary")).alias("body"), keys.alias("keys")),
+        "feed-pages",
+    )
+    pages = read.groupBy("snapshot_date", "url").agg(
+        F.count_distinct(F.struct("status", "fetched_at", "body")).alias("attempts"),
+        F.max(F.struct("fetched_at", "status"))["status"].alias("last_status"),
+        F.max(F.when(F.col("keys").isNotNull(), F.col("snapshot_date"))).alias("accepted_date"),
+    )
+    dates = [F.lit(day) for (day,) in read.select("snapshot_date").distinct().collect()]  # one value per day
+    if not dates:
+        dates = [F.lit(None).cast("date")]
+    expected = read.select("url").distinct().select(F.explode(F.array(*dates)).alias("snapshot_date"), "url")
+    earlier = Window.partitionBy("url").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)  # a row per date
+    missing = (
+        expected.join(pages, ["snapshot_date", "url"], "left")
+        .withColumn("last_accepted_date", F.max("accepted_date").over(earlier))
+        .where("accepted_date is null")
+        .select("snapshot_date", "url", F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_status", "last_accepted_date")
+    )
+    held = read.select("snapshot_date", "url", F.explode("keys").alias("pk_line_id"))
+    lost = (
+        missing.select("snapshot_date", "url", "last_accepted_date")
+        .join(held.withColumnRenamed("snapshot_date", "last_accepted_date"), ["url", "last_accepted_date"])
+        .distinct()
+        .join(held.select("snapshot_date", "pk_line_id").distinct(), ["snapshot_date", "pk_line_id"], "left_anti")
+        .groupBy("snapshot_date", "url")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    lines = F.when(F.col("last_accepted_date").isNotNull(), F.coalesce("lines", F.lit(0)))
+    return missing.join(lost, ["snapshot_date", "url"], "left").withColumn("lines_missing", lines).drop("lines")

@@ -119,28 +119,31 @@ def day_of(column: str) -> Column:
     return F.to_date(F.col(column))
 
 
-def publish(spark: SparkSession, table: str, path: str) -> None:
-    """Point the catalog entry ``table`` of the lines table at a committed folder; its description and labels stay.
+def _quoted(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
-    The folder must already hold a complete write; readers that resolve the
-    table afterwards see the new version, and the previous folder stays intact.
-    An existing entry must be an external table: replacing its catalog entry
-    removes metadata only, never files (a managed table is refused, since
-    dropping it would delete its data).
+def publish(spark: SparkSession, table: str, path: str) -> None:
+    """Point the catalog entry ``table`` of the lines table at a committed folder, or create it there.
+
+    An existing entry is moved by one catalog statement, so readers find either
+    the old version or the new one, also if the statement fails.  Descriptions,
+    labels and defaults stay as they are, and so do the files of the previous
+    version.  Managed tables are refused, since their files belong to the entry,
+    and so are entries that list their partitions, which would go on pointing
+    at the old files.
     """
     if not is_committed(spark, path):
         raise RuntimeError(f"refusing to publish an incomplete write at {path}")
-    kept = {}
-    if spark.catalog.tableExists(table):
-        entry = spark.catalog.getTable(table)
-        if entry.tableType != "EXTERNAL":
-            raise ValueError(f"{table} is not an external table; refusing to replace it")
-        kept["labels"] = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-        if entry.description:
-            kept["description"] = entry.description
-        spark.sql(f"DROP TABLE {table}")
-    ensure_lines_table(spark, table, path, **kept)
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    if not spark.catalog.tableExists(table):
+        ensure_lines_table(spark, table, path)
+        return
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table; refusing to replace it")
+    if any(c.isPartition for c in spark.catalog.listColumns(table)):
+        raise ValueError(f"{table} keeps its partitions in the catalog; create it anew with ensure_lines_table")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(path)}")
 
 
 # Descriptions of the lines table's columns, stored as column comments.
@@ -159,6 +162,10 @@ LINE_COLUMN_COMMENTS = {
 }
 
 
+# What the lines table is found by in a catalog.
+LINE_TABLE_LABELS = {"subject": "public_transport", "content": "lines"}
+
+
 def ensure_lines_table(
     spark: SparkSession,
     name: str,
@@ -166,9 +173,12 @@ def ensure_lines_table(
     description: str = "Latest state of each transit line from the feed.",
     labels: dict | None = None,
 ) -> None:
-    """Create the lines table in the catalog if absent: typed columns with comments,
-    ``load_timestamp`` defaulting to the current time, partitioned by load day,
-    with a table comment and labels as table properties.  An existing table is left as it is.
+    """Create the lines table in the catalog if absent; an existing table is left as it is.
+
+    Columns are typed and described, ``load_timestamp`` defaults to the current
+    time, and ``labels`` become table properties.  ``load_date``, the day of
+    ``load_timestamp``, is the partition column: Spark finds the partitions from
+    the folders, so that one statement can move the table to another version.
     Spark keeps no NOT NULL for Parquet tables, so loads check required columns before they write.
     """
     from tripline.specs import TRANSIT_LINES
@@ -176,12 +186,10 @@ def ensure_lines_table(
     cols = []
     for f in TRANSIT_LINES.schema.fields:
         default = " DEFAULT current_timestamp()" if f.name == "load_timestamp" else ""
-        comment = LINE_COLUMN_COMMENTS[f.name].replace("'", "\\'")
-        cols.append(f"{f.name} {f.dataType.simpleString()}{default} COMMENT '{comment}'")
+        cols.append(f"{f.name} {f.dataType.simpleString()}{default} COMMENT {_quoted(LINE_COLUMN_COMMENTS[f.name])}")
     cols.append("load_date date COMMENT 'Day of load_timestamp; the partition column.'")
-    props = ", ".join(f"'{k}' = '{v}'" for k, v in (labels or {}).items())
+    props = ", ".join(f"{_quoted(k)} = {_quoted(v)}" for k, v in (labels or LINE_TABLE_LABELS).items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet "
-        f"PARTITIONED BY (load_date) LOCATION '{location}' COMMENT '{description}'"
-        + (f" TBLPROPERTIES ({props})" if props else "")
+        f"LOCATION {_quoted(location)} COMMENT {_quoted(description)} TBLPROPERTIES ({props})"
     )

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.operators import analytics as A
+from tripline.operators import matching as M
 from tripline.operators import retention as R
 from tripline.operators import versions as V
 from tripline.sources.tables import read_table
@@ -571,3 +572,30 @@ def trip_distance_km(spark: SparkSession, root: str, lat_first: bool = True) ->
 
 def price_per_km_by_country(spark: SparkSession, root: str) -> DataFrame:
     return A.price_per_km_by_country(_trips(spark, root))
+
+
+# --- rows that belong together --------------------------------------------------------
+
+
+def match_return_trips(spark: SparkSession, root: str) -> DataFrame:
+    return M.match_return_trips(_trips(spark, root))
+
+
+_CLOCK_SQL = r"""CASE WHEN regexp_matches(departure_time, '^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$') THEN
+  CAST(split_part(departure_time, ':', 1) AS INT) * 3600 + CAST(split_part(departure_time, ':', 2) AS INT) * 60
+  + coalesce(TRY_CAST(nullif(split_part(departure_time, ':', 3), '') AS INT), 0) END"""
+
+MATCH_RETURN_TRIPS_SQL = f"""
+WITH {LATEST_TRIPS_SQL},
+t AS (SELECT *, {_CLOCK_SQL} AS clock FROM latest_trips WHERE deleted_at_date IS NULL),
+pairs AS (SELECT a.pk_trip_id, b.pk_trip_id AS back, b.departure_date - a.departure_date AS days,
+    row_number() OVER (PARTITION BY a.pk_trip_id ORDER BY b.departure_date, b.pk_trip_id) AS rn
+  FROM t a JOIN t b ON a.fk_driver_id = b.fk_driver_id AND a.departure_display_name = b.arrival_display_name
+    AND a.arrival_display_name = b.departure_display_name
+    AND (b.departure_date > a.departure_date OR b.departure_date = a.departure_date AND b.clock > a.clock))
+SELECT t.pk_trip_id, p.back AS return_trip_id, CAST(p.days AS INT) AS days_until_return
+FROM t LEFT JOIN pairs p ON p.pk_trip_id = t.pk_trip_id AND p.rn = 1 WHERE t.return_trip"""
+
+
+def link_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return M.link_duplicate_accounts(_users(spark, root))

@@ -122,7 +122,7 @@ def dedupe_transit_lines(spark: SparkSession, root: str, output: str | None = No
     path = output or f"{new_run_folder(spark, 'dedupe_transit_lines')}/transit_lines"
     repaired = L.dedupe_lines(_lines(spark, root))
     write_clustered(repaired, path, ["line_public_number"], "load_date", day_of("load_timestamp"))
-    return spark.read.parquet(path).select(*TRANSIT_LINES.columns)
+    return spark.read.schema(TRANSIT_LINES.schema).parquet(path)
 
 
 _LINE_COLUMNS_SQL = (
@@ -230,3 +230,8 @@ def fetch_feed_responses(spark: SparkSession, root: str, snapshot_date=None, fet
     endpoints = _feed(spark, root).select("url").distinct()
     folder = new_run_folder(spark, "fetch_feed_responses")
     return land_responses(spark, endpoints, folder, day, fetch or http_get)
+
+
+def missing_feed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages to fetch again before their lines pass for retired."""
+    return FD.missing_pages(_feed(spark, root))

@@ -6,11 +6,13 @@ Every load writes into a run folder of its own:
   merge has been written, also when the load fails;
 * ``quarantine``: responses or rows the load refused, with the reason;
 * ``transit_lines``: the new table, partitioned by day of ``load_timestamp``
-  and sorted by ``line_public_number``.
+  and sorted by ``line_public_number``;
+* ``load_audit``: one row on what the load staged, updated, inserted and left
+  untouched.
 
 The table being read is never written over.  A run folder is complete exactly
-when ``transit_lines`` carries Spark's commit marker, which is what lets a
-stopped load be restarted without losing or doubling rows.
+when ``load_audit``, written last, carries Spark's commit marker, which is what
+lets a stopped load be restarted without losing or doubling rows.
 
 Unless given, a load's date is the newest date in its input and its run
 timestamp is midnight at the end of that date, so replays are reproducible.
@@ -25,17 +27,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators import feed as FD
-from tripline.operators.merge import merge_upsert, newest_accepted_per_key, settle_batch, timestamp_column
+from tripline.operators.merge import load_audit, merge_upsert, newest_accepted_per_key, required_present, settle_batch, timestamp_column
 from tripline.operators.storage import (
     day_of,
     drop_staging,
     ensure_distinct_paths,
+    ensure_lines_table,
     is_committed,
     path_exists,
     publish,
     stage_table,
     write_clustered,
 )
+from tripline.operators.versions import latest_per_key
 from tripline.session import new_run_folder
 from tripline.sources.tables import read_table, table_path
 from tripline.specs import LINE_BATCH_COLUMNS, LINE_SNAPSHOTS, TRANSIT_LINES
@@ -52,8 +56,8 @@ class LoadReport:
 
 
 def newest_date(df: DataFrame, column: str = "snapshot_date") -> dt.date:
-    """The newest date in ``column``: a single value computed by an aggregate."""
-    return df.agg(F.max(column)).first()[0]
+    """The newest date in ``column``; for an empty table a day on which it holds nothing, so that a load changes nothing."""
+    return df.agg(F.max(column)).first()[0] or dt.date(1970, 1, 1)
 
 
 def end_of_day(day: dt.date) -> dt.datetime:
@@ -66,7 +70,8 @@ def _as_date(value) -> dt.date:
 
 def _write_lines(df: DataFrame, path: str, mode: str = "errorifexists", observe=None, drop=()) -> None:
     write_clustered(
-        df, path, ["line_public_number"], "load_date", day_of("load_timestamp"), mode=mode, observe=observe, drop=drop
+        df, path, ["line_public_number"], "load_date", day_of("load_timestamp"), mode=mode, observe=observe, drop=drop,
+        spread_by=["pk_line_id"],
     )
 
 
@@ -147,10 +152,7 @@ def stage_line_snapshot(spark: SparkSession, root: str, snapshot_date=None, run_
     ts = run_ts if run_ts is not None else end_of_day(day)
     rows = snapshots.where(F.col("snapshot_date") == F.lit(day))
     counts = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in TRANSIT_LINES.required]).first().asDict()
-    valid = F.lit(True)
-    for c in TRANSIT_LINES.required:
-        valid = valid & F.col(c).isNotNull()
-    stamped = rows.where(valid).withColumn("load_timestamp", timestamp_column(ts)).select(*TRANSIT_LINES.columns)
+    stamped = rows.where(required_present()).withColumn("load_timestamp", timestamp_column(ts)).select(*TRANSIT_LINES.columns)
     folder = work or new_run_folder(spark, "stage_line_snapshot")
     path = f"{folder}/staging/lines_{day:%Y%m%d}"
     staged = stage_table(spark, stamped, path)
@@ -166,18 +168,36 @@ def staged_line_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # --- upserts ---------------------------------------------------------------------------------
 
 
-def _upsert_staged(spark: SparkSession, root: str, batch: DataFrame, run_ts, folder: str) -> str:
+def _write_upsert(target: DataFrame, batch: DataFrame, day: dt.date, run_ts, folder: str, nulls: dict, mode: str = "errorifexists") -> str:
+    """Write the table that upserting ``batch`` gives, and then what the load did to it."""
+    spark, out = target.sparkSession, f"{folder}/transit_lines"
+    staged, outcomes = batch.count(), ("updated", "inserted", "untouched")
+    counted = Observation("lines_load")
+    metrics = [F.count_if(F.col("_outcome") == outcome).alias(f"rows_{outcome}") for outcome in outcomes]
+    merged = merge_upsert(target, batch, run_ts, outcome="_outcome")
+    _write_lines(merged, out, mode=mode, observe=(counted, metrics), drop=["_outcome"])
+    rows = {"rows_staged": staged} | {f"rows_{outcome}": counted.get[f"rows_{outcome}"] for outcome in outcomes}
+    spark.range(1).select(
+        F.lit(day).alias("snapshot_date"), timestamp_column(run_ts).alias("load_timestamp"),
+        *[F.lit(n).cast("bigint").alias(name) for name, n in rows.items()],
+        F.create_map(*[F.lit(x) for pair in nulls.items() for x in pair]).alias("required_nulls"),
+    ).write.mode("overwrite").parquet(f"{folder}/load_audit")
+    return out
+
+
+def read_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What the load that wrote run folder ``folder`` did: the row that ``line_load_audit`` has for it, and NULLs met per required column."""
+    return spark.read.parquet(f"{folder}/load_audit")
+
+
+def _upsert_staged(spark: SparkSession, target: DataFrame, batch: DataFrame, day: dt.date, run_ts, folder: str) -> str:
     """Stage ``batch``, check it and write the lines table it gives; the staging table goes, also on failure."""
-    out = f"{folder}/transit_lines"
-    ensure_distinct_paths(table_path(root, "transit_lines"), out)
     staging = new_run_folder(spark, "staged_lines")
     try:
         staged = stage_table(spark, batch, staging)
-        check_required(staged)
-        _write_lines(merge_upsert(current_lines(spark, root), staged, run_ts), out)
+        return _write_upsert(target, staged, day, run_ts, folder, check_required(staged))
     finally:
         drop_staging(spark, staging)
-    return out
 
 
 def merge_lines_upsert(
@@ -198,9 +218,16 @@ def merge_lines_upsert(
     day = _as_date(snapshot_date) if snapshot_date is not None else newest_date(snapshots)
     ts = run_ts if run_ts is not None else end_of_day(day)
     folder = output or new_run_folder(spark, "merge_lines_upsert")
-    accepted, quarantined = settle_batch(snapshots.where(F.col("snapshot_date") == F.lit(day)))
-    quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    out = _upsert_staged(spark, root, accepted, ts, folder)
+    ensure_distinct_paths(table_path(root, "transit_lines"), f"{folder}/transit_lines")
+    staged, nulls, staging = stage_line_snapshot(spark, root, day, ts, work=folder)
+    try:
+        accepted, conflicting = settle_batch(staged.select(*LINE_BATCH_COLUMNS), by=())
+        _, incomplete = settle_batch(snapshots.where(F.col("snapshot_date") == F.lit(day)).where(~required_present()))
+        quarantined = incomplete.unionByName(conflicting.withColumn("snapshot_date", F.lit(day)))
+        quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
+        out = _write_upsert(current_lines(spark, root), accepted, day, ts, folder, nulls)
+    finally:
+        drop_staging(spark, staging)
     if table:
         publish(spark, table, out)
     return read_lines(spark, out)
@@ -227,13 +254,14 @@ def load_lines_backfill(
         snapshots = snapshots.where(F.col("snapshot_date") >= F.lit(_as_date(start)))
     if end is not None:
         snapshots = snapshots.where(F.col("snapshot_date") <= F.lit(_as_date(end)))
+    last = _as_date(end) if end is not None else newest_date(snapshots)
     if run_ts is None:
-        last = _as_date(end) if end is not None else newest_date(snapshots)
         run_ts = end_of_day(last)
     folder = output or new_run_folder(spark, "load_lines_backfill")
     accepted, quarantined = settle_batch(snapshots)
     quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    out = _upsert_staged(spark, root, newest_accepted_per_key(accepted), run_ts, folder)
+    ensure_distinct_paths(table_path(root, "transit_lines"), f"{folder}/transit_lines")
+    out = _upsert_staged(spark, current_lines(spark, root), newest_accepted_per_key(accepted), last, run_ts, folder)
     if table:
         publish(spark, table, out)
     return read_lines(spark, out)
@@ -274,10 +302,8 @@ def run_lines_load(
     if target_location is not None:
         ensure_distinct_paths(target_location, out)
     _claim_run_folder(spark, work, day, run_ts)
-    if is_committed(spark, out):
-        loaded = read_lines(spark, out).where(F.col("load_timestamp") == timestamp_column(run_ts)).count()
-        quarantined = spark.read.parquet(f"{work}/quarantine").count()
-        return LoadReport(out, loaded, quarantined, dict.fromkeys(TRANSIT_LINES.required, 0))
+    if is_committed(spark, f"{work}/load_audit"):
+        return _load_report(spark, work)
     checked = FD.with_entries(feed.where(F.col("snapshot_date") == F.lit(day)))
     rejected = checked.where(~F.col("accepted")).select(*FD.RESPONSE_COLUMNS, "reject_reason")
     rejected.write.mode("overwrite").parquet(f"{work}/quarantine")
@@ -286,16 +312,16 @@ def run_lines_load(
     staging = f"{work}/staging/lines_{day:%Y%m%d}"
     try:
         staged = stage_table(spark, batch, staging)
-        nulls = check_required(staged)
-        observed = Observation("lines_load")
-        merged = merge_upsert(target, staged.withColumn("_from_batch", F.lit(True)), run_ts, marker="_from_batch")
-        metrics = [F.count_if(F.col("_from_batch")).alias("loaded"), F.count(F.lit(1)).alias("rows")]
-        _write_lines(merged, out, mode="overwrite", observe=(observed, metrics), drop=["_from_batch"])
-        loaded = observed.get["loaded"]
+        _write_upsert(target, staged, day, run_ts, work, check_required(staged), mode="overwrite")
     finally:
         drop_staging(spark, staging)
+    return _load_report(spark, work)
+
+
+def _load_report(spark: SparkSession, work: str) -> LoadReport:
+    audit = read_load_audit(spark, work).first()
     quarantined = spark.read.parquet(f"{work}/quarantine").count()
-    return LoadReport(table_path=out, loaded_rows=loaded, quarantined=quarantined, required_nulls=nulls)
+    return LoadReport(f"{work}/transit_lines", audit["rows_updated"] + audit["rows_inserted"], quarantined, audit["required_nulls"])
 
 
 def load_lines_snapshot(
@@ -342,6 +368,45 @@ def resume_lines_load(
     return load_lines_snapshot(spark, root, snapshot_date, run_ts, source, work=work, table=table)
 
 
+def build_lines_table(
+    spark: SparkSession,
+    root: str,
+    run_ts=None,
+    source: str | None = None,
+    table: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Make the lines table from all feed responses so far, where there is none yet.
+
+    Loading every date, oldest first, leaves each line with its entry of the
+    newest accepted response, so all responses are read as one batch.  Refused
+    responses are kept under ``quarantine`` with the reason.  With ``table``,
+    the catalog gets an entry of that name; if it is there already, it is
+    returned as it is and nothing is loaded.  ``run_ts`` defaults to the time
+    of the load.
+    """
+    if table and spark.catalog.tableExists(table):
+        return spark.table(table).select(*TRANSIT_LINES.columns)
+    ts = run_ts if run_ts is not None else dt.datetime.now(dt.timezone.utc)
+    feed = read_table(spark, root, "feed_responses")
+    folder = output or new_run_folder(spark, "build_lines_table")
+    FD.rejected_responses(feed).write.parquet(f"{folder}/quarantine")
+    order = [F.col(c) for c in ("snapshot_date", "fetched_at", "url", "position")]
+    newest = latest_per_key(FD.accepted_entries(feed, source), ["pk_line_id"], order)
+    batch = newest.select(F.expr("uuid()").alias("uuid_line"), *LINE_BATCH_COLUMNS[1:])
+    none_yet = spark.createDataFrame([], TRANSIT_LINES.schema)
+    out = _upsert_staged(spark, none_yet, batch, newest_date(feed), ts, folder)
+    if table:
+        ensure_lines_table(spark, table, out)
+        return spark.table(table).select(*TRANSIT_LINES.columns)
+    return read_lines(spark, out)
+
+
+def line_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each date's load does to the lines table, had the dates been loaded one after another from the current table."""
+    return load_audit(read_table(spark, root, "line_snapshots"), current_lines(spark, root))
+
+
 # --- SQL statements of the deterministic loads (newest date, run at the end of that day) ----------
 
 _REQUIRED_SQL = " AND ".join(f"{c} IS NOT NULL" for c in TRANSIT_LINES.required)
@@ -383,3 +448,18 @@ src AS (SELECT {_BATCH_SQL} FROM (
   SELECT *, row_number() OVER (PARTITION BY pk_line_id ORDER BY snapshot_date DESC) AS rn FROM settled) WHERE rn = 1)""",
     "SELECT CAST(d + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' FROM d",
 )
+
+# Rows per date from each key's first load on: a key that the table lacks is inserted once and is one row from then on.
+LINE_LOAD_AUDIT_SQL = f"""
+WITH rows AS (SELECT DISTINCT snapshot_date, {_BATCH_SQL} FROM line_snapshots WHERE {_REQUIRED_SQL}),
+batch AS (SELECT snapshot_date, pk_line_id FROM rows GROUP BY ALL HAVING count(*) = 1),
+held AS (SELECT pk_line_id, count(*) AS n FROM transit_lines GROUP BY ALL),
+told AS (SELECT snapshot_date, coalesce(n, 0) AS n, row_number() OVER (PARTITION BY pk_line_id ORDER BY snapshot_date) = 1 AS first
+  FROM batch LEFT JOIN held USING (pk_line_id)),
+runs AS (SELECT d.snapshot_date, count(n) AS staged, coalesce(sum(CASE WHEN n > 0 THEN n WHEN first THEN 0 ELSE 1 END), 0) AS updated,
+    count(*) FILTER (n = 0 AND first) AS inserted
+  FROM (SELECT DISTINCT snapshot_date FROM line_snapshots) d LEFT JOIN told USING (snapshot_date) GROUP BY ALL)
+SELECT snapshot_date, CAST(snapshot_date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' AS load_timestamp,
+  staged AS rows_staged, CAST(updated AS BIGINT) AS rows_updated, inserted AS rows_inserted,
+  CAST((SELECT count(*) FROM transit_lines) + sum(inserted) OVER (ORDER BY snapshot_date) - inserted - updated AS BIGINT) AS rows_untouched
+FROM runs"""

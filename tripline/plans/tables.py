@@ -9,21 +9,18 @@ sit in the same files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators.bookings import unique_bookings, unique_steps
-from tripline.operators.storage import day_of, ensure_distinct_paths, write_clustered
+from tripline.operators.storage import day_of, drop_staging, ensure_distinct_paths, stage_table, write_clustered
 from tripline.operators.versions import apply_trip_defaults, latest_per_key, latest_user_version
 from tripline.session import new_run_folder
 from tripline.sources.tables import read_table, table_path
-from tripline.specs import BOOKINGS, STEPS, TRIPS, USERS, USER_FLAG_COLUMNS
-
-
-def _output(spark, root, name, output):
-    path = output or f"{new_run_folder(spark, f'write_{name}_table')}/{name}"
-    ensure_distinct_paths(table_path(root, name), path)
-    return path
+from tripline.specs import BOOKINGS, STEPS, TRIPS, USERS, USER_FLAG_COLUMNS, TableSpec
 
 
 def require_non_null(df: DataFrame, columns, table: str) -> None:
@@ -34,33 +31,136 @@ def require_non_null(df: DataFrame, columns, table: str) -> None:
         raise ValueError(f"{table}: required columns hold NULLs: {bad}")
 
 
+def _newest_trips(trips: DataFrame) -> DataFrame:
+    return latest_per_key(apply_trip_defaults(trips), ["pk_trip_id"], [F.col("last_updated_at_date"), F.col("price_per_seat")])
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How the model stores one table: the rows it keeps, and how they are partitioned and clustered."""
+
+    spec: TableSpec
+    rows: Callable[[DataFrame], DataFrame]
+    cluster_by: tuple[str, ...]
+    partition_by: str | None = None
+    day_from: str | None = None
+
+    def write(self, df: DataFrame, path: str) -> None:
+        day = day_of(self.day_from) if self.day_from else None
+        write_clustered(df, path, self.cluster_by, self.partition_by, day, spread_by=self.spec.key)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.schema(self.spec.schema).parquet(path).select(*self.spec.columns)
+
+
+LAYOUTS = {
+    "users": Layout(USERS, latest_user_version, USER_FLAG_COLUMNS, "created_day", "created_at_date"),
+    "trips": Layout(TRIPS, _newest_trips, ("departure_country",), "departure_date"),
+    "steps": Layout(STEPS, unique_steps, ("fk_trip_id",)),
+    "bookings": Layout(BOOKINGS, unique_bookings, ("fk_trip_id",)),
+}
+
+
+def _write_table(spark: SparkSession, root: str, name: str, output: str | None, required=()) -> DataFrame:
+    layout = LAYOUTS[name]
+    path = output or f"{new_run_folder(spark, f'write_{name}_table')}/{name}"
+    ensure_distinct_paths(table_path(root, name), path)
+    rows = layout.rows(read_table(spark, root, name))
+    if required:
+        require_non_null(rows, required, name)
+    layout.write(rows, path)
+    return layout.read(spark, path)
+
+
 def write_users_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    path = _output(spark, root, "users", output)
-    users = latest_user_version(read_table(spark, root, "users"))
-    require_non_null(users, USERS.required, "users")
-    write_clustered(users, path, USER_FLAG_COLUMNS, "created_day", day_of("created_at_date"), spread_by=["pk_user_id"])
-    return spark.read.schema(USERS.schema).parquet(path).select(*USERS.columns)
+    return _write_table(spark, root, "users", output, USERS.required)
 
 
 def write_trips_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    path = _output(spark, root, "trips", output)
-    trips = apply_trip_defaults(read_table(spark, root, "trips"))
-    newest = latest_per_key(trips, ["pk_trip_id"], [F.col("last_updated_at_date"), F.col("price_per_seat")])
-    write_clustered(newest, path, ["departure_country"], "departure_date", spread_by=["pk_trip_id"])
-    return spark.read.schema(TRIPS.schema).parquet(path).select(*TRIPS.columns)
+    return _write_table(spark, root, "trips", output)
 
 
 def write_steps_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    path = _output(spark, root, "steps", output)
-    write_clustered(unique_steps(read_table(spark, root, "steps")), path, ["fk_trip_id"], spread_by=["pk_step_id"])
-    return spark.read.schema(STEPS.schema).parquet(path)
+    return _write_table(spark, root, "steps", output)
 
 
 def write_bookings_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    path = _output(spark, root, "bookings", output)
-    write_clustered(unique_bookings(read_table(spark, root, "bookings")), path, ["fk_trip_id"], spread_by=["pk_booking_id"])
-    return spark.read.schema(BOOKINGS.schema).parquet(path)
-
+    return _write_table(spark, root, "bookings", output)
+
+
+# --- loading the whole model ----------------------------------------------------------
+
+
+#: Per table, its references: (column, table it leads to).
+REFERENCES = {
+    "users": (),
+    "trips": (("fk_driver_id", "users"),),
+    "steps": (("fk_trip_id", "trips"),),
+    "bookings": (("fk_trip_id", "trips"), ("fk_step_id", "steps"), ("fk_passenger_id", "users")),
+}
+
+
+def _with_reasons(name: str, rows: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with ``reasons``: required values that are missing and references that lead to no written row."""
+    columns = rows.columns
+    reasons = [F.when(F.col(c).isNull(), f"{c} is NULL") for c in LAYOUTS[name].spec.required]
+    for column, parent in REFERENCES[name]:
+        (key,) = LAYOUTS[parent].spec.key
+        found = [F.col(key).alias(column), F.lit(True).alias(f"_{column}")]
+        if (name, parent) == ("bookings", "steps"):
+            found.append(F.col("fk_trip_id").alias("_step_trip"))
+            reasons.append(F.when(F.col("_step_trip") != F.col("fk_trip_id"), "step belongs to another trip"))
+        rows = rows.join(written[parent].select(*found), column, "left")
+        reasons.append(F.when(F.col(f"_{column}").isNull(), f"{column} is not in {parent}"))
+    return rows.select(*columns, F.array_compact(F.array(*reasons)).alias("reasons"))
+
+
+def load_carpool_model(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Load the four extracts into the model's tables, and account for every row that was read.
+
+    Parents come first, so that a row that is kept out takes its children with
+    it and every reference in the written tables resolves.  ``output`` then
+    holds the tables in their layouts, and under ``rejected`` the rows kept
+    out, each with its ``reasons``.
+    """
+    folder = output or new_run_folder(spark, "load_carpool_model")
+    written, counts = {}, []
+    for name, layout in LAYOUTS.items():
+        path = f"{folder}/{name}"
+        ensure_distinct_paths(table_path(root, name), path)
+        extract = read_table(spark, root, name)
+        staging = f"{folder}/checked/{name}"
+        try:
+            checked = stage_table(spark, _with_reasons(name, layout.rows(extract), written), staging)
+            layout.write(checked.where("size(reasons) = 0").drop("reasons"), path)
+            checked.where("size(reasons) > 0").write.parquet(f"{folder}/rejected/{name}")
+            rejected, kept = (checked.where(f"size(reasons) {sign} 0").count() for sign in (">", "="))
+        finally:
+            drop_staging(spark, staging)
+        written[name] = layout.read(spark, path)
+        read = extract.count()
+        counts.append((name, read, read - rejected - kept, rejected, kept))
+    return spark.createDataFrame(
+        counts, "table_name string, rows_read bigint, rows_superseded bigint, rows_rejected bigint, rows_written bigint"
+    )
+
+
+# Rows left at each step: users by id, their trips, those trips' steps, and bookings that fit all three.
+LOAD_CARPOOL_MODEL_SQL = """
+WITH u AS (SELECT DISTINCT pk_user_id FROM users),
+t0 AS (SELECT pk_trip_id, fk_driver_id FROM (SELECT *, row_number() OVER (PARTITION BY pk_trip_id
+  ORDER BY coalesce(last_updated_at_date, created_at_date) DESC, price_per_seat DESC) AS rn FROM trips) WHERE rn = 1),
+t AS (SELECT * FROM t0 WHERE fk_driver_id IN (FROM u)),
+s0 AS (SELECT DISTINCT pk_step_id, fk_trip_id FROM steps),
+s AS (SELECT * FROM s0 WHERE fk_trip_id IN (SELECT pk_trip_id FROM t)),
+b0 AS (SELECT DISTINCT * FROM bookings),
+b AS (SELECT * FROM b0 WHERE number_of_seats IS NOT NULL AND total_price IS NOT NULL AND fk_passenger_id IN (FROM u)
+  AND (fk_step_id, fk_trip_id) IN (SELECT (pk_step_id, fk_trip_id) FROM s)),
+n AS (SELECT 'users' AS name, (SELECT count(*) FROM users) AS r, (SELECT count(*) FROM u) AS kept, (SELECT count(*) FROM u) AS w
+  UNION ALL SELECT 'trips', (SELECT count(*) FROM trips), (SELECT count(*) FROM t0), (SELECT count(*) FROM t)
+  UNION ALL SELECT 'steps', (SELECT count(*) FROM steps), (SELECT count(*) FROM s0), (SELECT count(*) FROM s)
+  UNION ALL SELECT 'bookings', (SELECT count(*) FROM bookings), (SELECT count(*) FROM b0), (SELECT count(*) FROM b))
+SELECT name AS table_name, r AS rows_read, r - kept AS rows_superseded, kept - w AS rows_rejected, w AS rows_written FROM n"""
 
 WRITE_STEPS_TABLE_SQL = "SELECT DISTINCT * FROM steps"
 
