@@ -243,7 +243,8 @@ def test_build_lines_table(spark, odd):
     assert again.where("source_system = 'feed' and load_timestamp >= '2024-01-01'").count() == 0
     properties = dict(spark.sql("SHOW TBLPROPERTIES lines_built").collect())
     assert properties.items() >= LINE_TABLE_LABELS.items()
-    assert all(column["comment"] for column in spark.sql("DESCRIBE TABLE lines_built").collect())
+    described = {c["col_name"]: c["comment"] for c in spark.sql("DESCRIBE TABLE lines_built").collect()}
+    assert all(described[column] for column in TRANSIT_LINES.columns)
     spark.sql("DROP TABLE lines_built")
 
 
