@@ -7,6 +7,8 @@ the closest vectors seen.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 LINKS = 16
@@ -128,21 +130,23 @@ class SmallWorld:
             entry = self._search(queries, layer, entry, 4)[0]
         return self._search(queries, 0, entry, min(beam or self.beam, len(self.vectors)))
 
-    def within(self, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, row, cosine) of the rows found at cosine ``least`` or more; beams widen until none is filled by such rows."""
-        waiting, beam, found = np.arange(len(queries)), self.beam, []
+    def within(self, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(query, row, cosine) of the rows found at cosine ``least`` or more, some queries at a time.
+
+        Beams widen until none is filled by such rows.
+        """
+        waiting, beam = np.arange(len(queries)), self.beam
         while len(waiting):
             full = []
-            at_once = max(1, min(BATCH, (1 << 20) // beam))
+            at_once = max(1, min(BATCH, (1 << 19) // beam))
             for at in range(0, len(waiting), at_once):
                 part = waiting[at : at + at_once]
                 ids, cosine = self.nearest(queries[part], beam)
                 filled = (cosine[:, -1] >= least) & (beam < len(self.vectors))
                 full.append(part[filled])
                 row, column = np.nonzero((cosine >= least) & ~filled[:, None])
-                found.append((part[row], ids[row, column], cosine[row, column]))
+                yield part[row], ids[row, column], cosine[row, column]
             waiting, beam = np.concatenate(full), beam * 4
-        return tuple(np.concatenate([part[i] for part in found]) for i in range(3))
 
     def _audit(self, cosine: float = 0.9, probes: int = 256, least_recall: float = 0.99) -> None:
         """Widen the beam until probes at ``cosine`` from known rows find these rows."""
