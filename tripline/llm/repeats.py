@@ -34,7 +34,7 @@ from tripline.operators.storage import stored
 GRAM = 32
 LAST_ID = np.iinfo(np.int64).max
 #: Bytes in which anchors are looked for at once; positions in them must fit in 24 bits.
-REACH = 1 << 20
+REACH = 1 << 18
 #: Bytes of texts whose stretches are packed together: the more, the better they compress.
 PACKED_BYTES = 8 << 20
 #: Bytes of stretches that meet in one task.
