@@ -55,13 +55,14 @@ def _count_words(labelled: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
-def log_odds(labelled: DataFrame, prior: float = 0.05, least_z: float = 3.0, most_tokens: int = 50_000) -> dict[str, float]:
+def log_odds(labelled: DataFrame, prior: float = 0.05, least_z: float = 3.0) -> dict[str, float]:
     """Log-odds of tokens whose evidence is at least ``least_z`` standard deviations from none.
 
     Tokens are whole words and, ending in ``*``, their first letters.  Counts
     cover all of ``labelled``; the prior weighs as much as ``prior`` times all
-    of them, spread as the words are overall.  ``most_tokens`` bounds the model: the tokens
-    with the strongest evidence stay.
+    of them, spread as the words are overall.  Every token with that much
+    evidence is part of the model, which grows with the vocabulary and not
+    with the number of texts.
     """
     counted = stored(_count_words(labelled).where("word != ''"), "word-counts")
     stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in PREFIXES]
@@ -78,7 +79,7 @@ def log_odds(labelled: DataFrame, prior: float = 0.05, least_z: float = 3.0, mos
     odds = F.log(in_toxic / (F.lit(n_toxic + weight) - in_toxic)) - F.log(in_other / (F.lit(n_other + weight) - in_other))
     z = odds / F.sqrt(1 / in_toxic + 1 / in_other)
     kept = tokens.select("token", odds.alias("odds"), z.alias("z")).where(F.abs("z") >= least_z)
-    return {r["token"]: r["odds"] for r in kept.orderBy(F.abs("z").desc(), "token").limit(most_tokens).collect()}
+    return {r["token"]: r["odds"] for r in kept.collect()}
 
 
 class WordScores(dict):
