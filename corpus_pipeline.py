@@ -3,6 +3,11 @@
 Each stage takes the session, the documents left so far and the folder of the
 other tables.  ``run`` writes every stage's result before the next one reads it,
 so a stage is computed once and a lost executor costs one stage at most.
+
+All stages but the last return the columns they were given, whatever else the
+table holds.  A null or empty text fails the quality rules.  Of equal texts the one
+with the smallest id stays; rows that repeat it, id included, are that document
+and stay too.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripline.llm import packing, quality, repeats, simhash, toxicity
 from tripline.llm.queries import WORD_VOCABULARY, table, vocabulary
+from tripline.llm.texts import clear_name
 from tripline.operators.storage import stored
 
 
@@ -33,10 +39,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 100 bytes that stand earlier; part of a character left at a cut goes too."""
-    left = repeats.remove_repeats(docs)
+    own = {c: clear_name(f"own_{c}", docs.columns) for c in docs.columns if c.lower() in ("kept", "removed")}  # names of the result
+    left = repeats.remove_repeats(docs.withColumnsRenamed(own))
     readable = F.udf(lambda content: bytes(content).decode("utf-8", "ignore"), "string", useArrow=True)
     text = F.when(F.size("removed") > 0, readable("kept")).otherwise(F.col("text"))
-    return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    left = left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
+    return left.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
