@@ -346,3 +346,15 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").toPandas().set_index("doc_id")
     kept = labels[labels.index.isin(packed["doc_id"])]
     assert len(packed) and (kept["quality"] == 1).all() and kept["toxic"].mean() < 0.05
+
+
+def test_pipeline_stage_returns_columns_of_other_uses(spark):
+    import corpus_pipeline
+
+    passage = "This passage stands in two documents and is long enough to be found in the second one. " * 2
+    rows = [(1, passage, "a", 1), (2, f"Before it. {passage}", "b", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string, Removed int")
+    left = corpus_pipeline.remove_repeated_passages(spark, docs, "").orderBy("doc_id")
+    assert left.drop("n_chars").columns == docs.columns
+    assert [(r["kept"], r["Removed"]) for r in left.collect()] == [("a", 1), ("b", 2)]
+    assert [r["text"] for r in left.collect()] == [passage, "Before it. "]
