@@ -34,6 +34,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECE = 1 << 16
 #: Bytes of text whose distinct pairs are counted together.
 SLICE_BYTES = 2 << 20
+#: Bytes of text that are encoded at once.
+PART_BYTES = 1 << 19
 #: A pair of ids is one number, the second id in the lower bits.
 SHIFT = 32
 
@@ -151,6 +153,25 @@ _SLICES = (
 )
 
 
+def align_texts(texts: list[str | None], a_tokens: Tokens, b_tokens: Tokens, writer: GroupWriter, keep_groups: bool) -> tuple:
+    """The pair of ids of every link, then per text the numbers of tokens on both sides, groups and links, and its groups' digest.
+
+    With ``keep_groups`` the groups themselves follow the digest on a second line.
+    """
+    texts = [t or "" for t in texts]
+    a, n_a, a_bytes = a_tokens.ids([f" {t}" if t else "" for t in texts])
+    b, n_b, b_bytes = b_tokens.ids(texts)
+    whole = np.array([bool(t) and x == y == b" " + t.encode() for t, x, y in zip(texts, a_bytes, b_bytes)], bool)
+    a, b = a[np.repeat(whole, n_a)], b[np.repeat(whole, n_b)]
+    n_a, n_b = n_a * whole, n_b * whole
+    at_a, at_b, common = overlaps(np.cumsum(a_tokens.lengths[a]), np.cumsum(b_tokens.lengths[b]))
+    text = np.repeat(np.arange(len(texts)), n_a)[at_a]
+    written = writer.write(a, b, at_a[common], at_b[common], n_a + n_b)
+    digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in written]
+    n_groups, n_links = (np.bincount(of, minlength=len(texts)) for of in (text[common], text))
+    return (a[at_a] << SHIFT) | b[at_b], n_a, n_b, n_groups, n_links, list(map("\n".join, zip(digests, written))) if keep_groups else digests
+
+
 def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, keep_groups: bool = False) -> DataFrame:
     """One row per document with the alignment of its byte-level tokens (A) and pieces (B).
 
@@ -174,22 +195,15 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, keep_groups: bool
         a_tokens, b_tokens = byte_level_tokens(ranks), piece_tokens(model)
         writer = GroupWriter(max(len(a_tokens.lengths), len(b_tokens.lengths)))
         for batch in text_slices(batches, max_bytes=SLICE_BYTES):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            a, n_a, a_bytes = a_tokens.ids([f" {t}" if t else "" for t in texts])
-            b, n_b, b_bytes = b_tokens.ids(texts)
-            whole = np.array([bool(t) and x == y == b" " + t.encode() for t, x, y in zip(texts, a_bytes, b_bytes)], bool)
-            a, b = a[np.repeat(whole, n_a)], b[np.repeat(whole, n_b)]
-            n_a, n_b = n_a * whole, n_b * whole
-            at_a, at_b, common = overlaps(np.cumsum(a_tokens.lengths[a]), np.cumsum(b_tokens.lengths[b]))
-            text = np.repeat(np.arange(len(texts)), n_a)[at_a]
-            written = writer.write(a, b, at_a[common], at_b[common], n_a + n_b)
-            digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in written]
-            pair, links, times = np.unique((a[at_a] << SHIFT) | b[at_b], return_inverse=True, return_counts=True)
-            columns = [
-                batch.column("doc_id"), n_a, n_b, np.bincount(text[common], minlength=len(texts)), np.bincount(text, minlength=len(texts)),
-                list(map("\n".join, zip(digests, written))) if keep_groups else digests, links.astype(np.int32), pair, times,
+            parts = [
+                align_texts(part.column("text").to_pylist(), a_tokens, b_tokens, writer, keep_groups)
+                for part in text_slices([batch], max_bytes=PART_BYTES)  # tokens take many times the room of their text
             ]
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c if isinstance(c, pa.Array) else pa.array(c)) for c in columns]
+            met, *numbers = (np.concatenate(column) for column in list(zip(*parts))[:-1])
+            pair, links, times = np.unique(met, return_inverse=True, return_counts=True)
+            written = pa.array([text for part in parts for text in part[-1]], pa.string())
+            columns = [batch.column("doc_id"), *map(pa.array, numbers), written, *map(pa.array, (links.astype(np.int32), pair, times))]
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
             yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *lists], [f.split()[0] for f in _SLICES.split(", ")])
 
     slices = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(align, _SLICES), "aligned-tokens")
