@@ -125,21 +125,21 @@ def load_carpool_model(spark: SparkSession, root: str, output: str | None = None
     """
     folder = output or new_run_folder(spark, "load_carpool_model")
     written, counts = {}, []
-    for name, layout in LAYOUTS.items():
-        path = f"{folder}/{name}"
-        ensure_distinct_paths(table_path(root, name), path)
-        extract = read_table(spark, root, name)
-        staging = f"{folder}/checked/{name}"
-        try:
-            checked = stage_table(spark, _with_reasons(name, layout.rows(extract), written), staging)
-            layout.write(checked.where("size(reasons) = 0").drop("reasons"), path)
+    try:
+        for name, layout in LAYOUTS.items():
+            path = f"{folder}/{name}"
+            ensure_distinct_paths(table_path(root, name), path)
+            extract = read_table(spark, root, name)
+            checked = stage_table(spark, _with_reasons(name, layout.rows(extract), written), f"{folder}/checked/{name}")
+            # Children look up the staged rows, which lie in fewer files than a table with a folder per day.
+            written[name] = checked.where("size(reasons) = 0").drop("reasons")
+            layout.write(written[name], path)
             checked.where("size(reasons) > 0").write.parquet(f"{folder}/rejected/{name}")
             rejected, kept = (checked.where(f"size(reasons) {sign} 0").count() for sign in (">", "="))
-        finally:
-            drop_staging(spark, staging)
-        written[name] = layout.read(spark, path)
-        read = extract.count()
-        counts.append((name, read, read - rejected - kept, rejected, kept))
+            read = extract.count()
+            counts.append((name, read, read - rejected - kept, rejected, kept))
+    finally:
+        drop_staging(spark, f"{folder}/checked")
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_superseded bigint, rows_rejected bigint, rows_written bigint"
     )
