@@ -26,11 +26,6 @@ def required_violations_by_date(snapshots: DataFrame) -> DataFrame:
     return counts.select("snapshot_date", stacked).select("snapshot_date", "s.column_name", "s.null_rows")
 
 
-def required_violations(batch: DataFrame) -> DataFrame:
-    """NULL counts of the required line columns in one batch."""
-    return null_counts(batch, "transit_lines", TRANSIT_LINES.required)
-
-
 def latest_line_per_key(snapshots: DataFrame) -> DataFrame:
     """Each key's row from the newest date holding it; greatest uuid among that date's rows."""
     return latest_per_key(snapshots, ["pk_line_id"], [F.col("snapshot_date"), F.col("uuid_line")], drop_null_keys=True)

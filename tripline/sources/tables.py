@@ -20,7 +20,3 @@ def read_table(spark: SparkSession, root: str, name: str | TableSpec) -> DataFra
     """Read one of the model's tables from ``root`` with its declared schema."""
     spec = SPECS[name] if isinstance(name, str) else name
     return spark.read.schema(spec.schema).parquet(table_path(root, spec.name))
-
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
