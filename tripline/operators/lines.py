@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.operators.integrity import null_counts
 from tripline.operators.versions import latest_per_key
 from tripline.specs import LINE_BUSINESS_COLUMNS, TRANSIT_LINES
 
