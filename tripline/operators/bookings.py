@@ -76,3 +76,9 @@ def trip_booking_totals(bookings: DataFrame, steps: DataFrame) -> DataFrame:
             F.coalesce(F.max("seats"), F.lit(0)).cast("bigint").alias("peak_step_seats"),
         )
     )
+
+
+def booked_trips(bookings: DataFrame) -> DataFrame:
+    """One row per booked trip: its ``bookings``, and as ``peak`` the most seats booked on any one step."""
+    per_step = unique_bookings(bookings).groupBy("fk_trip_id", "fk_step_id").agg(F.count(F.lit(1)).alias("bookings"), F.sum("number_of_seats").alias("seats"))
+    return per_step.groupBy("fk_trip_id").agg(F.sum("bookings").alias("bookings"), F.coalesce(F.max("seats"), F.lit(0)).alias("peak"))

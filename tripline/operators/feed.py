@@ -183,6 +183,12 @@ def newest_entry_per_key(entries: DataFrame, keys: tuple[str, ...] = ("pk_line_i
     return latest_per_key(entries, list(keys), order)
 
 
+def newest_dated_entries(responses: DataFrame, source: str | None = None) -> DataFrame:
+    """What the feed last said about each line: its entry of the newest date's latest accepted response."""
+    order = [F.col(c) for c in ("snapshot_date", "fetched_at", "url", "position")]
+    return latest_per_key(accepted_entries(responses, source), ["pk_line_id"], order)
+
+
 def snapshot_batches(responses: DataFrame, source: str | None = None) -> DataFrame:
     """The dated batch: one row per (snapshot_date, pk_line_id) from accepted responses."""
     newest = newest_entry_per_key(accepted_entries(responses, source), ("snapshot_date", "pk_line_id"))

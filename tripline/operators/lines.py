@@ -140,3 +140,25 @@ def stale_lines(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def lines_by_owner_type(lines: DataFrame) -> DataFrame:
     return lines.groupBy("data_owner_code", "transport_type").agg(F.count_distinct("pk_line_id").alias("n_lines"))
+
+
+def reconcile_lines(lines: DataFrame, newest: DataFrame) -> DataFrame:
+    """Lines on which the table and the feed's ``newest`` entry per line disagree, with what is wrong.
+
+    ``missing`` lines are only in the feed and ``retired`` ones only in the
+    table; a ``repeated`` line stands on several rows of the table; a
+    ``changed`` one differs in the columns that ``differences`` names.
+    """
+    values = F.struct(*LINE_BUSINESS_COLUMNS)
+    held = lines.groupBy("pk_line_id").agg(F.count(F.lit(1)).alias("rows"), F.max(values).alias("held"))
+    both = held.join(newest.select("pk_line_id", values.alias("told")), "pk_line_id", "full_outer")
+    differing = [F.when(~F.col(f"held.{c}").eqNullSafe(F.col(f"told.{c}")), c) for c in LINE_BUSINESS_COLUMNS]
+    state = (
+        F.when(F.col("rows").isNull(), "missing")
+        .when(F.col("told").isNull(), "retired")
+        .when(F.col("rows") > 1, "repeated")
+        .when(F.coalesce(*differing).isNotNull(), "changed")
+    )
+    return both.select("pk_line_id", state.alias("state"), F.when(state == "changed", F.concat_ws(",", *differing)).alias("differences")).where(
+        "state is not null"
+    )

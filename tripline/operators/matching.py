@@ -1,6 +1,6 @@
-"""Finding rows that belong together: a trip's return, and the accounts of one person.
+"""Finding rows that belong together: a trip's return, a deleted trip's replacement, and the accounts of one person.
 
-Both jobs compare keys instead of pairs of rows, so a driver or a phone number
+These jobs compare keys instead of pairs of rows, so a driver or a phone number
 that a large share of the rows holds adds work in proportion to its rows.
 """
 
@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.operators.analytics import departure_second
+from tripline.operators.bookings import booked_trips
 from tripline.operators.graph import connected_components
-from tripline.operators.versions import latest_user_version, live_trip_versions
+from tripline.operators.storage import stored
+from tripline.operators.versions import latest_trip_version, latest_user_version, live_trip_versions
 
-ROUTE = ["fk_driver_id", "departure_display_name", "arrival_display_name"]
+PLACES = ["departure_display_name", "arrival_display_name"]
+ROUTE = ["fk_driver_id", *PLACES]
 
 
 def _next_after(asked: DataFrame, offered: DataFrame, keys: list[str], at: str, answer: str, pick) -> DataFrame:
@@ -51,6 +54,39 @@ def match_return_trips(trips: DataFrame) -> DataFrame:
     return found.select("pk_trip_id", F.coalesce("same_day_id", "later.id").alias("return_trip_id"), days.cast("int").alias("days_until_return"))
 
 
+def rebook_deleted_trips(trips: DataFrame, bookings: DataFrame) -> DataFrame:
+    """For every deleted trip with bookings, the next live trip between the same places that has room for its passengers.
+
+    Of the trips on the earliest date, which may be the deleted trip's own, the
+    smallest id is taken.  A replacement is proposed to every trip that it
+    suits; its seats are not set aside.  Live trips are first reduced to one
+    row per route, date and number of free seats, so a busy route holds as many
+    rows as its calendar has days, times the few sizes that a car can have.
+    """
+    booked = booked_trips(bookings).withColumnRenamed("fk_trip_id", "pk_trip_id")
+    versions = latest_trip_version(trips).select(
+        "pk_trip_id", *PLACES, F.unix_date("departure_date").alias("day"), "number_of_seats", F.col("deleted_at_date").isNotNull().alias("deleted")
+    )
+    known = stored(versions.join(booked, "pk_trip_id", "left"), "trip-seats")
+    asked = known.where("deleted and bookings is not null").select("pk_trip_id", *PLACES, "day", "bookings", F.col("peak").alias("seats_needed"))
+    free = F.col("number_of_seats") - F.coalesce("peak", F.lit(0))
+    offers = known.where("not deleted").groupBy(*PLACES, "day", free.alias("free")).agg(F.min("pk_trip_id").alias("id"))
+    fits = [*PLACES, "seats_needed"]
+    fitting = (
+        offers.join(asked.select(*fits).distinct(), PLACES)
+        .where("free >= seats_needed")
+        .groupBy(*fits, "day")
+        .agg(F.min("id").alias("id"))
+        .select(*fits, "day", F.struct("day", "id").alias("next"))
+    )
+    # A trip on the day itself will do, so the search starts from the day before.
+    day_before = asked.select(*fits, (F.col("day") - 1).alias("day")).distinct()
+    found = _next_after(day_before, fitting, fits, "day", "next", F.min).withColumn("day", F.col("day") + 1)
+    return asked.join(found, [*fits, "day"], "left").select(
+        "pk_trip_id", "bookings", "seats_needed", F.col("next.id").alias("new_trip_id"), (F.col("next.day") - F.col("day")).alias("days_later")
+    )
+
+
 def link_duplicate_accounts(users: DataFrame) -> DataFrame:
     """The person behind every account: accounts that share an email address or phone number are one, also through others.
 

@@ -513,6 +513,25 @@ SELECT *, greatest(least(seats_booked, number_of_seats) - greatest(number_of_sea
 FROM along"""
 
 
+def passenger_journeys(spark: SparkSession, root: str) -> DataFrame:
+    return R.passenger_journeys(_bookings(spark, root), _steps(spark, root), read_table(spark, root, "step_positions"))
+
+
+# A ride starts where the step before is not the passenger's.
+PASSENGER_JOURNEYS_SQL = """
+WITH places AS (SELECT fk_step_id, min(position) AS position FROM step_positions GROUP BY 1),
+s AS (SELECT u.*, row_number() OVER (PARTITION BY fk_trip_id ORDER BY position NULLS LAST, pk_step_id) AS n
+  FROM (SELECT DISTINCT pk_step_id, fk_trip_id, price_per_seat FROM steps) u LEFT JOIN places ON fk_step_id = pk_step_id),
+b AS (SELECT fk_passenger_id, s.fk_trip_id, pk_step_id, n, count(*) AS bookings, coalesce(sum(number_of_seats), 0) AS seats,
+    coalesce(sum(price_per_seat * number_of_seats), 0) AS price
+  FROM (SELECT DISTINCT * FROM bookings) k JOIN s ON s.pk_step_id = k.fk_step_id AND s.fk_trip_id = k.fk_trip_id GROUP BY ALL),
+starts AS (SELECT *, coalesce(n - lag(n) OVER w > 1, true) AS starts FROM b WINDOW w AS (PARTITION BY fk_passenger_id, fk_trip_id ORDER BY n)),
+rides AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY fk_passenger_id, fk_trip_id ORDER BY n) AS ride FROM starts)
+SELECT fk_trip_id, fk_passenger_id, arg_min(pk_step_id, n) AS first_step_id, arg_max(pk_step_id, n) AS last_step_id,
+  CAST(count(*) AS INT) AS steps, CAST(sum(bookings) AS BIGINT) AS bookings, CAST(max(seats) AS BIGINT) AS seats, CAST(sum(price) AS BIGINT) AS price
+FROM rides GROUP BY fk_trip_id, fk_passenger_id, ride"""
+
+
 # --- routes and places -------------------------------------------------------------------
 
 
@@ -597,5 +616,23 @@ SELECT t.pk_trip_id, p.back AS return_trip_id, CAST(p.days AS INT) AS days_until
 FROM t LEFT JOIN pairs p ON p.pk_trip_id = t.pk_trip_id AND p.rn = 1 WHERE t.return_trip"""
 
 
+def rebook_deleted_trips(spark: SparkSession, root: str) -> DataFrame:
+    return M.rebook_deleted_trips(_trips(spark, root), _bookings(spark, root))
+
+
+REBOOK_DELETED_TRIPS_SQL = f"""
+WITH {LATEST_TRIPS_SQL},
+per_step AS (SELECT fk_trip_id, fk_step_id, count(*) AS n, sum(number_of_seats) AS seats FROM (SELECT DISTINCT * FROM bookings) GROUP BY ALL),
+booked AS (SELECT fk_trip_id, CAST(sum(n) AS BIGINT) AS bookings, CAST(coalesce(max(seats), 0) AS BIGINT) AS peak FROM per_step GROUP BY 1),
+t AS (SELECT * FROM latest_trips LEFT JOIN booked ON fk_trip_id = pk_trip_id),
+pairs AS (SELECT a.pk_trip_id, b.pk_trip_id AS other, b.departure_date - a.departure_date AS days,
+    row_number() OVER (PARTITION BY a.pk_trip_id ORDER BY b.departure_date, b.pk_trip_id) AS rn
+  FROM t a JOIN t b ON a.departure_display_name = b.departure_display_name AND a.arrival_display_name = b.arrival_display_name
+    AND b.departure_date >= a.departure_date AND b.number_of_seats - coalesce(b.peak, 0) >= a.peak
+  WHERE a.deleted_at_date IS NOT NULL AND b.deleted_at_date IS NULL)
+SELECT t.pk_trip_id, t.bookings, t.peak AS seats_needed, p.other AS new_trip_id, CAST(p.days AS INT) AS days_later
+FROM t LEFT JOIN pairs p ON p.pk_trip_id = t.pk_trip_id AND p.rn = 1 WHERE t.deleted_at_date IS NOT NULL AND t.bookings IS NOT NULL"""
+
+
 def link_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
     return M.link_duplicate_accounts(_users(spark, root))

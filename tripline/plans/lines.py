@@ -235,3 +235,8 @@ def fetch_feed_responses(spark: SparkSession, root: str, snapshot_date=None, fet
 def missing_feed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages to fetch again before their lines pass for retired."""
     return FD.missing_pages(_feed(spark, root))
+
+
+def reconcile_lines_table(spark: SparkSession, root: str) -> DataFrame:
+    """Lines on which the lines table disagrees with what the feed last said, to see whether the loads landed."""
+    return L.reconcile_lines(_lines(spark, root), FD.newest_dated_entries(_feed(spark, root)))

@@ -39,7 +39,6 @@ from tripline.operators.storage import (
     stage_table,
     write_clustered,
 )
-from tripline.operators.versions import latest_per_key
 from tripline.session import new_run_folder
 from tripline.sources.tables import read_table, table_path
 from tripline.specs import LINE_BATCH_COLUMNS, LINE_SNAPSHOTS, TRANSIT_LINES
@@ -391,9 +390,7 @@ def build_lines_table(
     feed = read_table(spark, root, "feed_responses")
     folder = output or new_run_folder(spark, "build_lines_table")
     FD.rejected_responses(feed).write.parquet(f"{folder}/quarantine")
-    order = [F.col(c) for c in ("snapshot_date", "fetched_at", "url", "position")]
-    newest = latest_per_key(FD.accepted_entries(feed, source), ["pk_line_id"], order)
-    batch = newest.select(F.expr("uuid()").alias("uuid_line"), *LINE_BATCH_COLUMNS[1:])
+    batch = FD.newest_dated_entries(feed, source).select(F.expr("uuid()").alias("uuid_line"), *LINE_BATCH_COLUMNS[1:])
     none_yet = spark.createDataFrame([], TRANSIT_LINES.schema)
     out = _upsert_staged(spark, none_yet, batch, newest_date(feed), ts, folder)
     if table:

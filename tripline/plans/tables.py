@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.operators.bookings import unique_bookings, unique_steps
+from tripline.operators.bookings import step_prices, unique_bookings, unique_steps
 from tripline.operators.storage import day_of, drop_staging, ensure_distinct_paths, stage_table, write_clustered
-from tripline.operators.versions import apply_trip_defaults, latest_per_key, latest_user_version
+from tripline.operators.versions import apply_trip_defaults, latest_per_key, latest_trip_version, latest_user_version
 from tripline.session import new_run_folder
 from tripline.sources.tables import read_table, table_path
 from tripline.specs import BOOKINGS, STEPS, TRIPS, USERS, USER_FLAG_COLUMNS, TableSpec
@@ -88,6 +88,65 @@ def write_bookings_table(spark: SparkSession, root: str, output: str | None = No
     return _write_table(spark, root, "bookings", output)
 
 
+# --- one wide table of bookings ---------------------------------------------------------
+
+
+def write_booking_facts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write one wide table of bookings with their price, trip, driver and passenger, clustered by trip.
+
+    Every booking stays, also where a reference leads nowhere; its columns are
+    NULL then.  What bookings look up is stored first, a row per key: both
+    sides of each join then come straight from a shuffle, which lets Spark
+    split the bookings of a busy trip or passenger among tasks.
+    """
+    path = output or f"{new_run_folder(spark, 'write_booking_facts')}/booking_facts"
+    ensure_distinct_paths(table_path(root, "bookings"), path)
+    bookings, steps, trips, users = (read_table(spark, root, name) for name in ("bookings", "steps", "trips", "users"))
+    lookups = new_run_folder(spark, "booking_lookups")
+    try:
+        since = stage_table(spark, users.groupBy("pk_user_id").agg(F.min("created_at_date").alias("since")), f"{lookups}/users")
+        prices = stage_table(spark, step_prices(steps), f"{lookups}/steps")
+        rides = latest_trip_version(trips).select(
+            F.col("pk_trip_id").alias("fk_trip_id"), "fk_driver_id", "departure_date", "departure_country", "arrival_country",
+            F.col("deleted_at_date").isNotNull().alias("trip_deleted"),
+        )
+        rides = stage_table(
+            spark, rides.join(since.withColumnsRenamed({"pk_user_id": "fk_driver_id", "since": "driver_since"}), "fk_driver_id", "left"), f"{lookups}/trips"
+        )
+        facts = (
+            unique_bookings(bookings)
+            .join(prices, "fk_step_id", "left")
+            .join(rides, "fk_trip_id", "left")
+            .join(since.withColumnsRenamed({"pk_user_id": "fk_passenger_id", "since": "passenger_since"}), "fk_passenger_id", "left")
+            .select(
+                "pk_booking_id", "fk_trip_id", "fk_step_id", "fk_passenger_id", "number_of_seats",
+                (F.col("step_price_per_seat") * F.col("number_of_seats")).alias("price"),
+                (F.col("step_trip_id") == F.col("fk_trip_id")).alias("step_in_trip"),
+                "fk_driver_id", "departure_date", "departure_country", "arrival_country", "trip_deleted", "driver_since", "passenger_since",
+            )
+        )
+        write_clustered(facts, path, ["fk_trip_id"], spread_by=["pk_booking_id"])
+    finally:
+        drop_staging(spark, lookups)
+    return spark.read.schema(facts.schema).parquet(path)
+
+
+WRITE_BOOKING_FACTS_SQL = """
+WITH t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pk_trip_id
+  ORDER BY coalesce(last_updated_at_date, created_at_date) DESC, price_per_seat DESC) AS rn FROM trips) WHERE rn = 1),
+u AS (SELECT pk_user_id, min(created_at_date) AS since FROM users GROUP BY 1)
+SELECT b.pk_booking_id, b.fk_trip_id, b.fk_step_id, b.fk_passenger_id, b.number_of_seats,
+  s.price_per_seat * b.number_of_seats AS price, s.fk_trip_id = b.fk_trip_id AS step_in_trip,
+  t.fk_driver_id, t.departure_date, t.departure_country, t.arrival_country,
+  CASE WHEN t.pk_trip_id IS NOT NULL THEN t.deleted_at_date IS NOT NULL END AS trip_deleted,
+  d.since AS driver_since, p.since AS passenger_since
+FROM (SELECT DISTINCT * FROM bookings) b
+LEFT JOIN (SELECT DISTINCT pk_step_id, fk_trip_id, price_per_seat FROM steps) s ON s.pk_step_id = b.fk_step_id
+LEFT JOIN t ON t.pk_trip_id = b.fk_trip_id
+LEFT JOIN u d ON d.pk_user_id = t.fk_driver_id
+LEFT JOIN u p ON p.pk_user_id = b.fk_passenger_id"""
+
+
 # --- loading the whole model ----------------------------------------------------------
 
 
