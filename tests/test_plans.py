@@ -7,8 +7,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tripline.operators.analytics import passenger_activity
-from tripline.plans import carpool, integrity, lines, loads
+from tests.conftest import spark_rows
+from tripline.operators.analytics import passenger_activity, trip_occupancy
+from tripline.plans import carpool, integrity, lines, loads, tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -81,3 +82,17 @@ def test_hot_passenger_is_summed_exactly(spark):
         per[passenger] += 1
     assert per[7] == 1000
     assert got == {p: (b, len(t), s, sp) for p, (b, t, s, sp) in expected.items()}
+
+
+def test_bucketed_tables_meet_without_a_shuffle(spark, odd):
+    spark.sql("CREATE DATABASE IF NOT EXISTS by_trip")
+    stored = tables.store_trip_buckets(spark, odd, "by_trip", buckets=8)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        occupancy = trip_occupancy(stored["trips"], stored["bookings"])
+        assert "Exchange" not in physical(occupancy)
+        assert spark_rows(occupancy) == spark_rows(carpool.trip_occupancy(spark, odd))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.sql("DROP DATABASE by_trip CASCADE")

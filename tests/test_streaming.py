@@ -12,6 +12,7 @@ from tests.conftest import _norm, assert_matches_sql, duckdb_rows, spark_rows
 from tripline.session import new_run_folder
 from tripline.sources.tables import read_table
 from tripline.streaming import jobs as S
+from tripline.streaming.runner import latest_by_key, run_available
 
 PUBLICATIONS_SQL = S.PUBLICATIONS_SQL
 REVENUE_SQL = S.TRIP_REVENUE_SQL
@@ -116,3 +117,17 @@ def test_lines_feed_stream_resumes_without_reapplying(spark, odd):
     quarantined = spark.read.parquet(f"{work}/quarantine").count()
     _, rows = duckdb_rows(odd, "SELECT status, body FROM feed_responses")
     assert quarantined == sum(n for (status, body), n in rows.items() if not R.accepted(status, body))
+
+
+def test_a_long_stream_is_read_from_its_last_fold(spark):
+    # Made-up counters: file n adds n to key 0 and to a key of its own.
+    work = new_run_folder(spark, "test-stream-folds")
+    for n in range(8):
+        spark.createDataFrame([(0, n), (n + 1, n)], "k bigint, v bigint").coalesce(1).write.mode("append").parquet(f"{work}/source")
+        stream = spark.readStream.schema("k bigint, v bigint").parquet(f"{work}/source")
+        sums = stream.groupBy("k").agg(F.sum("v").alias("v"))
+        run_available(sums, f"{work}/sink", f"{work}/checkpoint", ["k"], fold_every=3)  # a restart for every file
+    state = latest_by_key(spark, f"{work}/sink", sums.schema, ["k"])
+    assert {tuple(r) for r in state.collect()} == {(0, 28)} | {(n + 1, n) for n in range(8)}
+    folders = {"/".join(path.split("/")[-3:-1]) for path in state.inputFiles()}
+    assert folders == {"sink_folded/upto=5", "sink/batch_id=6", "sink/batch_id=7"}

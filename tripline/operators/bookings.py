@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 
 def unique_bookings(bookings: DataFrame) -> DataFrame:
-    """Bookings with exact repeats once (rows sharing an id are copies)."""
-    return bookings.dropDuplicates(["pk_booking_id"])
+    """Bookings with exact repeats once (rows sharing an id are copies, so they share the trip).
+
+    Naming the trip as well lets bookings that are stored in buckets by trip stay where they are.
+    """
+    return bookings.dropDuplicates(["pk_booking_id", "fk_trip_id"])
 
 
 def unique_steps(steps: DataFrame) -> DataFrame:
-    """Steps with exact repeats once (rows sharing an id are copies)."""
-    return steps.dropDuplicates(["pk_step_id"])
+    """Steps with exact repeats once (rows sharing an id are copies, so they share the trip)."""
+    return steps.dropDuplicates(["pk_step_id", "fk_trip_id"])
 
 
 def step_prices(steps: DataFrame) -> DataFrame:

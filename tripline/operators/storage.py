@@ -81,6 +81,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def committed_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers N of completed writes at ``{folder}/{name}=N``, in ascending order."""
+    fs, p = _fs_path(spark, folder)
+    found = fs.globStatus(p.suffix(f"/{name}=*/_SUCCESS")) or []
+    return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found)
+
+
 def ensure_distinct_paths(source: str, destination: str) -> None:
     if source.rstrip("/") == destination.rstrip("/"):
         raise ValueError("a job never writes over the table it reads; choose a new location")

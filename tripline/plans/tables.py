@@ -88,6 +88,31 @@ def write_bookings_table(spark: SparkSession, root: str, output: str | None = No
     return _write_table(spark, root, "bookings", output)
 
 
+# --- tables in buckets by trip -------------------------------------------------------------
+
+
+#: Per table, the column that holds the trip.
+TRIP_KEYS = {"trips": "pk_trip_id", "steps": "fk_trip_id", "bookings": "fk_trip_id"}
+
+
+def store_trip_buckets(spark: SparkSession, root: str, database: str, buckets: int = 200, output: str | None = None) -> dict[str, DataFrame]:
+    """Store trips, steps and bookings as catalog tables in buckets by trip, and return them by name.
+
+    Reports that join or sum them by trip then read matching buckets side by
+    side and move no rows.  Take as many buckets as make one fit a task, and at
+    least ``spark.sql.shuffle.partitions``, or Spark prefers to shuffle.  One
+    task reads one bucket, so this suits tables in which no single trip holds a
+    large share of the rows.  Existing tables are not replaced.
+    """
+    folder = output or new_run_folder(spark, "store_trip_buckets")
+    for name, key in TRIP_KEYS.items():
+        ensure_distinct_paths(table_path(root, name), f"{folder}/{name}")
+        # Spark shuffles and buckets by the same hash: one file per bucket.
+        rows = LAYOUTS[name].rows(read_table(spark, root, name)).repartition(buckets, key)
+        rows.write.bucketBy(buckets, key).sortBy(key).option("path", f"{folder}/{name}").saveAsTable(f"{database}.{name}")
+    return {name: spark.table(f"{database}.{name}") for name in TRIP_KEYS}
+
+
 # --- one wide table of bookings ---------------------------------------------------------
 
 

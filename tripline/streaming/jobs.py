@@ -57,7 +57,7 @@ def stream_country_day_publications_from(
         .groupBy(F.to_date("created_at_date").alias("day"), "departure_country")
         .agg(F.count(F.lit(1)).alias("publications"))
     )
-    run_available(counts, f"{work}/sink", f"{work}/checkpoint")
+    run_available(counts, f"{work}/sink", f"{work}/checkpoint", ["day", "departure_country"])
     return latest_by_key(spark, f"{work}/sink", PUBLICATIONS_SCHEMA, ["day", "departure_country"])
 
 
@@ -99,7 +99,7 @@ def stream_trip_revenue_from(
     per_step = bookings.groupBy("fk_trip_id", "fk_step_id").agg(
         F.count(F.lit(1)).alias("bookings"), F.sum("number_of_seats").alias("seats")
     )
-    run_available(per_step, f"{work}/sink", f"{work}/checkpoint")
+    run_available(per_step, f"{work}/sink", f"{work}/checkpoint", ["fk_trip_id", "fk_step_id"])
     state = latest_by_key(spark, f"{work}/sink", STEP_STATE_SCHEMA, ["fk_trip_id", "fk_step_id"])
     prices = steps.dropDuplicates(["pk_step_id"]).select(
         F.col("pk_step_id").alias("fk_step_id"), F.col("price_per_seat").alias("step_price")
@@ -154,7 +154,7 @@ def stream_lines_feed_from(
     entries = FD.accepted_entries(checked, source, checked=True).withColumn("uuid_line", F.expr("uuid()"))
     winners = entries.groupBy("pk_line_id").agg(F.max(F.struct(*_WINNER_FIELDS)).alias("w"))
     flat = winners.select("pk_line_id", *[F.col(f"w.{c}").alias(c) for c in _WINNER_FIELDS])
-    run_available(flat, f"{work}/sink", f"{work}/checkpoint")
+    run_available(flat, f"{work}/sink", f"{work}/checkpoint", ["pk_line_id"])
 
     rejected = checked.where(~F.col("accepted")).select(*FD.RESPONSE_COLUMNS, "reject_reason")
     quarantine = (
