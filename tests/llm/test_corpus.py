@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -160,6 +161,29 @@ def test_archives_read_back_whole(spark):
     )
 
 
+def test_capture_runs_merge_block_by_block(spark, monkeypatch):
+    # Made-up entries: one URL holds a third of them, and every archive is a sorted run.
+    rng = random.Random(4)
+    entries = [
+        (rng.choice(["hot", f"u{rng.randrange(50)}", f"v{rng.randrange(9)}"]), str(rng.randrange(40)), rng.choice([None, n]), None, 0, "", "response", None, f"run{n % 7}", n)
+        for n in range(3000)
+    ]
+    key = lambda e: (e[0], e[1], e[2] is not None, e[2] or 0, e[8], e[9])
+    columns = [name for name, _ in map(str.split, warc.INDEX_FIELDS.split(", "))]
+    runs = [sorted((e for e in entries if e[8] == f"run{n}"), key=key) for n in range(7)]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(columns, e)) for e in run], warc._arrow(warc.INDEX_FIELDS)) for run in runs]
+    monkeypatch.setattr(warc, "BLOCK_ROWS", 3)
+    blocks = list(warc._cut_runs(iter(batches), [key(entries[5])]))
+    found = []
+    for part in (0, 1):
+        own = sorted((b for b in blocks if b[0] == part), key=lambda b: (b[1], b[2], b[3], b[4] is not None, b[4] or 0, b[5], b[6]))
+        found += [tuple(e.values()) for e in warc.merge_blocks((b[1], b[7], b[8]) for b in own)]
+    assert found == sorted(entries, key=key)
+    index = spark.createDataFrame([e for run in runs for e in run], warc.INDEX_FIELDS)
+    assert [tuple(r) for r in warc.capture_histories(index, 5).collect()] == found
+    assert warc.capture_histories(index.limit(0), 5).count() == 0
+
+
 @pytest.mark.parametrize("runs", [0, 1, 2, 5, 8])
 def test_loser_tree_merges_runs(runs):
     rng = random.Random(runs)

@@ -4,8 +4,9 @@ Archives are compressed text files in the WARC format, written and read through
 own sources: every record ends with the two line breaks that the writer puts
 between rows.  A payload seen before is stored as a revisit that names the
 first capture.  Reading an archive gives one run of index entries, sorted by
-URL key and time.  The runs are dealt out by ranges of that order and merged in
-each range with a loser tree, which yields every page's captures in sequence.
+URL key and time.  The runs are stored, cut into blocks by ranges of that order
+and merged in each range with a loser tree, which yields every page's captures
+in sequence and holds one block per run.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -28,6 +30,11 @@ from tripline.session import new_run_folder
 RECORD_END = "\r\n\r\n"
 #: Payload of an archive, about; each is read whole by one task.
 ARCHIVE_BYTES = 16 << 20
+#: Response headers that stand before each stored payload.
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+#: Entries of a run that a merge holds at a time.
+BLOCK_ROWS = 500
+SAMPLES_PER_RANGE = 16
 INDEX_FIELDS = (
     "url_key string, captured string, page_id bigint, url string, payload_bytes bigint, payload_digest string, "
     "record_type string, refers_to bigint, archive string, position bigint"
@@ -55,14 +62,14 @@ def _record(page: dict) -> str:
         "WARC-Date": page["captured"],
         "WARC-Payload-Digest": f"sha1:{page['digest']}",
         "X-Payload-Length": page["payload_bytes"],
-        "Content-Type": "text/html; charset=utf-8",
-        "Content-Length": 0 if revisit else page["payload_bytes"],
+        "Content-Type": "application/http; msgtype=response",
+        "Content-Length": 0 if revisit else len(HTTP_HEAD) + page["payload_bytes"],
     }
     if revisit:
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         fields["WARC-Refers-To"] = f"<urn:page:{page['first_id']}>"
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
-    return f"WARC/1.1\r\n{lines}\r\n{'' if revisit else page['html'] or ''}"
+    return f"WARC/1.1\r\n{lines}\r\n{'' if revisit else HTTP_HEAD + (page['html'] or '')}"
 
 
 def write_archives(pages: DataFrame, path: str, captured: Column, least_revisit_bytes: int = 0) -> None:
@@ -107,7 +114,7 @@ def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes, int]]
         lines = content[at:head].decode().split("\r\n")
         fields = dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "") for line in lines[1:])
         end = head + 4 + int(fields["Content-Length"])
-        yield fields, content[head + 4 : end], at
+        yield fields, content[head + 4 : end].partition(b"\r\n\r\n")[2], at
         at = end + len(RECORD_END)
 
 
@@ -117,7 +124,7 @@ def _page_id(urn: str | None) -> int | None:
 
 
 def _order(entry: dict) -> tuple:
-    return entry["url_key"], entry["captured"], entry["page_id"] is not None, entry["page_id"] or 0
+    return entry["url_key"], entry["captured"], entry["page_id"] is not None, entry["page_id"] or 0, entry["archive"], entry["position"]
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -185,23 +192,100 @@ def merge_runs(runs: list[list], key) -> Iterator:
             node //= 2
 
 
+ORDER_FIELDS = ["url_key", "captured", "page_id", "archive", "position"]
+
+
+def _range_bounds(runs: DataFrame, ranges: int) -> list[tuple]:
+    """Where all ranges but the first begin, from a sample whose size depends on the number of ranges alone."""
+    # A draw that depends on the entry alone gives the same sample when a task runs again.
+    draw = F.pmod(F.xxhash64("archive", "position"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    sample = runs.where(draw < F.lit(ranges * SAMPLES_PER_RANGE / max(runs.count(), 1))).select(*ORDER_FIELDS).collect()
+    keys = sorted(_order(row.asDict()) for row in sample)
+    return [keys[len(keys) * r // ranges] for r in range(1, ranges)] if keys else []
+
+
+def _cut_runs(batches: Iterator[pa.RecordBatch], bounds: list[tuple]) -> Iterator[tuple]:
+    """Blocks of sorted runs as ``(range, opened, *ORDER_FIELDS of the first entry, more, entries)``.
+
+    With ``more``, the last entry is a preview of the run's next block.  Each
+    run begins in a range with a block that is not ``opened`` yet: a preview alone.
+    """
+
+    def block(start: int, stop: int, preview: bool, opened: bool = True) -> tuple:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write_batch(batch.slice(start, stop - start + preview))
+        return ranges[start], opened, *[rows[start][field] for field in ORDER_FIELDS], preview, sink.getvalue().to_pybytes()
+
+    for batch in batches:
+        rows = batch.to_pylist()
+        ranges = [bisect_right(bounds, _order(row)) for row in rows]
+        runs = [(place, row["archive"]) for place, row in zip(ranges, rows)]
+        starts = [i for i in range(len(rows)) if not i or runs[i] != runs[i - 1]]
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            yield block(start, start, preview=True, opened=False)
+            for at in range(start, end, BLOCK_ROWS):
+                stop = min(at + BLOCK_ROWS, end)
+                yield block(at, stop, preview=stop < end)
+
+
+def merge_blocks(blocks: Iterator[tuple[bool, bool, bytes]]) -> Iterator[dict]:
+    """Entries in order from ``(opened, more, entries)`` blocks that come by their first entry, unopened ones ahead.
+
+    A run whose block is used up stands in the tree with the preview of its
+    next one.  When that wins, no run holds anything smaller, so the next block
+    to arrive is the one it stands for.
+    """
+    waiting = []
+    for first in blocks:
+        if first[0]:
+            blocks = chain([first], blocks)
+            break
+        waiting.append(first)
+
+    def entries(more: bool, content: bytes) -> Iterator[tuple[bool, dict]]:
+        while True:
+            rows = pa.ipc.open_stream(content).read_all().to_pylist()
+            preview = rows.pop() if more else None
+            yield from ((True, row) for row in rows)
+            if preview is None:
+                return
+            yield False, preview
+            _, more, content = next(blocks)
+
+    merged = merge_runs([entries(more, content) for _, more, content in waiting], lambda entry: _order(entry[1]))
+    return (row for real, row in merged if real)
+
+
 def capture_histories(index: DataFrame, partitions: int | None = None) -> DataFrame:
     """``index`` in global order of URL key, time and page id: the history of each URL in sequence.
 
     Partitions follow each other in that order, and so do the rows in each.
     Ranges are cut by the full order, so the captures of one busy URL may
-    spread over several.
+    spread over several.  Entries without a page id come first among equals,
+    repeated ones all stay, and an empty index gives an empty result.
     """
     parts = partitions or int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = stored(index, "capture-runs")
+    bounds = _range_bounds(runs, parts)
+    cut_fields = "part int, opened boolean, url_key string, captured string, page_id bigint, archive string, position bigint, more boolean, block binary"
+
+    def cut(batches):
+        kinds = {"int": pa.int32(), "boolean": pa.bool_(), "string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
+        schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, cut_fields.split(", "))])
+        blocks = _cut_runs(batches, bounds)
+        while rows := list(islice(blocks, 100)):
+            yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
 
     def merge(batches):
-        runs: dict[str, list] = {}
-        for batch in batches:
-            for entry in batch.to_pylist():
-                runs.setdefault(entry["archive"], []).append(entry)
-        # A shuffle keeps the order within each block it moves but may mix the blocks of a run.
-        ordered = merge_runs([sorted(run, key=_order) for run in runs.values()], _order)
+        arriving = (
+            (opened.as_py(), more.as_py(), block.as_py())
+            for batch in batches
+            for opened, more, block in zip(batch.column("opened"), batch.column("more"), batch.column("block"))
+        )
+        ordered = merge_blocks(arriving)
         while rows := list(islice(ordered, 10_000)):
             yield pa.RecordBatch.from_pylist(rows, _arrow(INDEX_FIELDS))
 
-    return index.repartitionByRange(parts, "url_key", "captured", "page_id").mapInArrow(merge, INDEX_FIELDS)
+    blocks = runs.mapInArrow(cut, cut_fields).repartitionById(parts, F.col("part"))
+    return blocks.sortWithinPartitions("opened", *ORDER_FIELDS).select("opened", "more", "block").mapInArrow(merge, INDEX_FIELDS)
