@@ -144,6 +144,24 @@ def test_language_of_held_out_texts(spark, no_docs):
     assert nothing.names == []
 
 
+def test_overfull_ranges_are_subdivided(spark):
+    # Made-up documents: 3,000 empty ones, some without an id, weigh as little as a few long ones.
+    rows = [(None if n % 3 else n, "") for n in range(3000)] + [(n, f"text {n} " * 2000) for n in range(3000, 3400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    keyed = docs.selectExpr("text", "bigint(length(text) + 8) as size", "xxhash64(text) as text_key", "xxhash64(monotonically_increasing_id()) as doc_key")
+    keyed = sharding.stored(keyed, "test-keys")
+    ranged, _ = sharding.balanced_ranges(keyed, 8, keyed.agg({"size": "sum"}).first()[0], range_rows=500)
+    assert ranged.groupBy("key_range").count().agg({"count": "max"}).first()[0] <= 500
+    shards = {}
+    for row in sharding.shard_by_size(docs, 4, range_rows=500).collect():
+        shards.setdefault(row["shard"], []).append(row)
+    assert sum(map(len, shards.values())) == len(rows)
+    assert all(sorted(r["slot"] for r in own) == list(range(len(own))) for own in shards.values())
+    assert len({r["shard"] for own in shards.values() for r in own if r["size"] == 8}) == 1  # equal texts stay together
+    sizes = [sum(r["size"] for r in own) for own in shards.values()]
+    assert max(sizes) - min(sizes) < 0.05 * sum(sizes)
+
+
 def test_archives_read_back_whole(spark):
     pages = [
         (1, "http://b.example/x", "same"), (2, "http://a.example/", "same"), (3, None, None), (4, "http://[", ""), (5, "http://a.example/", "x\r\n\r\nWARC/1.1\r\n\r\né"),
