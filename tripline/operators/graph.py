@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripline.operators.bookings import unique_bookings
-from tripline.operators.storage import drop_staging
-from tripline.session import new_run_folder
+from tripline.operators.storage import drop_staging, passing_folder
 
 #: Tasks that share the edges of one node.
 SALTS = 8
@@ -78,7 +77,7 @@ class _Rounds:
     """Writes each round's table with its measures, and removes the round before it."""
 
     def __init__(self, spark, job: str):
-        self.spark, self.folder, self.paths = spark, new_run_folder(spark, job), []
+        self.spark, self.folder, self.paths = spark, passing_folder(spark, job), []
 
     def next(self, df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
         seen, path = Observation(), f"{self.folder}/round-{len(self.paths)}"

@@ -14,7 +14,9 @@ and readers move to it once the write has committed (Spark writes a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,13 +106,45 @@ def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Folders made within a ``passing_tables`` block that are still there, oldest first; None outside of one.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """For jobs of several steps: gives a function that removes what the steps so far have stored, but for the newest table.
+
+    Call it once a step's result is stored and nothing else will be read any
+    more.  Shared storage then holds the tables of one step at a time.
+    """
+    made: list[str] = []
+    token = _passing.set(made)
+
+    def drop_earlier() -> None:
+        while len(made) > 1:
+            drop_staging(spark, made.pop(0))
+
+    try:
+        yield drop_earlier
+    finally:
+        _passing.reset(token)
+
+
+def passing_folder(spark: SparkSession, job: str) -> str:
+    """A new run folder for tables that only the running job reads."""
+    path, made = new_run_folder(spark, job), _passing.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to a new run folder on shared storage, and read back.
 
     An expensive step is then computed a single time, its lineage ends there,
     and its rows outlive the executor that made them.
     """
-    path = new_run_folder(df.sparkSession, job)
+    path = passing_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
