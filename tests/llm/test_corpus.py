@@ -245,7 +245,7 @@ def test_pieces_fill_sequences(docs, no_docs):
     from tripline.operators.storage import stored
 
     pieces = stored(packing.token_pieces(docs, vocabulary(WORD_VOCABULARY)), "test-pieces")
-    rows = packing.pack(pieces).toPandas().sort_values(["sequence_id", "offset"])
+    rows = packing.pack(pieces, spread=1, part_rows=5).toPandas().sort_values(["sequence_id", "offset"])
     assert len(rows) == pieces.count()
     assert all(zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 and len(r.ids) == r.length for r in rows.itertuples())
     for _, sequence in rows.groupby("sequence_id"):

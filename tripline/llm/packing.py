@@ -172,19 +172,21 @@ def _places(plan: list[tuple[tuple[int, ...], int]], capacity: int):
     return {length: np.array(rows, np.int64) for length, rows in per_length.items()}
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, spread: int = 256) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, spread: int = 256, part_rows: int = 16_384) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each is placed.
 
     ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``), and
     must return the same rows when read twice.  Ranks within a length are
-    counted in ``spread`` parts, so no task gathers all pieces of one length.
+    counted in ``spread`` parts or more, as many as leave about ``part_rows``
+    pieces of the commonest length in each, so a part stays small however many
+    pieces there are: 128 MB where the pieces carry their ids.
     """
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(spread)).cast("int")
-    dealt = pieces.withColumn("_part", part)
-    tally = stored(dealt.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("n")), "piece-lengths")
     counts = np.zeros(capacity + 1, np.int64)
-    for length, n in tally.groupBy("length").agg(F.sum("n")).collect():  # at most one row per length
+    for length, n in pieces.groupBy("length").count().collect():  # at most one row per length
         counts[length] = n
+    parts = max(spread, -(-int(counts.max()) // part_rows))
+    dealt = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)).cast("int"))
+    tally = stored(dealt.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("n")), "piece-lengths")
     places = pieces.sparkSession.sparkContext.broadcast(_places(plan_bins(counts), capacity))
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     before = tally.select("length", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
