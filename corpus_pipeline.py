@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripline.llm import packing, quality, repeats, simhash, toxicity
 from tripline.llm.queries import WORD_VOCABULARY, table, vocabulary
 from tripline.llm.texts import clear_name
-from tripline.operators.storage import stored
+from tripline.operators.storage import passing_tables, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +62,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table of documents."""
+    """All stages over the table of documents; what earlier stages stored goes once the next one has ended."""
     docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with passing_tables(spark) as drop_earlier:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            drop_earlier()
     return docs
