@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tripline.llm import alignment
 from tripline.llm.alignment import align_tokens, merge_cuts, overlaps
 
 
@@ -91,3 +92,13 @@ def test_nothing_to_align(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = align_tokens(docs, read("byte_bpe_50k.tiktoken"), read("piece_bpe_32k.model"))
     assert [tuple(r) for r in found.collect()] == [(None, 0, 0, 0, 0, 0, 0, "")] * len(rows)
+
+
+def test_stored_rows_stay_as_small_as_a_text(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(alignment, "stored", lambda df, job, store=alignment.stored: kept.append(store(df, job)) or kept[-1])
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat('text number ', id, ' of many') AS text").coalesce(1)
+    found = align_tokens(docs, read("byte_bpe_50k.tiktoken"), read("piece_bpe_32k.model")).collect()
+    sizes = [len(r["links"]) + len(r["pair"]) for r in kept[0].select("links", "pair").collect()]
+    assert len(found) == len(sizes) == 300
+    assert max(sizes) < 30

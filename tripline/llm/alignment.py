@@ -9,19 +9,22 @@ group closes; a group or pair that a cut divides is put together again.
 
 How often two ids overlap in the whole corpus is counted over distinct pairs
 per slice of texts, so a frequent pair is one row per slice in the shuffle.
+What is stored has a row per text, never one for a slice: Spark holds thousands
+of rows at once when it reads them back.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import uuid
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,9 +150,11 @@ class GroupWriter:
         return ["".join(map(self.signs.__getitem__, symbols[s:e].tolist()))[:-1] for s, e in zip(upto, upto[1:])]
 
 
-_SLICES = (
-    "slice string, doc_id array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>, "
-    "groups array<string>, links array<int>, pair array<bigint>, times array<bigint>"
+#: ``links`` holds the number of each link's pair among the distinct pairs of the slice. Those pairs are dealt
+#: evenly to the slice's rows: ``pair`` and ``times`` have the ones from number ``first`` on.
+_ALIGNED = (
+    "slice bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, written string, "
+    "links array<int>, first int, pair array<bigint>, times array<bigint>"
 )
 
 
@@ -194,7 +199,8 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, keep_groups: bool
         ranks, model = shared.value
         a_tokens, b_tokens = byte_level_tokens(ranks), piece_tokens(model)
         writer = GroupWriter(max(len(a_tokens.lengths), len(b_tokens.lengths)))
-        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+        first_slice = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(text_slices(batches, max_bytes=SLICE_BYTES), first_slice):
             parts = [
                 align_texts(part.column("text").to_pylist(), a_tokens, b_tokens, writer, keep_groups)
                 for part in text_slices([batch], max_bytes=PART_BYTES)  # tokens take many times the room of their text
@@ -202,40 +208,40 @@ def align_tokens(docs: DataFrame, ranks: bytes, model: bytes, keep_groups: bool
             met, *numbers = (np.concatenate(column) for column in list(zip(*parts))[:-1])
             pair, links, times = np.unique(met, return_inverse=True, return_counts=True)
             written = pa.array([text for part in parts for text in part[-1]], pa.string())
-            columns = [batch.column("doc_id"), *map(pa.array, numbers), written, *map(pa.array, (links.astype(np.int32), pair, times))]
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-            yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *lists], [f.split()[0] for f in _SLICES.split(", ")])
-
-    slices = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(align, _SLICES), "aligned-tokens")
-    met = slices.select("slice", F.posexplode(F.arrays_zip("pair", "times"))).select("slice", "pos", "col.pair", "col.times")
+            upto = np.concatenate(([0], np.cumsum(numbers[-1]))).astype(np.int32)
+            dealt = (np.arange(batch.num_rows + 1) * len(pair) // batch.num_rows).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(batch.num_rows, number)), batch.column("doc_id"), *map(pa.array, numbers), written,
+                    pa.ListArray.from_arrays(upto, links.astype(np.int32)), pa.array(dealt[:-1]),
+                    *(pa.ListArray.from_arrays(dealt, held) for held in (pair, times)),
+                ],
+                [f.split()[0] for f in _ALIGNED.split(", ")],
+            )
+
+    texts = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(align, _ALIGNED), "aligned-tokens")
+    met = texts.select("slice", "first", F.posexplode(F.arrays_zip("pair", "times"))).select(
+        "slice", (F.col("first") + F.col("pos")).alias("number"), "col.pair", "col.times"
+    )
     totals = met.groupBy("pair").agg(F.sum("times").alias("total")).withColumn("b", F.expr(f"pair & {(1 << SHIFT) - 1}"))
     highest = totals.groupBy("b").agg(F.max("total").alias("highest"))  # a row per id of the vocabulary at most
     judged = totals.join(F.broadcast(highest), "b").select("pair", "total", (F.col("total") == F.col("highest")).alias("best"))
-    answers = (
-        met.select("slice", "pos", "pair")
-        .join(judged, "pair")
-        .groupBy("slice")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "total", "best"))).alias("answers"))  # as many as one slice has
-    )
-    own = slices.select("slice", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links")
-
-    def add_up(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                held = {name: batch.column(name)[row].values for name in batch.schema.names if name != "slice"}
-                n_links, best, total = held["n_links"].to_numpy(), np.zeros(0, np.int64), np.zeros(0, np.int64)
-                if held["answers"] is not None:
-                    best = held["answers"].field("best").to_numpy(zero_copy_only=False).astype(np.int64)
-                    total = held["answers"].field("total").to_numpy()
-                links, upto = held["links"].to_numpy(), np.concatenate(([0], np.cumsum(n_links)))
-                sums = [np.concatenate(([0], np.cumsum(values[links])))[upto] for values in (best, total)]
-                columns = [held[name] for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links")] + [np.diff(s) for s in sums]
-                yield pa.RecordBatch.from_arrays(
-                    [*(c if isinstance(c, pa.Array) else pa.array(c) for c in columns), held["groups"]],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "written"],
-                )
-
-    aligned = own.join(answers, "slice", "left").mapInArrow(
+    answers = met.select("slice", "number", "pair").join(judged, "pair").select(F.col("slice").alias("of_slice"), "number", "total", "best")
+    own = texts.select("slice", "doc_id", "n_a", "n_b", "n_groups", "n_links", "written", "links")
+
+    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        """Both for one slice."""
+        number = answers.column("number").to_numpy()
+        links = pc.list_flatten(texts.column("links")).to_numpy()
+        upto = np.concatenate(([0], np.cumsum(texts.column("n_links").to_numpy())))
+        texts = texts.drop_columns(["slice", "links"])
+        for name, column in (("n_best", "best"), ("count_sum", "total")):
+            values = np.zeros(len(number), np.int64)
+            values[number] = answers.column(column).to_numpy()
+            texts = texts.append_column(name, pa.array(np.diff(np.concatenate(([0], np.cumsum(values[links])))[upto])))
+        return texts.select(["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "written"])
+
+    aligned = own.groupBy("slice").cogroup(answers.groupBy("of_slice")).applyInArrow(
         add_up,
         "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, written string",
     )
