@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import duckdb_rows
-from tripline.operators.graph import connected_components
+from tripline.operators.graph import _per_salt, _salted, connected_components
 from tripline.plans import network as NW
 
 
@@ -53,6 +53,14 @@ def test_components_of_a_long_path(spark):
     assert labels == {i: 0 for i in range(n + 1)}
 
 
+def test_values_copied_per_salt_stay_off_the_driver(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 3)], "src bigint, dst bigint")
+    values = spark.createDataFrame([(1, 0.5)], "src bigint, value double")
+    joined = _salted(edges).join(_per_salt(values), ["src", "salt"])
+    assert sorted(tuple(r) for r in joined.select("src", "dst", "value").collect()) == [(1, 2, 0.5), (1, 3, 0.5)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("dataset", ["sf001"])
 def test_pagerank_matches_power_iteration(spark, request, dataset):
     root = request.getfixturevalue(dataset)
