@@ -110,3 +110,23 @@ def test_points_do_not_depend_on_the_session(spark, repeats):
     finally:
         spark.conf.set(setting, before)
     assert found == {0: (1.5, 2.0), 1: (1.0, 2.0)}
+
+
+def test_references_are_checked_without_moving_whole_rows(spark, sf001, monkeypatch):
+    plans = {}
+
+    def staged(session, df, path, stage=tables.stage_table):
+        plans[path.split("/checked/")[1]] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(session, df, path)
+
+    monkeypatch.setattr(tables, "stage_table", staged)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "12k")  # less than the users' or trips' ids take
+    try:
+        tables.load_carpool_model(spark, sf001)
+    finally:
+        spark.conf.set(limit, before)
+    assert "hashpartitioning(fk_driver_id" not in plans["trips"]
+    assert "hashpartitioning(fk_trip_id" not in plans["steps"]
+    assert "hashpartitioning(fk_passenger_id" not in plans["bookings"]

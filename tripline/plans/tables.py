@@ -184,18 +184,29 @@ REFERENCES = {
 }
 
 
-def _with_reasons(name: str, rows: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
-    """``rows`` with ``reasons``: required values that are missing and references that lead to no written row."""
+def _with_reasons(name: str, extract: DataFrame, written: dict[str, DataFrame], staging: str) -> DataFrame:
+    """The rows to keep of ``extract`` with ``reasons``: required values that are missing and references that lead to no written row.
+
+    Ids that lead nowhere are found among the distinct ids and stored first.
+    They are usually few, and Spark then joins them without moving whole rows.
+    A booking has to meet its step, since the step's trip counts too.
+    """
+    rows = LAYOUTS[name].rows(extract)
     columns = rows.columns
     reasons = [F.when(F.col(c).isNull(), f"{c} is NULL") for c in LAYOUTS[name].spec.required]
     for column, parent in REFERENCES[name]:
         (key,) = LAYOUTS[parent].spec.key
-        found = [F.col(key).alias(column), F.lit(True).alias(f"_{column}")]
-        if (name, parent) == ("bookings", "steps"):
-            found.append(F.col("fk_trip_id").alias("_step_trip"))
+        known = F.col(key).alias(column)
+        if parent == "steps":
+            steps = written[parent].select(known, F.col("fk_trip_id").alias("_step_trip"), F.lit(True).alias(f"_{column}"))
+            rows = rows.join(steps, column, "left")
             reasons.append(F.when(F.col("_step_trip") != F.col("fk_trip_id"), "step belongs to another trip"))
-        rows = rows.join(written[parent].select(*found), column, "left")
-        reasons.append(F.when(F.col(f"_{column}").isNull(), f"{column} is not in {parent}"))
+            absent = F.col(f"_{column}").isNull()
+        else:
+            lost = extract.select(column).distinct().join(written[parent].select(known), column, "left_anti").withColumn(f"_{column}", F.lit(True))
+            rows = rows.join(stage_table(extract.sparkSession, lost, f"{staging}/{column}"), column, "left")
+            absent = F.col(column).isNull() | F.col(f"_{column}").isNotNull()
+        reasons.append(F.when(absent, f"{column} is not in {parent}"))
     return rows.select(*columns, F.array_compact(F.array(*reasons)).alias("reasons"))
 
 
@@ -214,7 +225,7 @@ def load_carpool_model(spark: SparkSession, root: str, output: str | None = None
             path = f"{folder}/{name}"
             ensure_distinct_paths(table_path(root, name), path)
             extract = read_table(spark, root, name)
-            checked = stage_table(spark, _with_reasons(name, layout.rows(extract), written), f"{folder}/checked/{name}")
+            checked = stage_table(spark, _with_reasons(name, extract, written, f"{folder}/checked/lost/{name}"), f"{folder}/checked/{name}")
             # Children look up the staged rows, which lie in fewer files than a table with a folder per day.
             written[name] = checked.where("size(reasons) = 0").drop("reasons")
             layout.write(written[name], path)
