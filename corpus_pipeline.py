@@ -40,9 +40,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 100 bytes that stand earlier; part of a character left at a cut goes too."""
     own = {c: clear_name(f"own_{c}", docs.columns) for c in docs.columns if c.lower() in ("kept", "removed")}  # names of the result
-    left = repeats.remove_repeats(docs.withColumnsRenamed(own))
-    readable = F.udf(lambda content: bytes(content).decode("utf-8", "ignore"), "string", useArrow=True)
-    text = F.when(F.size("removed") > 0, readable("kept")).otherwise(F.col("text"))
+    # Decoding in a function of its own would give every task a second Python worker, which then stays for later stages.
+    left = repeats.remove_repeats(docs.withColumnsRenamed(own), as_text=True)
+    text = F.when(F.size("removed") > 0, F.col("kept")).otherwise(F.col("text"))
     left = left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
     return left.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 

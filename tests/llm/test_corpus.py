@@ -400,3 +400,15 @@ def test_pipeline_stage_returns_columns_of_other_uses(spark):
     assert left.drop("n_chars").columns == docs.columns
     assert [(r["kept"], r["Removed"]) for r in left.collect()] == [("a", 1), ("b", 2)]
     assert [r["text"] for r in left.collect()] == [passage, "Before it. "]
+
+
+def test_pipeline_decodes_left_texts_where_repeats_go(spark, capsys):
+    import corpus_pipeline
+
+    passage = "made-up words that two documents share from the second byte of a letter on, " * 2
+    rows = [(1, f"\u00e9{passage}"), (2, f"before \u0169{passage}after"), (3, None), (4, "short \u0169")]  # both letters end in the same byte
+    left = corpus_pipeline.remove_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {1: rows[0][1], 2: "before after", 3: None, 4: rows[3][1]}
+    left.explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "EvalPython" not in plan  # a second Python step would take a second worker per task

@@ -276,13 +276,16 @@ def repeated_windows(texts: DataFrame, length: int = 100) -> DataFrame:
     return settled.where("not open").select("doc", "version", "start", "windows").unionByName(sorted_out)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, text: str = "text", id_column: str = "doc_id") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 100, text: str = "text", id_column: str = "doc_id", as_text: bool = False
+) -> DataFrame:
     """``docs`` with ``kept`` (bytes left of the text) and ``removed`` (spans taken out, as byte offsets).
 
     A null text is empty, and texts under ``length`` bytes stay whole.  Rows
     that repeat a document, id included, are that document and keep what it
     keeps.  Rows without an id come after all others.  Columns named ``kept``
-    or ``removed`` are replaced.
+    or ``removed`` are replaced.  With ``as_text``, ``kept`` is a string, and
+    part of a character left at a cut goes too.
     """
     if length < 2 * GRAM or length > GRAM + 254:
         raise ValueError(f"length must be {2 * GRAM} to {GRAM + 254} bytes")
@@ -316,7 +319,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, text: str = "text", id_co
                 edges = np.flatnonzero(np.diff(np.concatenate(([False], gone[a:b], [False])))).tolist()
                 removed.append([{"start": s, "end": e} for s, e in zip(edges[::2], edges[1::2])])
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            added = [pa.array(kept, pa.binary()), pa.array(removed, span)]
+            left = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+            added = [left, pa.array(removed, span)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *added], [*columns, "kept", "removed"])
 
-    return ordered.mapInArrow(take_out, f"{fields}, kept binary, removed array<struct<start:bigint,end:bigint>>")
+    kind = "string" if as_text else "binary"
+    return ordered.mapInArrow(take_out, f"{fields}, kept {kind}, removed array<struct<start:bigint,end:bigint>>")
